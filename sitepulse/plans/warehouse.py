@@ -8,9 +8,10 @@ below the shared root and return the stored copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitepulse.operators import bronze as bronze_ops
-from sitepulse.operators import gold, silver
+from sitepulse.operators import gold, profiling, quality, reports, silver
 from sitepulse.plans import models as model_plan
 from sitepulse.plans.standard import (
     STANDARD_LOAD_TIME,
@@ -18,9 +19,10 @@ from sitepulse.plans.standard import (
     standard_bronze,
     standard_fact,
     standard_models,
+    table,
 )
 from sitepulse.session import new_workspace
-from sitepulse.sinks.tables import read_table, write_table
+from sitepulse.sinks.tables import VersionedTable, read_table, write_table
 
 
 def drop_incomplete_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,3 +95,156 @@ def silver_gold_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish every silver and gold model from standard bronze; rows per model."""
     models = standard_models(spark, source_dir, "silver_gold_build")
     return model_plan.model_row_counts(spark, models)
+
+
+# ------------------------------------------------------------ profiles
+
+
+def _profile(fn):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(standard_bronze(spark, source_dir))
+
+    job.__name__ = f"{fn.__name__}_job"
+    job.__doc__ = fn.__doc__
+    return job
+
+
+profile_row_count_job = _profile(profiling.profile_row_count)
+profile_status_codes_job = _profile(profiling.profile_status_codes)
+profile_latency_buckets_job = _profile(profiling.profile_latency_buckets)
+profile_status_groups_job = _profile(profiling.profile_status_groups)
+profile_latency_stats_job = _profile(profiling.profile_latency_stats)
+profile_error_split_job = _profile(profiling.profile_error_split)
+latest_checks_job = _profile(profiling.latest_checks)
+slowest_urls_job = _profile(profiling.slowest_urls)
+recent_daily_volume_job = _profile(profiling.recent_daily_volume)
+
+
+def bronze_profile_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write bronze, then profile it into one report table; an empty or
+    missing bronze table fails the job before anything is published."""
+    ws = new_workspace(spark, "bronze_profile_report")
+    write_table(standard_bronze(spark, source_dir), ws + "/bronze", ["check_date"])
+    bronze = read_table(spark, ws + "/bronze")
+    report = VersionedTable(spark, ws + "/report")
+    report.publish(profiling.profile_report(bronze))
+    return report.read()
+
+
+# ------------------------------------------------------------ single rules
+
+
+def dq_not_null_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_not_null(check_log(spark, source_dir), "url")
+
+
+def dq_unique_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_unique(check_log(spark, source_dir), "id")
+
+
+ACCEPTED_STATUS_CODES = list(range(100, 600))
+
+
+def dq_accepted_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_accepted_values(check_log(spark, source_dir), "status_code", ACCEPTED_STATUS_CODES)
+
+
+def dq_relationships_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Index points naming a site that the site dimension does not know."""
+    child = table(spark, source_dir, "index_points")
+    parent = silver.dim_website(standard_bronze(spark, source_dir))
+    return quality.dq_relationships(child, "website_name", parent, "website_name").select(
+        "point_id", "website_name"
+    )
+
+
+# ------------------------------------------------------------ reports
+
+
+def duplicate_delivery_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duplicate_delivery_report(standard_bronze(spark, source_dir))
+
+
+def website_status_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.website_status_mix(standard_fact(spark, source_dir, "website_status_mix"))
+
+
+def daily_site_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact = standard_fact(spark, source_dir, "daily_site_report")
+    return reports.daily_site_report(gold.gold_sla_monitoring(fact), gold.gold_hourly_performance(fact))
+
+
+def weekly_health_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.weekly_health_scores(standard_fact(spark, source_dir, "weekly_health_scores"))
+
+
+def approx_latency_percentiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_latency_percentiles(standard_fact(spark, source_dir, "approx_latency_percentiles"))
+
+
+def approx_daily_unique_websites_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_daily_unique_websites(
+        standard_fact(spark, source_dir, "approx_daily_unique_websites")
+    )
+
+
+# ------------------------------------------------------------ model runs
+
+
+def model_quality_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish all models, evaluate their 107 column rules and write the report."""
+    models = standard_models(spark, source_dir, "model_quality_tests")
+    return run_quality_suite(spark, models, new_workspace(spark, "model_quality_tests"))
+
+
+def run_quality_suite(spark: SparkSession, models: model_plan.Models, workspace: str) -> DataFrame:
+    columns_of = {name: models[name].columns for name in model_plan.MODEL_ORDER}
+    report = quality.evaluate_rules(models.tables, quality.model_rules(columns_of))
+    write_table(report, workspace + "/quality_report")
+    return read_table(spark, workspace + "/quality_report")
+
+
+GRAIN_COLUMNS = ("website_name", "check_date", "check_hour")
+SAMPLE_ROWS = 1000
+
+
+def scan_model(model: DataFrame, grain: list[str], limit: int | None = None) -> DataFrame:
+    """A stored model whole (limit 0 or None) or its first ``limit`` rows by grain."""
+    if not limit:
+        return model
+    return model.orderBy(*[F.col(c).asc() for c in grain]).limit(limit)
+
+
+def scan_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    hourly = gold_hourly_performance_job(spark, source_dir)
+    return scan_model(hourly, list(GRAIN_COLUMNS), SAMPLE_ROWS)
+
+
+def incremental_models(spark: SparkSession, source_dir: str, job: str) -> model_plan.Models:
+    """Run 1 on the first receipt batch, run 2 after appending the second.
+
+    Run 2 rebuilds views and dimensions over all bronze and merges into the
+    stored fact only probes newer than its latest probe time.
+    """
+    from sitepulse.plans.standard import receipt_batches
+
+    ws = new_workspace(spark, job)
+    first, second = receipt_batches(spark, source_dir)
+    write_table(first, ws + "/bronze", ["check_date"])
+    bronze1 = read_table(spark, ws + "/bronze").select(*first.columns)
+    run1 = model_plan.publish_models(spark, bronze1, ws + "/run1", view_prefix=f"{job}_run1_")
+    write_table(second, ws + "/bronze", ["check_date"], mode="append")
+    bronze = read_table(spark, ws + "/bronze").select(*first.columns)
+    lazy = model_plan.build_silver(bronze)
+    full = model_plan.build_fact(lazy)
+    fact = silver.fact_incremental(run1[model_plan.FACT], full)
+    return model_plan.publish_models(spark, bronze, ws + "/run2", fact=fact, view_prefix=f"{job}_run2_")
+
+
+def fact_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incremental_models(spark, source_dir, "fact_incremental")[model_plan.FACT]
+
+
+def silver_gold_incremental_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    models = incremental_models(spark, source_dir, "silver_gold_incremental_run")
+    return model_plan.model_row_counts(spark, models)

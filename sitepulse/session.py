@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
@@ -61,6 +62,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
 
 
+def from_collected(ts: datetime | None) -> datetime | None:
+    """A timestamp collected from Spark (naive, in the process's local zone) as aware UTC."""
+    if ts is None:
+        return None
+    return ts.astimezone(timezone.utc)
+
+
 def utc(ts: str | datetime) -> datetime:
     """A timezone-aware UTC datetime from an ISO string or a datetime."""
     if isinstance(ts, str):

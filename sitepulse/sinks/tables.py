@@ -46,6 +46,12 @@ def write_text_atomically(spark: SparkSession, path: str, content: str) -> None:
             raise OSError(f"could not publish {path}")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created earlier in the same job."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
