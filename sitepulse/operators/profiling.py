@@ -88,6 +88,12 @@ def recent_daily_volume(bronze: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def _stat(item: str, value: Column) -> Column:
+    return F.struct(
+        F.lit("latency").alias("section"), F.lit(item).alias("item"), value.cast("double").alias("value")
+    )
+
+
 def profile_report(bronze: DataFrame) -> DataFrame:
     """All profiles as (section, item, value) rows in one table.
 
@@ -114,9 +120,9 @@ def profile_report(bronze: DataFrame) -> DataFrame:
             F.array(
                 F.struct(F.lit("row_count").alias("section"), F.lit("").alias("item"),
                          F.col("n").cast("double").alias("value")),
-                F.struct(F.lit("latency"), F.lit("min"), F.col("mn")),
-                F.struct(F.lit("latency"), F.lit("max"), F.col("mx")),
-                F.struct(F.lit("latency"), F.lit("avg"), F.col("sm") / F.col("n")),
+                _stat("min", F.col("mn")),
+                _stat("max", F.col("mx")),
+                _stat("avg", F.col("sm") / F.col("n")),
             )
         ).alias("r"),
         F.coalesce(F.col("n"), F.lit(0)).alias("n"),

@@ -15,9 +15,9 @@ _HERE = Path(__file__).parent
 STANDARD_LOAD_TIME_SQL = "TIMESTAMPTZ '2026-06-10 00:00:00+00'"
 
 
-def _chain(load_time_sql: str = STANDARD_LOAD_TIME_SQL) -> str:
+def _chain(load_time_sql: str = STANDARD_LOAD_TIME_SQL, raw_sql: str = "SELECT * FROM check_log") -> str:
     body = (_HERE / "chain.sql").read_text()
-    return "WITH " + body.replace(":load_time", load_time_sql)
+    return "WITH " + body.replace(":load_time", load_time_sql).replace(":raw_sql", raw_sql)
 
 
 def _pct(n: str, total: str) -> str:
@@ -157,3 +157,298 @@ SELECT raw_url, url,
   n_rows
 FROM k
 """
+
+
+def _ts(iso: str) -> str:
+    return f"TIMESTAMPTZ '{iso}+00'"
+
+
+SPLIT_SQL = _ts("2026-05-01 00:00:00")
+FIRST_LOAD_SQL = _ts("2026-05-01 00:00:00")
+SECOND_LOAD_SQL = _ts("2026-06-10 00:00:00")
+BATCH_LOAD_SQL = f"CASE WHEN received_at < {SPLIT_SQL} THEN {FIRST_LOAD_SQL} ELSE {SECOND_LOAD_SQL} END"
+
+# ---------------------------------------------------------------- profiles
+
+PROFILE_ROW_COUNT = _with_chain("SELECT count(*) AS total_records FROM bronze")
+PROFILE_STATUS_CODES = _with_chain(
+    "SELECT status_code, count(*) AS status_code_count FROM bronze GROUP BY status_code "
+    "ORDER BY status_code_count DESC, status_code ASC")
+PROFILE_LATENCY_BUCKETS = _with_chain(
+    "SELECT performance_bucket, count(*) AS bucket_count FROM bronze GROUP BY performance_bucket "
+    "ORDER BY bucket_count DESC, performance_bucket ASC")
+PROFILE_STATUS_GROUPS = _with_chain(
+    "SELECT status_group, count(*) AS group_count FROM bronze GROUP BY status_group "
+    "ORDER BY group_count DESC, status_group ASC")
+PROFILE_LATENCY_STATS = _with_chain(
+    "SELECT min(response_time_ms) AS min_response_time, max(response_time_ms) AS max_response_time, "
+    "avg(response_time_ms) AS avg_response_time FROM bronze")
+PROFILE_ERROR_SPLIT = _with_chain("SELECT is_error, count(*) AS total FROM bronze GROUP BY is_error")
+LATEST_CHECKS = _with_chain(
+    "SELECT * FROM bronze ORDER BY id DESC NULLS LAST, ingestion_time DESC, received_at DESC LIMIT 5")
+SLOWEST_URLS = _with_chain(
+    "SELECT url, avg(response_time_ms) AS avg_response_time FROM bronze GROUP BY url "
+    "ORDER BY avg_response_time DESC, url ASC LIMIT 10")
+RECENT_DAILY_VOLUME = _with_chain(
+    "SELECT check_date, count(*) AS total_checks FROM bronze GROUP BY check_date "
+    "ORDER BY check_date DESC LIMIT 10")
+BRONZE_PROFILE_REPORT = _with_chain("""
+SELECT 'row_count' AS section, '' AS item, CAST(count(*) AS DOUBLE) AS value FROM bronze
+UNION ALL SELECT 'status_code', CAST(status_code AS VARCHAR), CAST(count(*) AS DOUBLE) FROM bronze GROUP BY status_code
+UNION ALL SELECT 'performance_bucket', performance_bucket, CAST(count(*) AS DOUBLE) FROM bronze GROUP BY performance_bucket
+UNION ALL SELECT 'status_group', status_group, CAST(count(*) AS DOUBLE) FROM bronze GROUP BY status_group
+UNION ALL SELECT 'is_error', CASE WHEN is_error THEN 'true' ELSE 'false' END, CAST(count(*) AS DOUBLE) FROM bronze GROUP BY is_error
+UNION ALL SELECT 'latency', 'min', min(response_time_ms) FROM bronze
+UNION ALL SELECT 'latency', 'max', max(response_time_ms) FROM bronze
+UNION ALL SELECT 'latency', 'avg', avg(response_time_ms) FROM bronze
+""")
+
+# ---------------------------------------------------------------- single rules
+
+DQ_NOT_NULL = "SELECT * FROM check_log WHERE url IS NULL"
+DQ_UNIQUE = "SELECT id, count(*) AS n FROM check_log WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"
+DQ_ACCEPTED_VALUES = (
+    "SELECT status_code, count(*) AS n FROM check_log WHERE status_code IS NOT NULL "
+    "AND NOT (status_code BETWEEN 100 AND 599) GROUP BY status_code")
+DQ_RELATIONSHIPS = _with_chain(
+    "SELECT point_id, website_name FROM index_points WHERE website_name IS NOT NULL "
+    "AND website_name NOT IN (SELECT website_name FROM dim_website)")
+
+# ---------------------------------------------------------------- reports
+
+WEBSITE_STATUS_MIX = _with_chain(f"""
+, c AS (SELECT website_name, status_group, count(*) AS n_checks FROM fact GROUP BY ALL)
+SELECT website_name, status_group, n_checks,
+  {_pct('n_checks', 'sum(n_checks) OVER (PARTITION BY website_name)')} AS share_pct
+FROM c
+""")
+
+DAILY_SITE_REPORT = _with_chain(f"""
+, sla AS (
+  SELECT website_name, check_date, count(*) AS total_checks, count_if(sla_breach) AS sla_breach_count,
+    {_pct('count_if(sla_breach)', 'count(*)')} AS sla_breach_percentage
+  FROM fact GROUP BY ALL
+), hourly AS (
+  SELECT website_name, check_date, check_hour, avg(response_time_ms) AS a, count_if(is_error) AS e
+  FROM fact GROUP BY ALL
+), worst AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY website_name, check_date
+    ORDER BY a DESC, check_hour ASC) AS rn FROM hourly) WHERE rn = 1
+)
+SELECT s.website_name, s.check_date, s.total_checks, s.sla_breach_count, s.sla_breach_percentage,
+  w.check_hour AS worst_hour, w.a AS worst_hour_avg_ms, w.e AS worst_hour_errors
+FROM sla s JOIN worst w USING (website_name, check_date)
+""")
+
+WEEKLY_HEALTH_SCORES = _with_chain(f"""
+, w AS (
+  SELECT website_key, CAST(date_trunc('week', check_date) AS DATE) AS week_start, website_name, domain,
+    count(*) AS total_checks, count_if(is_success) AS ok, count_if(is_error) AS err, count_if(sla_breach) AS sla
+  FROM fact GROUP BY ALL
+), r AS (
+  SELECT *, {_pct('ok', 'total_checks')} AS uptime_percentage, {_pct('err', 'total_checks')} AS error_rate,
+    {_pct('sla', 'total_checks')} AS sla_breach_percentage FROM w
+)
+SELECT website_key, week_start, website_name, domain, total_checks, uptime_percentage, error_rate,
+  sla_breach_percentage,
+  greatest(0.0, round((100 - 0.5 * error_rate - 0.3 * sla_breach_percentage + 0.2 * uptime_percentage) * 100) / 100)
+    AS health_score
+FROM r
+""")
+
+DUPLICATE_DELIVERY_REPORT = _with_chain("""
+, b AS (SELECT website_name, count(*) AS bronze_rows FROM bronze GROUP BY ALL),
+k AS (SELECT website_name, count(*) AS kept_rows FROM dedup GROUP BY ALL),
+d AS (SELECT website_name, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM bronze) GROUP BY ALL),
+ci AS (
+  SELECT id FROM bronze WHERE id IS NOT NULL GROUP BY id
+  HAVING count(DISTINCT response_time_ms) > 1 OR count(DISTINCT status_code) > 1
+),
+c AS (
+  SELECT website_name, count(DISTINCT id) AS corrected_ids FROM bronze WHERE id IN (SELECT id FROM ci) GROUP BY ALL
+)
+SELECT b.website_name, b.bronze_rows, coalesce(k.kept_rows, 0) AS kept_rows,
+  b.bronze_rows - coalesce(k.kept_rows, 0) AS removed_rows,
+  b.bronze_rows - d.distinct_rows AS exact_repeats, coalesce(c.corrected_ids, 0) AS corrected_ids
+FROM b LEFT JOIN k USING (website_name) LEFT JOIN d USING (website_name) LEFT JOIN c USING (website_name)
+""")
+
+# Strict daily cursor: rows received on the first receipt day, or whose probe
+# time is at or above the largest probe time received on earlier days.
+_STRICT_TAKEN = """
+WITH days AS (
+  SELECT CAST(received_at AS DATE) AS d, max(checked_at) AS m FROM check_log GROUP BY 1
+), hist AS (
+  SELECT d, max(m) OVER (ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cursor,
+    row_number() OVER (ORDER BY d) = 1 AS first_day
+  FROM days
+)
+SELECT c.*, (h.first_day OR coalesce(c.checked_at >= h.cursor, false)) AS taken
+FROM check_log c JOIN hist h ON CAST(c.received_at AS DATE) = h.d
+"""
+
+LATE_ARRIVAL_REPORT = f"""
+WITH t AS ({_STRICT_TAKEN})
+SELECT CAST(checked_at AS DATE) AS check_date, count(*) AS n_rows,
+  count_if(epoch_us(received_at) - epoch_us(checked_at) > 3600000000) AS n_late,
+  max((epoch_us(received_at) - epoch_us(checked_at)) / 1e6) AS max_lag_s,
+  count_if(status_code IS NOT NULL AND url IS NOT NULL AND fix IS NOT NULL AND response_time_ms IS NOT NULL
+    AND status_message IS NOT NULL AND NOT taken) AS n_missed
+FROM t WHERE checked_at IS NOT NULL GROUP BY 1
+"""
+
+BRONZE_INCREMENTAL_LOAD = _chain(
+    "CAST(CAST(received_at AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'",
+    f"SELECT * EXCLUDE (taken) FROM ({_STRICT_TAKEN}) WHERE taken",
+) + "\nSELECT * FROM bronze"
+
+SCAN_INCREMENTAL = f"""
+WITH cur AS (SELECT {_ts('2026-05-15 00:00:00')} AS c),
+loaded AS (SELECT * FROM check_log, cur WHERE received_at < c),
+new AS (SELECT check_log.* FROM check_log, cur WHERE checked_at >= c
+  AND NOT EXISTS (SELECT 1 FROM loaded l WHERE l.id IS NOT DISTINCT FROM check_log.id
+    AND l.url IS NOT DISTINCT FROM check_log.url AND l.status_code IS NOT DISTINCT FROM check_log.status_code
+    AND l.status_message IS NOT DISTINCT FROM check_log.status_message
+    AND l.response_time_ms IS NOT DISTINCT FROM check_log.response_time_ms
+    AND l.fix IS NOT DISTINCT FROM check_log.fix AND l.checked_at IS NOT DISTINCT FROM check_log.checked_at
+    AND l.received_at IS NOT DISTINCT FROM check_log.received_at
+    AND l.probe_region IS NOT DISTINCT FROM check_log.probe_region))
+SELECT *, max(checked_at) OVER () AS next_cursor FROM new
+"""
+
+SOURCE_TABLE_SCAN = "SELECT * FROM check_log"
+SCAN_SQL_TABLES = """
+SELECT 'check_log' AS table_name, count(*) AS n_rows FROM check_log
+UNION ALL SELECT 'model_catalog', count(*) FROM model_catalog
+UNION ALL SELECT 'index_points', count(*) FROM index_points
+UNION ALL SELECT 'questions', count(*) FROM questions
+UNION ALL SELECT 'chat_turns', count(*) FROM chat_turns
+"""
+
+POINT_IDS = """
+SELECT point_id, CAST(CAST(('0x' || substr(sha1(point_id), 1, 16)) AS UBIGINT) AS DECIMAL(20, 0)) AS id
+FROM (SELECT DISTINCT point_id FROM index_points)
+"""
+
+# ---------------------------------------------------------------- loads
+
+BRONZE_FULL_LOAD = BRONZE_CHECKS
+LOAD_APPEND = _chain(BATCH_LOAD_SQL) + "\nSELECT * FROM bronze"
+LOAD_REPLACE = _chain(SECOND_LOAD_SQL, f"SELECT * FROM check_log WHERE NOT (received_at < {SPLIT_SQL})") + \
+    "\nSELECT * FROM bronze"
+
+_LATEST_PER_BATCH = f"""
+, batches AS (SELECT *, received_at < {SPLIT_SQL} AS first_batch FROM bronze),
+reduced AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY first_batch, id ORDER BY checked_at DESC, received_at DESC,
+      url, status_code, status_message, response_time_ms, fix, probe_region) AS rn
+    FROM batches WHERE id IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT * FROM batches WHERE id IS NULL
+)
+"""
+
+LOAD_MERGE = _chain(BATCH_LOAD_SQL) + _LATEST_PER_BATCH + """
+SELECT * EXCLUDE (first_batch) FROM reduced r
+WHERE NOT r.first_batch OR r.id IS NULL
+   OR r.id NOT IN (SELECT id FROM reduced WHERE NOT first_batch AND id IS NOT NULL)
+"""
+
+LOAD_UPSERT = _chain(BATCH_LOAD_SQL) + f"""
+, batches AS (SELECT *, received_at < {SPLIT_SQL} AS first_batch FROM bronze),
+valid AS (
+  SELECT * FROM batches WHERE NOT first_batch AND id IS NOT NULL
+    AND id IN (SELECT id FROM batches WHERE NOT first_batch GROUP BY id HAVING count(*) = 1)
+)
+SELECT * EXCLUDE (first_batch) FROM batches
+WHERE first_batch AND (id IS NULL OR id NOT IN (SELECT id FROM valid))
+UNION ALL SELECT * EXCLUDE (first_batch) FROM valid
+"""
+
+LOAD_INSERT_ONLY = _chain(BATCH_LOAD_SQL) + f"""
+, batches AS (SELECT *, received_at < {SPLIT_SQL} AS first_batch FROM bronze)
+SELECT * EXCLUDE (first_batch) FROM batches WHERE first_batch
+UNION ALL
+SELECT * EXCLUDE (first_batch) FROM batches
+WHERE NOT first_batch AND (id IS NULL OR id NOT IN (SELECT id FROM batches WHERE first_batch AND id IS NOT NULL))
+"""
+
+LOAD_SCD2 = """
+WITH rows AS (
+  SELECT id, CAST(CAST(received_at AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC' AS e,
+    {'url': url, 'status_code': status_code, 'status_message': status_message,
+      'response_time_ms': response_time_ms, 'fix': fix, 'checked_at': checked_at} AS v,
+    row_number() OVER (PARTITION BY id, CAST(received_at AS DATE) ORDER BY received_at DESC,
+      url, status_code, status_message, response_time_ms, fix, checked_at) AS rn
+  FROM check_log WHERE id IS NOT NULL
+), snap AS (SELECT id, e, v FROM rows WHERE rn = 1
+), ch AS (
+  SELECT *, lag(v) OVER (PARTITION BY id ORDER BY e) AS prev FROM snap
+), ver AS (
+  SELECT id, v, e FROM ch WHERE prev IS NULL OR prev IS DISTINCT FROM v
+)
+SELECT id, v.url, v.status_code, v.status_message, v.response_time_ms, v.fix, v.checked_at,
+  e AS valid_from, lead(e) OVER (PARTITION BY id ORDER BY e) AS valid_to
+FROM ver
+"""
+
+# ---------------------------------------------------------------- search
+
+_COSINE = """
+  list_dot_product(CAST(q.vector AS DOUBLE[]), CAST(p.vector AS DOUBLE[]))
+  / (sqrt(list_dot_product(CAST(q.vector AS DOUBLE[]), CAST(q.vector AS DOUBLE[])))
+     * sqrt(list_dot_product(CAST(p.vector AS DOUBLE[]), CAST(p.vector AS DOUBLE[]))))
+"""
+
+VECTOR_SEARCH = f"""
+WITH pts AS (
+  SELECT * FROM index_points WHERE vector IS NOT NULL AND len(vector) > 0
+    AND list_bool_or(list_transform(vector, lambda x: x <> 0))
+), s AS (
+  SELECT q.question_id, p.point_id, {_COSINE} AS score
+  FROM questions q JOIN pts p ON len(q.vector) = len(p.vector)
+  WHERE q.vector IS NOT NULL
+)
+SELECT question_id, CAST(hit_rank AS INTEGER) AS hit_rank, point_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, point_id ASC) AS hit_rank FROM s
+) WHERE hit_rank <= 8
+"""
+
+VECTOR_SEARCH_FILTERED = f"""
+WITH pts AS (
+  SELECT * FROM index_points WHERE vector IS NOT NULL AND len(vector) > 0
+    AND list_bool_or(list_transform(vector, lambda x: x <> 0))
+), s AS (
+  SELECT q.question_id, p.point_id, {_COSINE} AS score
+  FROM questions q JOIN pts p ON len(q.vector) = len(p.vector) AND p.source_table = q.filter_source_table
+  WHERE q.vector IS NOT NULL AND q.filter_source_table IS NOT NULL
+)
+SELECT question_id, CAST(hit_rank AS INTEGER) AS hit_rank, point_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, point_id ASC) AS hit_rank FROM s
+) WHERE hit_rank <= 8
+"""
+
+# ---------------------------------------------------------------- documents
+
+TABLE_DOCUMENTS = """
+WITH g AS (
+  SELECT *, CASE model_name
+    WHEN 'gold_hourly_performance' THEN 'website_name + check_date + check_hour'
+    WHEN 'gold_sla_monitoring' THEN 'website_name + check_date'
+    WHEN 'gold_website_rankings' THEN 'website_name'
+    WHEN 'gold_website_health_summary' THEN 'website_name'
+    WHEN 'gold_error_trends' THEN 'check_date'
+    WHEN 'gold_executive_kpis' THEN 'single snapshot row'
+    ELSE 'table specific grain' END AS g
+  FROM model_catalog
+)
+SELECT 'table::' || model_name AS point_id, 'table' AS doc_type, model_name AS source_table, model_name,
+  g AS grain,
+  array_to_string(
+    ['Model: ' || model_name, 'Type: table', 'Purpose: ' || coalesce(description, ''), 'Grain: ' || g, 'Columns:']
+    || list_transform(coalesce(columns, []), lambda c: '- ' || coalesce(c.name, '') || ': ' || coalesce(c.description, ''))
+    || ['Use this document to find which table answers a monitoring question.'], chr(10)) AS text
+FROM g
+"""
+
+SCAN_MODEL = GOLD_HOURLY_PERFORMANCE + "\nORDER BY website_name, check_date, check_hour LIMIT 1000"

@@ -1,7 +1,7 @@
 -- Shared definitions: raw probe log -> bronze -> deduplicated probes ->
 -- dimensions -> fact, written independently of the DataFrame code as a
 -- cross-check. Parameter :load_time is the bronze load time literal.
-raw AS (SELECT * FROM check_log),
+raw AS (:raw_sql),
 complete AS (
   SELECT * FROM raw
   WHERE status_code IS NOT NULL AND url IS NOT NULL AND fix IS NOT NULL

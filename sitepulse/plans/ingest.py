@@ -183,8 +183,9 @@ def load_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
     table = keyed.PartitionedTable(
         spark, new_workspace(spark, "load_merge") + "/bronze", BRONZE_PARTITION, first.columns
     )
-    table.merge(keyed.latest_per_key(first, KEY, _latest_first()), KEY)
-    table.merge(keyed.latest_per_key(second, KEY, _latest_first()), KEY)
+    used = ["checked_at", "received_at"]
+    table.merge(keyed.latest_per_key(first, KEY, _latest_first(), used), KEY)
+    table.merge(keyed.latest_per_key(second, KEY, _latest_first(), used), KEY)
     return table.read()
 
 
@@ -253,7 +254,7 @@ class LaggedMergeLoader:
             F.col("checked_at") >= F.lit(cursor - self.lag)
         )
         batch = bronze_checks(read, run_time)
-        latest = keyed.latest_per_key(batch, KEY, [F.col("received_at").desc_nulls_last()])
+        latest = keyed.latest_per_key(batch, KEY, [F.col("received_at").desc_nulls_last()], ["received_at"])
         self.table.merge(latest, KEY)
         new_cursor = incremental.next_cursor(read, "checked_at", cursor)
         state = {"last_run": run_time.isoformat(),

@@ -16,9 +16,22 @@ from pyspark.sql import functions as F
 from sitepulse.sinks.tables import path_exists, read_table, remove_own_folder, write_table
 
 
-def latest_per_key(batch: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """One row per non-NULL key, the first by ``order``; NULL-key rows all kept."""
-    w = Window.partitionBy(key).orderBy(*order)
+def total_order(df: DataFrame, order: list[Column], used: list[str]) -> list[Column]:
+    """``order`` followed by every other column ascending (values before NULLs),
+    so rows tied on ``order`` but different elsewhere are still chosen the same
+    way on every run."""
+    return order + [F.col(c).asc_nulls_last() for c in df.columns if c not in used]
+
+
+def latest_per_key(batch: DataFrame, key: str, order: list[Column],
+                   order_columns: list[str] | None = None) -> DataFrame:
+    """One row per non-NULL key, the first by ``order``; NULL-key rows all kept.
+
+    ``order_columns`` names the columns ``order`` uses; the remaining columns
+    break ties.
+    """
+    used = [key, *(order_columns or []), "ingestion_time", "load_time"]
+    w = Window.partitionBy(key).orderBy(*total_order(batch, order, used))
     keyed = (
         batch.filter(F.col(key).isNotNull())
         .withColumn("_rn", F.row_number().over(w))
@@ -113,10 +126,14 @@ def scd2_from_snapshots(rows: DataFrame, key: str, tracked: list[str], snapshot_
     when keys never vanish, computed with windows per key instead of one
     rewrite per snapshot.
     """
+    latest = Window.partitionBy(key, "_snap").orderBy(
+        F.col("received_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tracked]
+    )
     shown = (
         rows.withColumn("_snap", snapshot_of)
-        .groupBy(key, "_snap")
-        .agg(F.max_by(F.struct(*tracked), F.col("received_at")).alias("_v"))
+        .withColumn("_rn", F.row_number().over(latest))
+        .filter(F.col("_rn") == 1)
+        .select(key, "_snap", F.struct(*tracked).alias("_v"))
     )
     by_key = Window.partitionBy(key).orderBy("_snap")
     prev = F.lag("_v").over(by_key)
