@@ -105,8 +105,9 @@ class CursorLoader:
         if st.get("boundary"):
             boundary = read_table(self.spark, st["boundary"])
         taken = incremental.scan_incremental(source, "checked_at", cursor, boundary, raw_cols)
-        self.bronze.append(bronze_checks(taken, run_time))
-        new_cursor = incremental.next_cursor(taken, "checked_at", cursor)
+        watched, obs = incremental.observe_cursor(taken, "checked_at")
+        self.bronze.append(bronze_checks(watched, run_time))
+        new_cursor = incremental.advance(cursor, incremental.observed_top(obs))
         new_state = {"last_run": run_time.isoformat(), "cursor": None, "boundary": None}
         if new_cursor is not None:
             at_bound = taken.filter(F.col("checked_at") == F.lit(new_cursor)).select(
@@ -253,10 +254,11 @@ class LaggedMergeLoader:
         read = source if cursor is None else source.filter(
             F.col("checked_at") >= F.lit(cursor - self.lag)
         )
-        batch = bronze_checks(read, run_time)
+        watched, obs = incremental.observe_cursor(read, "checked_at")
+        batch = bronze_checks(watched, run_time)
         latest = keyed.latest_per_key(batch, KEY, [F.col("received_at").desc_nulls_last()], ["received_at"])
         self.table.merge(latest, KEY)
-        new_cursor = incremental.next_cursor(read, "checked_at", cursor)
+        new_cursor = incremental.advance(cursor, incremental.observed_top(obs))
         state = {"last_run": run_time.isoformat(),
                  "cursor": new_cursor.isoformat() if new_cursor else None}
         write_text_atomically(self.spark, f"{self.state_root}/cursor.json", json.dumps(state))

@@ -176,10 +176,14 @@ class PartitionedTable:
             self.columns = df.columns
         write_table(df.select(*self.columns), self.root, [self.partition], mode="append")
 
-    def _touched(self, batch: DataFrame, key: str) -> list:
-        target = self.read()
+    def touched_partitions(self, batch: DataFrame, key: str) -> list:
+        """Partition values holding a key of ``batch``, plus the batch's own.
+
+        The list is small (one value per touched day) and becomes a literal
+        filter, so the target scan reads only those partitions.
+        """
         keys = batch.filter(F.col(key).isNotNull()).select(key).distinct()
-        hit = target.join(keys, key, "left_semi").select(self.partition)
+        hit = self.read().join(keys, key, "left_semi").select(self.partition)
         parts = hit.unionByName(batch.select(self.partition)).distinct()
         return [r[0] for r in parts.collect()]
 
@@ -190,7 +194,7 @@ class PartitionedTable:
             return
         if self.columns is None:
             self.columns = self.read().columns
-        touched = self._touched(batch, key)
+        touched = self.touched_partitions(batch, key)
         if not touched:
             return
         current = self.read().filter(F.col(self.partition).isin(touched))

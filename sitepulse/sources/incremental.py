@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sitepulse.session import from_collected
@@ -55,7 +55,22 @@ def scan_incremental(
 
 def next_cursor(rows: DataFrame, cursor_column: str, previous: datetime | None) -> datetime | None:
     """The larger of ``previous`` and the largest cursor value in ``rows``."""
-    top = from_collected(rows.agg(F.max(cursor_column)).first()[0])
+    return advance(previous, from_collected(rows.agg(F.max(cursor_column)).first()[0]))
+
+
+def observe_cursor(rows: DataFrame, cursor_column: str) -> tuple[DataFrame, Observation]:
+    """``rows`` instrumented so the action that consumes them also reports
+    their largest cursor value, without a second pass."""
+    obs = Observation(f"cursor_{cursor_column}")
+    return rows.observe(obs, F.max(cursor_column).alias("top")), obs
+
+
+def observed_top(obs: Observation) -> datetime | None:
+    return from_collected(obs.get.get("top"))
+
+
+def advance(previous: datetime | None, top: datetime | None) -> datetime | None:
+    """The cursor after a run that saw ``top`` as its largest value."""
     if previous is None:
         return top
     if top is None:
