@@ -21,8 +21,13 @@ def int_website_dedup(bronze: DataFrame) -> DataFrame:
     """One bronze row per (url, checked_at): latest ingestion, then highest id
     (NULL lowest), then latest arrival; plus detailed time attributes.
 
-    ``row_number() == 1`` is planned with a partial group limit before the
-    shuffle, so repeated deliveries are cut down map-side.
+    ``row_number() == 1`` is planned as a group limit that keeps one row per
+    key while sorting. The single shuffle is a range partitioning on
+    (checked_at, url): it satisfies the window's
+    clustering on (url, checked_at), spreads a hot site over many tasks like
+    a hash would, and leaves each task with a contiguous time range, so the
+    fact written from it by day produces a few files per day instead of one
+    per task and day.
     """
     ranked = ("url", "checked_at", "ingestion_time", "id", "received_at")
     # Rows still tied differ at most in raw content columns; ordering on them
@@ -34,8 +39,9 @@ def int_website_dedup(bronze: DataFrame) -> DataFrame:
         F.col("received_at").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in rest],
     )
+    ranged = bronze.repartitionByRange("checked_at", "url")
     kept = (
-        bronze.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1).drop("_rn")
+        ranged.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1).drop("_rn")
     )
     return kept.withColumns(calendar.detailed_time_parts(F.col("checked_at")))
 
@@ -59,10 +65,17 @@ def dim_status(bronze: DataFrame) -> DataFrame:
     )
 
 
-def dim_time(dedup: DataFrame) -> DataFrame:
+def dim_time(rows: DataFrame) -> DataFrame:
     """One row per observed check day: earliest calendar parts, any-weekend and
-    any-business-hour flags, quarter, ISO week, and an MD5 key of the date."""
-    per_day = dedup.groupBy("check_date").agg(
+    any-business-hour flags, quarter, ISO week, and an MD5 key of the date.
+
+    Every attribute is a function of ``checked_at`` and deduplication keeps one
+    row of every (url, checked_at), so bronze and deduplicated probes give the
+    same dimension; building it from bronze avoids a second deduplication.
+    """
+    if "is_weekend" not in rows.columns:
+        rows = rows.withColumns(calendar.detailed_time_parts(F.col("checked_at")))
+    per_day = rows.groupBy("check_date").agg(
         F.min("check_year").alias("check_year"),
         F.min("check_month").alias("check_month"),
         F.min("check_day_name").alias("check_day_name"),

@@ -1,6 +1,6 @@
 """Model runs: bronze -> silver views and tables -> fact -> gold marts.
 
-``build_models`` declares the whole chain as DataFrames. ``publish_models``
+``build_silver``, ``build_fact`` and ``build_marts`` declare the chain as DataFrames. ``publish_models``
 materializes it the way the models are meant to be served: the four silver
 views as temporary views, the three dimensions and the six marts as tables,
 and the fact as a table written before any mart reads it, so the marts fan out
@@ -50,7 +50,7 @@ def build_silver(bronze: DataFrame) -> dict[str, DataFrame]:
         "int_latency_metrics": silver.int_latency_metrics(dedup),
         "dim_website": silver.dim_website(bronze),
         "dim_status": silver.dim_status(bronze),
-        "dim_time": silver.dim_time(dedup),
+        "dim_time": silver.dim_time(bronze),
     }
 
 

@@ -63,7 +63,7 @@ def dim_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.dim_time(int_website_dedup_job(spark, source_dir))
+    return silver.dim_time(standard_bronze(spark, source_dir))
 
 
 def fct_website_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:

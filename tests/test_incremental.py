@@ -138,3 +138,16 @@ def test_lagged_merge_loader_matches_simulation(spark, log):
     ingest.run_daily(resumed, log)
     got = bronze_keys(resumed.table.read())
     assert got == expected_keys(simulate_lagged(), spark)
+
+
+def test_replay_matches_sql(spark, sf001):
+    """The one-pass replay (equal to the daily loop, see above) against SQL."""
+    from compare import assert_same, duck
+
+    from sitepulse.operators import sql as ref
+    from sitepulse.plans.standard import check_log
+
+    raw = check_log(spark, sf001)
+    taken = incremental.strict_cursor_taken(raw).filter("taken").drop("taken")
+    replay = bronze_checks(taken, incremental.receipt_day_end(F.col("received_at")))
+    assert_same(replay, duck(sf001), ref.BRONZE_INCREMENTAL_LOAD)
