@@ -7,10 +7,12 @@ not pile up in one task; the exact percentile combines per distinct latency.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions import metrics
+from sitepulse.operators.ranking import competition_rank
+from sitepulse.session import ensure_checkpoint_dir
 
 
 def gold_website_health_summary(fact: DataFrame) -> DataFrame:
@@ -55,10 +57,11 @@ def gold_website_rankings(fact: DataFrame) -> DataFrame:
     """Per site name: mean latency, errors, breaches, checks, error rate and
     three competition ranks (ties share a rank, the next one skips).
 
-    The ranks are global orderings over one row per site name, so they run in
-    a single partition after the grouped aggregation has shrunk the fact to
-    one row per name.
+    The per-site aggregate is checkpointed once; each rank is computed with
+    range-partitioned running counts (``operators.ranking``), so no task has
+    to hold every site, however many sites there are.
     """
+    ensure_checkpoint_dir(fact.sparkSession)
     agg = fact.groupBy("website_name").agg(
         F.avg("response_time_ms").alias("avg_response_time_ms"),
         F.count_if("is_error").alias("total_errors"),
@@ -67,13 +70,10 @@ def gold_website_rankings(fact: DataFrame) -> DataFrame:
     )
     agg = agg.withColumn(
         "error_rate", metrics.percentage(F.col("total_errors"), F.col("total_checks"))
-    )
-    ranked = agg.select(
-        "*",
-        F.rank().over(Window.orderBy(F.col("avg_response_time_ms").asc())).alias("fastest_rank"),
-        F.rank().over(Window.orderBy(F.col("total_errors").desc())).alias("error_rank"),
-        F.rank().over(Window.orderBy(F.col("total_sla_breaches").desc())).alias("sla_rank"),
-    )
+    ).checkpoint(eager=True)
+    ranked = competition_rank(agg, "avg_response_time_ms", False, "fastest_rank")
+    ranked = competition_rank(ranked, "total_errors", True, "error_rank")
+    ranked = competition_rank(ranked, "total_sla_breaches", True, "sla_rank")
     return ranked.select(
         "website_name",
         "avg_response_time_ms",
@@ -81,9 +81,9 @@ def gold_website_rankings(fact: DataFrame) -> DataFrame:
         "total_sla_breaches",
         "total_checks",
         "error_rate",
-        F.col("fastest_rank").cast("long"),
-        F.col("error_rank").cast("long"),
-        F.col("sla_rank").cast("long"),
+        "fastest_rank",
+        "error_rank",
+        "sla_rank",
     )
 
 
