@@ -452,3 +452,58 @@ FROM g
 """
 
 SCAN_MODEL = GOLD_HOURLY_PERFORMANCE + "\nORDER BY website_name, check_date, check_hour LIMIT 1000"
+
+# ---------------------------------------------------------------- model runs
+
+_CHAIN_NAMES = ("raw", "complete", "normalized", "hosted", "bronze", "dedup", "dim_website",
+                "dim_status", "dim_time", "fact")
+
+
+def _prefixed_chain_body(prefix: str, load_time_sql: str, raw_sql: str) -> str:
+    """The chain's definitions with every definition name prefixed, so two
+    runs can sit in one statement."""
+    import re
+
+    body = (_HERE / "chain.sql").read_text().replace(":load_time", load_time_sql).replace(":raw_sql", raw_sql)
+    return re.sub(r"\b(" + "|".join(_CHAIN_NAMES) + r")\b", lambda m: prefix + m.group(1), body)
+
+
+def _model_counts(fact: str, views_from: str) -> str:
+    return f"""
+SELECT 'int_website_dedup' AS model_name, 'view' AS materialization, count(*) AS n_rows FROM {views_from}dedup
+UNION ALL SELECT 'int_check_enrichment', 'view', count(*) FROM {views_from}dedup
+UNION ALL SELECT 'int_error_metrics', 'view', count(DISTINCT website_name) FROM {views_from}dedup
+UNION ALL SELECT 'int_latency_metrics', 'view', count(DISTINCT website_name) FROM {views_from}dedup
+UNION ALL SELECT 'dim_website', 'table', count(*) FROM {views_from}dim_website
+UNION ALL SELECT 'dim_status', 'table', count(*) FROM {views_from}dim_status
+UNION ALL SELECT 'dim_time', 'table', count(*) FROM {views_from}dim_time
+UNION ALL SELECT 'fct_website_checks', 'incremental', count(*) FROM {fact}
+UNION ALL SELECT 'gold_website_health_summary', 'table', count(*)
+  FROM (SELECT DISTINCT website_key, website_name, domain FROM {fact})
+UNION ALL SELECT 'gold_website_rankings', 'table', count(DISTINCT website_name) FROM {fact}
+UNION ALL SELECT 'gold_sla_monitoring', 'table', count(*) FROM (SELECT DISTINCT website_name, check_date FROM {fact})
+UNION ALL SELECT 'gold_hourly_performance', 'table', count(*)
+  FROM (SELECT DISTINCT website_name, check_date, check_hour FROM {fact})
+UNION ALL SELECT 'gold_error_trends', 'table', count(DISTINCT check_date) FROM {fact}
+UNION ALL SELECT 'gold_executive_kpis', 'table', 1
+"""
+
+
+SILVER_GOLD_BUILD = _with_chain(_model_counts("fact", ""))
+
+_INCREMENTAL = (
+    _chain(BATCH_LOAD_SQL)
+    + ",\n"
+    + _prefixed_chain_body("run1_", FIRST_LOAD_SQL, f"SELECT * FROM check_log WHERE received_at < {SPLIT_SQL}")
+    + """,
+high AS (SELECT max(checked_at) AS m FROM run1_fact),
+taken AS (SELECT f.* FROM fact f, high WHERE high.m IS NULL OR f.checked_at > high.m),
+incremental_fact AS (
+  SELECT * FROM run1_fact WHERE check_key NOT IN (SELECT check_key FROM taken)
+  UNION ALL SELECT * FROM taken
+)
+"""
+)
+
+FACT_INCREMENTAL = _INCREMENTAL + "SELECT * FROM incremental_fact"
+SILVER_GOLD_INCREMENTAL_RUN = _INCREMENTAL + _model_counts("incremental_fact", "")

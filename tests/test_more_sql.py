@@ -48,3 +48,15 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     source = request.getfixturevalue(which)
     assert_same(job(spark, source), duck(source), sql)
+
+
+RUN_CASES = [
+    ("silver_gold_build", warehouse.silver_gold_build_job, ref.SILVER_GOLD_BUILD),
+    ("fact_incremental", warehouse.fact_incremental_job, ref.FACT_INCREMENTAL),
+    ("silver_gold_incremental_run", warehouse.silver_gold_incremental_run_job, ref.SILVER_GOLD_INCREMENTAL_RUN),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", RUN_CASES, ids=[c[0] for c in RUN_CASES])
+def test_model_runs_match_sql(spark, sf001, name, job, sql):
+    assert_same(job(spark, sf001), duck(sf001), sql)
