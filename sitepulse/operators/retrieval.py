@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from sitepulse.functions import serialize
 from sitepulse.operators import documents
 
+# Decimals kept in similarity scores (see ``_block_top_k``).
+SCORE_DECIMALS = 12
 # Points and questions per block; a block pair scores at most their product.
 POINTS_PER_BLOCK = 20_000
 QUESTIONS_PER_BLOCK = 500
@@ -62,6 +64,10 @@ def _block_top_k(k: int):
         dots = qm @ pm.T
         with np.errstate(divide="ignore", invalid="ignore"):
             scores = dots / np.outer(np.sqrt((qm * qm).sum(axis=1)), np.sqrt((pm * pm).sum(axis=1)))
+        # Mathematically equal similarities can differ in the last bits with
+        # the order of summation; rounding to 12 decimals makes them equal, so
+        # they are ordered by point id as ties.
+        scores = np.round(scores, SCORE_DECIMALS)
         pids = points["point_id"].to_numpy()
         order_ids = np.argsort(pids, kind="stable")
         rank_of_id = np.empty(len(pids), dtype=np.int64)
@@ -103,7 +109,9 @@ def cosine_top_k(
     ``point_id`` and ``vector``. Only points with a usable vector of the
     question's length are candidates. ``match`` pairs (question column, point
     column) that must be equal, such as a source-table filter. Ties go to the
-    smaller point id. Returns question_id, hit_rank, point_id, score.
+    smaller point id; scores are rounded to ``SCORE_DECIMALS`` decimals so that
+    equal similarities tie regardless of summation order. Returns
+    question_id, hit_rank, point_id, score.
     """
     match = match or []
     q_cols = [q for q, _ in match]

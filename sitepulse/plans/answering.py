@@ -49,6 +49,7 @@ class Retrieval:
     hits: DataFrame
     looked_up: DataFrame
     marts: dict[str, DataFrame]
+    collection: DataFrame
 
 
 def retrieve(spark: SparkSession, source_dir: str, job: str, k: int = RETRIEVE_K) -> Retrieval:
@@ -65,7 +66,7 @@ def retrieve(spark: SparkSession, source_dir: str, job: str, k: int = RETRIEVE_K
     write_table(retrieval.hits_with_payload(top, collection), ws + "/hits")
     hits = read_table(spark, ws + "/hits")
     looked_up = retrieval.lookup_exact_rows(hits, marts)
-    return Retrieval(questions, hits, looked_up, marts)
+    return Retrieval(questions, hits, looked_up, marts, collection)
 
 
 def retrieve_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
