@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sitepulse.session import ship_package
+
 LEXICAL_MODEL = "lexical-md5-384"
 LEXICAL_DIMENSION = 384
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -72,6 +74,7 @@ def lexical_embed(docs: DataFrame, id_col: str, text_col: str,
     """``docs`` plus ``vector``, the lexical embedding of ``text_col``."""
     if dimension != LEXICAL_DIMENSION:
         raise ValueError(f"the lexical embedder has {LEXICAL_DIMENSION} dimensions")
+    ship_package(docs.sparkSession)
     return docs.withColumn("vector", lexical_vector(F.col(text_col)))
 
 
@@ -87,6 +90,7 @@ def embed_with_provider(
     most ``batch_size`` texts; it must return one vector of its declared
     dimension per text (a wrong size fails the task).
     """
+    ship_package(docs.sparkSession)
     out_schema = T.StructType(docs.schema.fields + [T.StructField("vector", T.ArrayType(T.FloatType()))])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from sitepulse.functions import serialize
 from sitepulse.operators import documents
+from sitepulse.session import ship_package
 
 # Decimals kept in similarity scores (see ``_block_top_k``).
 SCORE_DECIMALS = 12
@@ -113,6 +114,7 @@ def cosine_top_k(
     equal similarities tie regardless of summation order. Returns
     question_id, hit_rank, point_id, score.
     """
+    ship_package(questions.sparkSession)
     match = match or []
     q_cols = [q for q, _ in match]
     p_cols = [p for _, p in match]
@@ -240,6 +242,7 @@ def score_label(scores: pd.Series) -> pd.Series:
 def assemble_context(questions: DataFrame, hits: DataFrame, looked_up: DataFrame,
                      max_hits: int = CONTEXT_HITS) -> DataFrame:
     """One context per question: its best hits as text blocks in rank order."""
+    ship_package(questions.sparkSession)
     h = hits.filter(F.col("hit_rank") <= max_hits).join(
         looked_up.select("question_id", "hit_rank", "found", "row_text"), ["question_id", "hit_rank"], "left"
     )

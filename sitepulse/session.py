@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +28,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Arrow-batched functions are pickled by reference to their module, so the
+    workers must be able to import ``sitepulse``; the package is zipped once
+    per application and handed to ``addPyFile``, which serves it to every
+    executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="sitepulse-pyfiles-")
+    archive = shutil.make_archive(
+        str(Path(folder) / "sitepulse"), "zip", root_dir=str(package.parent), base_dir=package.name
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def pin_utc(spark: SparkSession) -> None:
     """Calendar parts are defined in UTC; make the session agree."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
