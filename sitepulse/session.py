@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
+import io
 import uuid
+import zipfile
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -35,19 +35,24 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
     Arrow-batched functions are pickled by reference to their module, so the
-    workers must be able to import ``sitepulse``; the package is zipped once
-    per application and handed to ``addPyFile``, which serves it to every
-    executor.
+    workers must be able to import ``sitepulse``. The package's sources are
+    zipped in memory once per application, written below the shared root and
+    handed to ``addPyFile``, which serves them to every executor.
     """
+    from sitepulse.sinks.tables import write_bytes
+
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package = Path(__file__).resolve().parent
-    folder = tempfile.mkdtemp(prefix="sitepulse-pyfiles-")
-    archive = shutil.make_archive(
-        str(Path(folder) / "sitepulse"), "zip", root_dir=str(package.parent), base_dir=package.name
-    )
-    sc.addPyFile(archive)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*")):
+            if source.suffix in (".py", ".sql"):
+                archive.write(source, str(source.relative_to(package.parent)))
+    target = f"{new_workspace(spark, 'pyfiles')}/sitepulse.zip"
+    write_bytes(spark, target, buffer.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
 

@@ -46,6 +46,16 @@ def write_text_atomically(spark: SparkSession, path: str, content: str) -> None:
             raise OSError(f"could not publish {path}")
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small binary file through the cluster's file system."""
+    fs, target, _ = _fs(spark, path)
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created earlier in the same job."""
     fs, p, _ = _fs(spark, path)
