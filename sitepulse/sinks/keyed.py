@@ -148,12 +148,27 @@ def scd2_from_snapshots(rows: DataFrame, key: str, tracked: list[str], snapshot_
     )
 
 
+def staged_partition_values(df: DataFrame, partition: str) -> set[str]:
+    """Partition values present in a written table, read from its file list."""
+    from urllib.parse import unquote
+
+    marker = f"/{partition}="
+    values = set()
+    for path in df.inputFiles():
+        if marker in path:
+            values.add(unquote(path.split(marker, 1)[1].split("/", 1)[0]))
+    return values
+
+
 class PartitionedTable:
     """A Parquet table partitioned by one column, changed partition by partition.
 
     A keyed change rewrites only the partitions holding a changed key or a new
     row: their new content is staged first and then swapped in with dynamic
     partition overwrite, so untouched partitions are never read or written.
+    The partition column is expected to follow from a key's fixed attributes
+    (a probe's day, a point's source table); a change that would empty a
+    partition is refused.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition: str, columns: list[str] | None = None):
@@ -198,19 +213,30 @@ class PartitionedTable:
         if not touched:
             return
         current = self.read().filter(F.col(self.partition).isin(touched))
-        self.replace_partitions(merge(current, batch.select(*self.columns), key))
+        self.replace_partitions(merge(current, batch.select(*self.columns), key), must_cover=touched)
 
-    def replace_partitions(self, content: DataFrame) -> None:
+    def replace_partitions(self, content: DataFrame, must_cover: list | None = None) -> None:
         """Make ``content`` the whole content of the partitions it holds.
 
         The content is staged first, because it is usually computed from the
         partitions it replaces; partitions it does not hold stay untouched.
+        Dynamic overwrite cannot empty a partition, so when ``must_cover``
+        names a partition the staged content no longer holds (every row of a
+        key moved elsewhere), the change is refused before anything is
+        replaced.
         """
         if self.columns is None:
             self.columns = content.columns
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         write_table(content.select(*self.columns), staging, [self.partition])
         staged = read_table(self.spark, staging).select(*self.columns)
+        if must_cover:
+            held = staged_partition_values(staged, self.partition)
+            lost = sorted(str(v) for v in must_cover if str(v) not in held)
+            if lost:
+                raise ValueError(
+                    f"change would leave partitions {lost} of {self.root} empty; rebuild the table instead"
+                )
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

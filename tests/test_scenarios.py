@@ -238,3 +238,17 @@ def test_quality_rules_catch_seeded_faults(spark, chain):
     assert got[("fct_website_checks", "check_key", "not_null")] == 1
     assert got[("fct_website_checks", "check_key", "unique")] == 1
     assert got[("fct_website_checks", "status_key", "relationships")] == 1
+
+
+def test_partitioned_merge_touches_only_its_partitions(spark):
+    from sitepulse.session import new_workspace
+
+    root = new_workspace(spark, "test_partitioned") + "/t"
+    table = keyed.PartitionedTable(spark, root, "day", ["id", "v", "day"])
+    table.append(spark.createDataFrame([(1, "a", "d1"), (2, "b", "d2"), (None, "n", "d2")],
+                                       "id long, v string, day string"))
+    table.merge(spark.createDataFrame([(2, "c", "d2"), (3, "d", "d3")], "id long, v string, day string"), "id")
+    assert sorted((r.id or 0, r.v, r.day) for r in table.read().collect()) == [
+        (0, "n", "d2"), (1, "a", "d1"), (2, "c", "d2"), (3, "d", "d3")]
+    with pytest.raises(ValueError):
+        table.merge(spark.createDataFrame([(1, "moved", "d3")], "id long, v string, day string"), "id")
