@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitepulse.functions import calendar, metrics
+from sitepulse.functions import calendar, checks, metrics
 from sitepulse.operators.bronze import is_complete
 
 # Arrival later than this after the probe counts as late (seconds).
@@ -185,3 +185,27 @@ def approx_daily_unique_websites(fact: DataFrame, rsd: float = DISTINCT_RSD) ->
         F.count(F.lit(1)).alias("total_checks"),
         F.approx_count_distinct("website_name", rsd).alias("approx_unique_websites"),
     )
+
+
+def probe_region_latency(dedup: DataFrame) -> DataFrame:
+    """Per probe agent region and day: probes, mean and exact p95 latency,
+    error rate and SLA breach percentage, to tell a failing agent from a
+    failing site. Probes without a region form their own group (NULL)."""
+    ms = F.col("response_time_ms")
+    agg = dedup.groupBy("probe_region", "check_date").agg(
+        F.count(F.lit(1)).alias("total_checks"),
+        F.avg(ms).alias("avg_response_time_ms"),
+        F.percentile(ms, 0.95).alias("p95_latency_ms"),
+        F.count_if("is_error").alias("_err"),
+        F.count_if(ms >= checks.SLA_THRESHOLD_MS).alias("_sla"),
+    )
+    total = F.col("total_checks")
+    return agg.select(
+        "probe_region",
+        "check_date",
+        "total_checks",
+        "avg_response_time_ms",
+        "p95_latency_ms",
+        metrics.percentage(F.col("_err"), total).alias("error_rate"),
+        metrics.percentage(F.col("_sla"), total).alias("sla_breach_percentage"),
+    )

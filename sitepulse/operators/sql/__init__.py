@@ -507,3 +507,11 @@ incremental_fact AS (
 
 FACT_INCREMENTAL = _INCREMENTAL + "SELECT * FROM incremental_fact"
 SILVER_GOLD_INCREMENTAL_RUN = _INCREMENTAL + _model_counts("incremental_fact", "")
+
+PROBE_REGION_LATENCY = _with_chain(f"""
+SELECT probe_region, check_date, count(*) AS total_checks, avg(response_time_ms) AS avg_response_time_ms,
+  quantile_cont(response_time_ms, 0.95) AS p95_latency_ms,
+  {_pct('count_if(is_error)', 'count(*)')} AS error_rate,
+  {_pct('count_if(response_time_ms >= 1000)', 'count(*)')} AS sla_breach_percentage
+FROM dedup GROUP BY probe_region, check_date
+""")

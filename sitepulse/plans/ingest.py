@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.operators.bronze import bronze_checks
+from sitepulse.operators.reports import late_arrival_report
 from sitepulse.plans.standard import STANDARD_LOAD_TIME, check_log, receipt_batches
 from sitepulse.session import new_workspace, utc
 from sitepulse.sinks import keyed
@@ -155,8 +156,8 @@ def scan_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arrival_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    from sitepulse.operators.reports import late_arrival_report
-
+    """Per probe day: rows, late rows, largest lag and rows the strict daily
+    cursor never loads (from the one-pass replay of the daily runs)."""
     return late_arrival_report(incremental.strict_cursor_taken(check_log(spark, source_dir)))
 
 

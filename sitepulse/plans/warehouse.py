@@ -16,6 +16,7 @@ from sitepulse.plans import models as model_plan
 from sitepulse.plans.standard import (
     STANDARD_LOAD_TIME,
     check_log,
+    receipt_batches,
     standard_bronze,
     standard_fact,
     standard_models,
@@ -165,6 +166,10 @@ def duplicate_delivery_report_job(spark: SparkSession, source_dir: str) -> DataF
     return reports.duplicate_delivery_report(standard_bronze(spark, source_dir))
 
 
+def probe_region_latency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.probe_region_latency(int_website_dedup_job(spark, source_dir))
+
+
 def website_status_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.website_status_mix(standard_fact(spark, source_dir, "website_status_mix"))
 
@@ -226,8 +231,6 @@ def incremental_models(spark: SparkSession, source_dir: str, job: str) -> model_
     Run 2 rebuilds views and dimensions over all bronze and merges into the
     stored fact only probes newer than its latest probe time.
     """
-    from sitepulse.plans.standard import receipt_batches
-
     ws = new_workspace(spark, job)
     first, second = receipt_batches(spark, source_dir)
     write_table(first, ws + "/bronze", ["check_date"])

@@ -40,6 +40,7 @@ CASES = [
     ("vector_search_filtered", answering.vector_search_filtered_job, ref.VECTOR_SEARCH_FILTERED),
     ("table_documents", indexing.table_documents_job, ref.TABLE_DOCUMENTS),
     ("scan_model", warehouse.scan_model_job, ref.SCAN_MODEL),
+    ("probe_region_latency", warehouse.probe_region_latency_job, ref.PROBE_REGION_LATENCY),
 ]
 
 
