@@ -252,3 +252,35 @@ def test_partitioned_merge_touches_only_its_partitions(spark):
         (0, "n", "d2"), (1, "a", "d1"), (2, "c", "d2"), (3, "d", "d3")]
     with pytest.raises(ValueError):
         table.merge(spark.createDataFrame([(1, "moved", "d3")], "id long, v string, day string"), "id")
+
+
+def _sorted_rows(df):
+    return sorted((tuple((v is None, v) for v in r) for r in df.collect()))
+
+
+def test_replaying_keyed_loads_changes_nothing(spark):
+    from sitepulse.session import new_workspace
+
+    target = spark.createDataFrame([(1, "a", "d1"), (2, "b", "d2"), (None, "n", "d1")], "id long, v string, day string")
+    batch = spark.createDataFrame([(2, "c", "d2"), (3, "d", "d3"), (4, "e", "d1")], "id long, v string, day string")
+    table = keyed.PartitionedTable(spark, new_workspace(spark, "test_replay") + "/t", "day", target.columns)
+    table.append(target)
+    table.merge(batch, "id")
+    once = _sorted_rows(table.read())
+    table.merge(batch, "id")
+    assert _sorted_rows(table.read()) == once
+    merged = keyed.merge(target, batch, "id")
+    assert _sorted_rows(keyed.merge(merged, batch, "id")) == _sorted_rows(merged)
+    inserted = keyed.insert_only(target, batch, "id")
+    assert _sorted_rows(keyed.insert_only(inserted, batch, "id")) == _sorted_rows(inserted)
+
+
+def test_mart_totals_equal_fact_count(spark, sf0001):
+    from sitepulse.plans.standard import standard_fact
+
+    fact = standard_fact(spark, sf0001, "test_totals")
+    n = fact.count()
+    marts = model_plan.build_marts(fact)
+    for name in ("gold_website_health_summary", "gold_website_rankings", "gold_sla_monitoring",
+                 "gold_hourly_performance", "gold_error_trends", "gold_executive_kpis"):
+        assert marts[name].agg(F.sum("total_checks")).first()[0] == n, name
