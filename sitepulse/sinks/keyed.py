@@ -190,14 +190,15 @@ class PartitionedTable:
             self.columns = df.columns
         write_table(df.select(*self.columns), self.root, [self.partition], mode="append")
 
-    def touched_partitions(self, batch: DataFrame, key: str) -> list:
+    def touched_partitions(self, batch: DataFrame, key: str, target: DataFrame | None = None) -> list:
         """Partition values holding a key of ``batch``, plus the batch's own.
 
         The list is small (one value per touched day) and becomes a literal
         filter, so the target scan reads only those partitions.
         """
+        target = target if target is not None else self.read()
         keys = batch.filter(F.col(key).isNotNull()).select(key).distinct()
-        hit = self.read().join(keys, key, "left_semi").select(self.partition)
+        hit = target.join(keys, key, "left_semi").select(self.partition)
         parts = hit.unionByName(batch.select(self.partition)).distinct()
         return [r[0] for r in parts.collect()]
 
@@ -206,12 +207,13 @@ class PartitionedTable:
         if not self.exists():
             self.append(batch)
             return
+        target = self.read()
         if self.columns is None:
-            self.columns = self.read().columns
-        touched = self.touched_partitions(batch, key)
+            self.columns = target.columns
+        touched = self.touched_partitions(batch, key, target)
         if not touched:
             return
-        current = self.read().filter(F.col(self.partition).isin(touched))
+        current = target.filter(F.col(self.partition).isin(touched))
         self.replace_partitions(merge(current, batch.select(*self.columns), key), must_cover=touched)
 
     def replace_partitions(self, content: DataFrame, must_cover: list | None = None) -> None:
