@@ -21,13 +21,11 @@ def int_website_dedup(bronze: DataFrame) -> DataFrame:
     """One bronze row per (url, checked_at): latest ingestion, then highest id
     (NULL lowest), then latest arrival; plus detailed time attributes.
 
-    ``row_number() == 1`` is planned as a group limit that keeps one row per
-    key while sorting. The single shuffle is a range partitioning on
-    (checked_at, url): it satisfies the window's
-    clustering on (url, checked_at), spreads a hot site over many tasks like
-    a hash would, and leaves each task with a contiguous time range, so the
-    fact written from it by day produces a few files per day instead of one
-    per task and day.
+    ``row_number() == 1`` is planned with a partial group limit before the
+    hash exchange on (url, checked_at): every map task keeps one row per key,
+    so even a group of copies holding a large share of all rows reaches the
+    shuffle as one row per task, and the key's high cardinality spreads a hot
+    site evenly.
     """
     ranked = ("url", "checked_at", "ingestion_time", "id", "received_at")
     # Rows still tied differ at most in raw content columns; ordering on them
@@ -39,9 +37,8 @@ def int_website_dedup(bronze: DataFrame) -> DataFrame:
         F.col("received_at").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in rest],
     )
-    ranged = bronze.repartitionByRange("checked_at", "url")
     kept = (
-        ranged.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1).drop("_rn")
+        bronze.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1).drop("_rn")
     )
     return kept.withColumns(calendar.detailed_time_parts(F.col("checked_at")))
 

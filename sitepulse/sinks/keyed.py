@@ -52,14 +52,21 @@ def merge(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def split_unique_keys(batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(rows whose key is non-NULL and unique in the batch, quarantined rest)."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    counted = batch.withColumn("_n", n)
-    ok = counted.filter(F.col(key).isNotNull() & (F.col("_n") == 1)).drop("_n")
-    bad = counted.filter(F.col(key).isNull() | (F.col("_n") > 1)).withColumn(
-        "quarantine_reason",
-        F.when(F.col(key).isNull(), F.lit(f"null {key}")).otherwise(F.lit(f"repeated {key}")),
-    ).drop("_n")
+    """(rows whose key is non-NULL and unique in the batch, quarantined rest).
+
+    Key counts come from a partially aggregated group-by joined back, so a
+    key repeated across a large share of the batch is counted map-side
+    instead of being gathered in one window; NULL keys go straight to the
+    quarantine.
+    """
+    keyed = batch.filter(F.col(key).isNotNull())
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counted = keyed.join(counts, key)
+    ok = counted.filter(F.col("_n") == 1).drop("_n").select(*batch.columns)
+    repeated = counted.filter(F.col("_n") > 1).drop("_n").select(*batch.columns)
+    bad = batch.filter(F.col(key).isNull()).withColumn("quarantine_reason", F.lit(f"null {key}")).unionByName(
+        repeated.withColumn("quarantine_reason", F.lit(f"repeated {key}"))
+    )
     return ok, bad
 
 
