@@ -65,8 +65,14 @@ def build_marts(fact: DataFrame) -> dict[str, DataFrame]:
 
 
 def store_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
-    """Write the fact partitioned by day and return the stored copy."""
-    write_table(fact, path, ["check_date"])
+    """Write the fact and return the stored copy.
+
+    The fact is read whole by every mart and by the quality rules, and the
+    incremental merge compares probe times and keys, so it is stored without
+    day partitions: each writing task produces one file instead of one per
+    day it holds.
+    """
+    write_table(fact, path)
     return read_table(spark, path, columns=silver.FACT_COLUMNS)
 
 
