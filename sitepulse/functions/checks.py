@@ -56,14 +56,17 @@ def is_error(code: Column) -> Column:
 
 
 def is_success(code: Column) -> Column:
+    """2xx codes."""
     return code.between(200, 299)
 
 
 def is_redirect(code: Column) -> Column:
+    """3xx codes."""
     return code.between(300, 399)
 
 
 def is_slow_response(ms: Column) -> Column:
+    """Latency above the slow-response threshold."""
     return ms > SLOW_RESPONSE_MS
 
 

@@ -55,6 +55,7 @@ def missing_reason(fields=REQUIRED_FIELDS) -> Column:
 
 
 def is_complete(fields=REQUIRED_FIELDS) -> Column:
+    """All required fields present."""
     cond = F.lit(True)
     for name in fields:
         cond = cond & F.col(name).isNotNull()
@@ -72,10 +73,12 @@ def drop_incomplete_checks(raw: DataFrame) -> DataFrame:
 
 
 def site_columns(url_normalized: Column) -> tuple[Column, Column]:
+    """(website_name, domain) of a normalized address."""
     return text.site_labels(text.url_host(url_normalized))
 
 
 def load_time_column(load_time: str | datetime | Column | None) -> Column:
+    """A load time as a timestamp column; the current time when unset."""
     if load_time is None:
         return F.current_timestamp()
     if isinstance(load_time, Column):

@@ -44,6 +44,7 @@ DOCUMENT_COLUMNS = [
 
 
 def grain_label(model: Column) -> Column:
+    """Grain label shown in a model's documents."""
     expr = None
     for name, label in GRAIN_LABELS.items():
         expr = F.when(model == name, label) if expr is None else expr.when(model == name, label)
@@ -117,6 +118,7 @@ def row_documents(mart: DataFrame, model: str) -> DataFrame:
 
 
 def all_row_documents(marts: dict[str, DataFrame]) -> DataFrame:
+    """Row documents of several marts, unioned."""
     return reduce(DataFrame.unionByName, [row_documents(df, name) for name, df in marts.items()])
 
 

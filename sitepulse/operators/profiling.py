@@ -35,18 +35,22 @@ def _frequency(bronze: DataFrame, column: str, count_name: str) -> DataFrame:
 
 
 def profile_status_codes(bronze: DataFrame) -> DataFrame:
+    """Bronze rows per status code, largest first."""
     return _frequency(bronze, "status_code", "status_code_count")
 
 
 def profile_latency_buckets(bronze: DataFrame) -> DataFrame:
+    """Bronze rows per bronze-scale latency bucket, largest first."""
     return _frequency(bronze, "performance_bucket", "bucket_count")
 
 
 def profile_status_groups(bronze: DataFrame) -> DataFrame:
+    """Bronze rows per status group, largest first."""
     return _frequency(bronze, "status_group", "group_count")
 
 
 def profile_latency_stats(bronze: DataFrame) -> DataFrame:
+    """Minimum, maximum and mean latency over bronze."""
     ms = F.col("response_time_ms")
     return bronze.agg(
         F.min(ms).alias("min_response_time"),
@@ -56,6 +60,7 @@ def profile_latency_stats(bronze: DataFrame) -> DataFrame:
 
 
 def profile_error_split(bronze: DataFrame) -> DataFrame:
+    """Bronze rows per error flag."""
     return bronze.groupBy("is_error").agg(F.count(F.lit(1)).alias("total"))
 
 

@@ -56,6 +56,7 @@ def as_points(embedded_docs: DataFrame, embed_model: str, indexed_at: datetime)
 
 
 def has_dimension(dimension: int):
+    """Vector present with exactly ``dimension`` elements."""
     return F.col("vector").isNotNull() & (F.size("vector") == dimension)
 
 

@@ -70,19 +70,23 @@ def retrieve(spark: SparkSession, source_dir: str, job: str, k: int = RETRIEVE_K
 
 
 def retrieve_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top six hits per non-blank question from a freshly built collection, with text, type, source table and keys."""
     return retrieve(spark, source_dir, "retrieve_batch").hits
 
 
 def lookup_exact_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each retrieved hit, whether a current mart row has the hit's keys, and that row as text."""
     return retrieve(spark, source_dir, "lookup_exact_rows").looked_up
 
 
 def assemble_context_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One context text per non-blank question from its best five hits in rank order."""
     r = retrieve(spark, source_dir, "assemble_context")
     return retrieval.assemble_context(r.questions, r.hits, r.looked_up)
 
 
 def build_prompts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chat messages per question (system, earlier turns, question with context) and the fallback answer."""
     r = retrieve(spark, source_dir, "build_prompts")
     contexts = retrieval.assemble_context(r.questions, r.hits, r.looked_up)
     turns = table(spark, source_dir, "chat_turns")

@@ -43,4 +43,5 @@ def daily_refresh_run(spark: SparkSession, source_dir: str, run_time=STANDARD_LO
 
 
 def daily_refresh_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled end-to-end run at the standard run time; rows per produced table."""
     return daily_refresh_run(spark, source_dir)

@@ -40,22 +40,26 @@ def stored_marts(spark: SparkSession, source_dir: str, job: str) -> dict[str, Da
 
 def gold_docs(spark: SparkSession, source_dir: str, job: str,
               marts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Table documents of the gold marts and all their row documents, one per point id."""
     catalog = table(spark, source_dir, "model_catalog")
     return documents.gold_documents(catalog, marts or stored_marts(spark, source_dir, job))
 
 
 def embedded_gold_points(spark: SparkSession, source_dir: str, job: str, indexed_at,
                          marts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Gold documents embedded by the lexical embedder, in the collection's layout."""
     docs = gold_docs(spark, source_dir, job, marts)
     embedded = embedding.lexical_embed(docs, "point_id", "text", DIMENSION)
     return vector_index.as_points(embedded, EMBED_MODEL, indexed_at)
 
 
 def table_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One descriptive document per model of the catalog."""
     return documents.table_documents(table(spark, source_dir, "model_catalog"))
 
 
 def row_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One sentence document per row of the six gold marts, with content hash and keys."""
     marts = stored_marts(spark, source_dir, "row_documents")
     return documents.all_row_documents(marts).select(
         "point_id", "doc_type", "source_table", "model_name", "grain", "text", "row_hash",
@@ -64,10 +68,12 @@ def row_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def point_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stored point id with its unsigned 64-bit numeric id."""
     return vector_index.point_ids(table(spark, source_dir, "index_points"))
 
 
 def embed_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lexical embedding of every gold document, one vector per point id."""
     docs = gold_docs(spark, source_dir, "embed_documents")
     return embedding.lexical_embed(docs, "point_id", "text", DIMENSION).select("point_id", "vector")
 
@@ -108,6 +114,7 @@ def index_refresh_job(spark: SparkSession, source_dir: str, source_table: str =
 
 
 def index_staleness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stored row point classified as current, stale or orphan against the current marts."""
     marts = stored_marts(spark, source_dir, "index_staleness")
     current = documents.all_row_documents(marts)
     return vector_index.staleness(table(spark, source_dir, "index_points"), current)

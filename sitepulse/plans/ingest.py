@@ -35,6 +35,7 @@ BRONZE_PARTITION = "check_date"
 
 
 def bronze_table(spark: SparkSession, root: str) -> AppendTable:
+    """The bronze append table at ``root``, partitioned by check day."""
     return AppendTable(spark, root, partition_by=[BRONZE_PARTITION])
 
 
@@ -267,6 +268,7 @@ class LaggedMergeLoader:
 
 
 def bronze_lagged_merge_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily ingest re-reading one hour before the cursor and merging by probe id, replayed over every receipt day."""
     ws = new_workspace(spark, "bronze_lagged_merge_load")
     raw = check_log(spark, source_dir)
     columns = bronze_checks(raw, STANDARD_LOAD_TIME).columns

@@ -55,12 +55,14 @@ def build_silver(bronze: DataFrame) -> dict[str, DataFrame]:
 
 
 def build_fact(models: dict[str, DataFrame]) -> DataFrame:
+    """The probe fact from deduplicated probes and the three dimensions (lazy)."""
     return silver.fct_website_checks(
         models["int_website_dedup"], models["dim_website"], models["dim_time"], models["dim_status"]
     )
 
 
 def build_marts(fact: DataFrame) -> dict[str, DataFrame]:
+    """The six gold marts over a fact (lazy)."""
     return {name: fn(fact) for name, fn in gold.GOLD_MARTS.items()}
 
 

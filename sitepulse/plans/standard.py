@@ -26,16 +26,19 @@ SECOND_LOAD_TIME = utc("2026-06-10T00:00:00")
 
 
 def check_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probe log of ``source_dir`` with its declared schema, session pinned to UTC."""
     pin_utc(spark)
     return read_source_table(spark, source_dir, "check_log")
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Another input table of ``source_dir``."""
     pin_utc(spark)
     return read_source_table(spark, source_dir, name)
 
 
 def standard_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze of the whole log with the standard load time."""
     return bronze_checks(check_log(spark, source_dir), STANDARD_LOAD_TIME)
 
 

@@ -39,6 +39,7 @@ def _bronze_columns(raw: DataFrame) -> list[str]:
 
 
 def bronze_stream_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze appended by a stream over landed files, stopped and restarted between two landing waves."""
     raw = check_log(spark, source_dir)
     ws = new_workspace(spark, "bronze_stream_ingest")
     _run_in_waves(spark, raw, ws + "/landing", lambda: streams.start_bronze_stream(
@@ -47,6 +48,7 @@ def bronze_stream_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_dedup_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First arrival per (url, probe time) kept by a stream, restarted between two landing waves."""
     raw = check_log(spark, source_dir)
     cols = _bronze_columns(raw)
     ws = new_workspace(spark, "stream_dedup_checks")
@@ -60,6 +62,7 @@ HOURLY_COLUMNS = ["website_name", "window_start", "total_checks", "avg_response_
 
 
 def stream_hourly_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running hourly load and latency per site from a stream, late probes included."""
     raw = check_log(spark, source_dir)
     ws = new_workspace(spark, "stream_hourly_performance")
     _run_in_waves(spark, raw, ws + "/landing", lambda: streams.start_aggregate_stream(
@@ -70,6 +73,7 @@ def stream_hourly_performance_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def stream_error_trends_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running daily error counts and rate from a stream, late probes included."""
     raw = check_log(spark, source_dir)
     ws = new_workspace(spark, "stream_error_trends")
     _run_in_waves(spark, raw, ws + "/landing", lambda: streams.start_aggregate_stream(

@@ -32,38 +32,47 @@ def drop_incomplete_checks_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def url_site_map_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct raw address with its normalized form, site name, top-level label and row count."""
     return bronze_ops.url_site_map(check_log(spark, source_dir))
 
 
 def bronze_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze rows of the whole log with the standard load time."""
     return bronze_ops.bronze_checks(check_log(spark, source_dir), STANDARD_LOAD_TIME)
 
 
 def int_website_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One bronze row per (url, probe time), the latest loaded, with detailed time attributes."""
     return silver.int_website_dedup(standard_bronze(spark, source_dir))
 
 
 def int_check_enrichment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated probes with health label, both latency buckets and SLA flag."""
     return silver.int_check_enrichment(int_website_dedup_job(spark, source_dir))
 
 
 def int_error_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Success, error and redirect counts and rates per site name."""
     return silver.int_error_metrics(int_website_dedup_job(spark, source_dir))
 
 
 def int_latency_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean, min, max, exact p95 latency, checks and SLA breaches per site name."""
     return silver.int_latency_metrics(int_website_dedup_job(spark, source_dir))
 
 
 def dim_website_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Site dimension: distinct (site name, top-level label) with hashed key."""
     return silver.dim_website(standard_bronze(spark, source_dir))
 
 
 def dim_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status dimension: distinct codes with group, flags and hashed key."""
     return silver.dim_status(standard_bronze(spark, source_dir))
 
 
 def dim_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day dimension: calendar attributes per observed probe day."""
     return silver.dim_time(standard_bronze(spark, source_dir))
 
 
@@ -136,10 +145,12 @@ def bronze_profile_report_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def dq_not_null_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log rows breaking the not-null rule on url."""
     return quality.dq_not_null(check_log(spark, source_dir), "url")
 
 
 def dq_unique_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probe ids occurring more than once in the log, with counts."""
     return quality.dq_unique(check_log(spark, source_dir), "id")
 
 
@@ -147,6 +158,7 @@ ACCEPTED_STATUS_CODES = list(range(100, 600))
 
 
 def dq_accepted_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status codes outside 100..599 in the log, with counts."""
     return quality.dq_accepted_values(check_log(spark, source_dir), "status_code", ACCEPTED_STATUS_CODES)
 
 
@@ -163,31 +175,38 @@ def dq_relationships_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_delivery_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site: rows removed by deduplication, exact repeats and corrected ids."""
     return reports.duplicate_delivery_report(standard_bronze(spark, source_dir))
 
 
 def probe_region_latency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per probe region and day: probes, mean and p95 latency, error and breach shares."""
     return reports.probe_region_latency(int_website_dedup_job(spark, source_dir))
 
 
 def website_status_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each status group in a site's probes."""
     return reports.website_status_mix(standard_fact(spark, source_dir, "website_status_mix"))
 
 
 def daily_site_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily SLA figures per site with the worst hour by mean latency."""
     fact = standard_fact(spark, source_dir, "daily_site_report")
     return reports.daily_site_report(gold.gold_sla_monitoring(fact), gold.gold_hourly_performance(fact))
 
 
 def weekly_health_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Health summary per site key and ISO week."""
     return reports.weekly_health_scores(standard_fact(spark, source_dir, "weekly_health_scores"))
 
 
 def approx_latency_percentiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based p50, p95 and p99 latency per site name."""
     return reports.approx_latency_percentiles(standard_fact(spark, source_dir, "approx_latency_percentiles"))
 
 
 def approx_daily_unique_websites_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact checks and estimated distinct site names per day."""
     return reports.approx_daily_unique_websites(
         standard_fact(spark, source_dir, "approx_daily_unique_websites")
     )
@@ -203,6 +222,7 @@ def model_quality_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_quality_suite(spark: SparkSession, models: model_plan.Models, workspace: str) -> DataFrame:
+    """Evaluate the 107 column rules of published models and write the report."""
     columns_of = {name: models[name].columns for name in model_plan.MODEL_ORDER}
     report = quality.evaluate_rules(models.tables, quality.model_rules(columns_of))
     write_table(report, workspace + "/quality_report")
@@ -221,6 +241,7 @@ def scan_model(model: DataFrame, grain: list[str], limit: int | None = None) ->
 
 
 def scan_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 1000 rows of the hourly mart by grain."""
     hourly = gold_hourly_performance_job(spark, source_dir)
     return scan_model(hourly, list(GRAIN_COLUMNS), SAMPLE_ROWS)
 
@@ -245,9 +266,11 @@ def incremental_models(spark: SparkSession, source_dir: str, job: str) -> model_
 
 
 def fact_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after a second run that merges only probes newer than its latest probe time."""
     return incremental_models(spark, source_dir, "fact_incremental")[model_plan.FACT]
 
 
 def silver_gold_incremental_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per model after the scheduled second model run."""
     models = incremental_models(spark, source_dir, "silver_gold_incremental_run")
     return model_plan.model_row_counts(spark, models)

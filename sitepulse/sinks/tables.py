@@ -25,6 +25,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster's file system."""
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -63,6 +64,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file's content, or None when missing."""
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return None
@@ -82,6 +84,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def write_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists"
 ) -> None:
+    """Write a DataFrame as Parquet, optionally partitioned."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -143,7 +146,7 @@ class AppendTable:
         self.partition_by = partition_by or []
 
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.root}/_SUCCESS") or path_exists(self.spark, self.root)
+        return path_exists(self.spark, self.root)
 
     def append(self, df: DataFrame) -> None:
         if self.schema is None:

@@ -66,6 +66,7 @@ def observe_cursor(rows: DataFrame, cursor_column: str) -> tuple[DataFrame, Obse
 
 
 def observed_top(obs: Observation) -> datetime | None:
+    """The largest cursor value reported by an observation."""
     return from_collected(obs.get.get("top"))
 
 

@@ -32,6 +32,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of an input table in a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

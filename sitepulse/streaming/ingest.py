@@ -19,8 +19,6 @@ continues with the files it has not processed and never adds a row twice.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +56,7 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
 
 
 def stream_bronze(spark: SparkSession, landing: str, files_per_batch: int | None, schema) -> DataFrame:
+    """Bronze rows from the landing folder as a stream."""
     raw = read_landing(spark, landing, files_per_batch, schema)
     return bronze_checks(raw, F.current_timestamp())
 
@@ -89,6 +88,7 @@ def first_arrival_order(columns: list[str]) -> list[Column]:
 
 
 def keep_first_arrival(rows: DataFrame) -> DataFrame:
+    """One row per (url, checked_at): the earliest arrival."""
     w = Window.partitionBy(*DEDUP_KEYS).orderBy(*first_arrival_order(rows.columns))
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
@@ -110,6 +110,7 @@ def merge_first_arrivals(table: PartitionedTable, batch: DataFrame) -> None:
 
 def start_dedup_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
                        schema, columns: list[str], files_per_batch: int | None = None) -> StreamingQuery:
+    """Start the first-arrival deduplication stream into a table partitioned by day."""
     table = PartitionedTable(spark, target, "check_date", columns)
     bronze = stream_bronze(spark, landing, files_per_batch, schema)
 
@@ -146,6 +147,7 @@ def _flag_count(cond: Column) -> Column:
 
 def start_aggregate_stream(spark: SparkSession, agg: DataFrame, keys: list[str], partition: str,
                            target: str, checkpoint: str, finish=None) -> StreamingQuery:
+    """Start a running aggregation upserted by key into a partitioned table."""
     table = PartitionedTable(spark, target, partition)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -191,8 +193,6 @@ def error_trend_aggregate(bronze: DataFrame) -> DataFrame:
 
 
 def with_error_rate(df: DataFrame) -> DataFrame:
+    """Add the error-rate percentage to daily counts."""
     return df.withColumn("error_rate", metrics.percentage(F.col("total_errors"), F.col("total_checks")))
 
-
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
