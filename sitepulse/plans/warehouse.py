@@ -77,7 +77,7 @@ def dim_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_website_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build of the probe fact, written partitioned by day."""
+    """Full build of the probe fact, written as a table."""
     return standard_fact(spark, source_dir, "fct_website_checks")
 
 
