@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions import metrics
-from sitepulse.operators.ranking import competition_rank
+from sitepulse.operators.ranking import competition_ranks
 from sitepulse.session import ensure_checkpoint_dir
 
 
@@ -57,9 +57,10 @@ def gold_website_rankings(fact: DataFrame) -> DataFrame:
     """Per site name: mean latency, errors, breaches, checks, error rate and
     three competition ranks (ties share a rank, the next one skips).
 
-    The per-site aggregate is checkpointed once; each rank is computed with
-    range-partitioned running counts (``operators.ranking``), so no task has
-    to hold every site, however many sites there are.
+    The per-site aggregate is checkpointed once; the three ranks come from
+    one range-partitioned pass of running counts over distinct values
+    (``operators.ranking``), so no task has to hold every site, however many
+    sites there are.
     """
     ensure_checkpoint_dir(fact.sparkSession)
     agg = fact.groupBy("website_name").agg(
@@ -71,9 +72,14 @@ def gold_website_rankings(fact: DataFrame) -> DataFrame:
     agg = agg.withColumn(
         "error_rate", metrics.percentage(F.col("total_errors"), F.col("total_checks"))
     ).checkpoint(eager=True)
-    ranked = competition_rank(agg, "avg_response_time_ms", False, "fastest_rank")
-    ranked = competition_rank(ranked, "total_errors", True, "error_rank")
-    ranked = competition_rank(ranked, "total_sla_breaches", True, "sla_rank")
+    ranked = competition_ranks(
+        agg,
+        [
+            ("avg_response_time_ms", False, "fastest_rank"),
+            ("total_errors", True, "error_rank"),
+            ("total_sla_breaches", True, "sla_rank"),
+        ],
+    )
     return ranked.select(
         "website_name",
         "avg_response_time_ms",
