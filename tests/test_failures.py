@@ -39,3 +39,37 @@ def test_profiles_of_empty_bronze_fail(spark, sf0001):
         profiling.profile_row_count(empty).collect()
     with pytest.raises(Exception):
         profiling.profile_report(empty).collect()
+
+
+def test_full_load_twice_into_one_target_appends_twice(spark, sf0001):
+    from sitepulse.operators.bronze import bronze_checks
+    from sitepulse.plans.standard import STANDARD_LOAD_TIME, check_log
+
+    bronze = bronze_checks(check_log(spark, sf0001), STANDARD_LOAD_TIME)
+    table = ingest.bronze_table(spark, new_workspace(spark, "test_twice") + "/bronze")
+    table.append(bronze)
+    once = ingest.read_bronze(spark, table.root, bronze.columns).count()
+    table.append(bronze)
+    assert ingest.read_bronze(spark, table.root, bronze.columns).count() == 2 * once
+
+
+def test_replace_keeps_old_version_whole_until_switch(spark):
+    from sitepulse.sinks.tables import VersionedTable, read_table
+
+    table = VersionedTable(spark, new_workspace(spark, "test_versions") + "/t")
+    old = table.publish(spark.createDataFrame([(1,), (2,)], "x long"))
+    new = table.publish(spark.createDataFrame([(3,)], "x long"))
+    assert old != new
+    assert sorted(r.x for r in table.read().collect()) == [3]
+    assert sorted(r.x for r in read_table(spark, f"{table.root}/{old}").collect()) == [1, 2]
+
+
+def test_upserting_the_same_points_twice_changes_nothing(spark):
+    from sitepulse.operators import vector_index
+
+    coll = spark.createDataFrame([("a", "t1", 1), ("b", "t2", 2)], "point_id string, source_table string, v int")
+    pts = spark.createDataFrame([("b", "t2", 3), ("c", "t1", 4)], "point_id string, source_table string, v int")
+    once = vector_index.upsert(coll, pts)
+    twice = vector_index.upsert(once, pts)
+    assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
+    assert sorted(tuple(r) for r in once.collect()) == [("a", "t1", 1), ("b", "t2", 3), ("c", "t1", 4)]
