@@ -3,7 +3,9 @@
 A rule returns violating rows; it passes when there are none. The suite
 evaluates every rule into one report table in a single job: row rules
 (not-null, accepted values) of a table share one aggregation pass, unique
-rules group by their column, and relationship rules are anti joins.
+rules group by their column, and relationship rules are anti joins. Because
+all rules form one plan, identical subplans such as the deduplication under
+the four silver views are computed once and reused by every branch.
 """
 
 from __future__ import annotations
