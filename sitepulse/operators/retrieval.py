@@ -1,8 +1,9 @@
 """Exact nearest-neighbour search of question vectors against stored points,
 and turning the hits into answer context.
 
-Search is a blocked matrix product. Points are hashed into ``point_blocks``
-blocks and questions into ``question_blocks`` blocks; each (point block,
+Search is a blocked matrix product. Points are hashed into blocks of about
+``POINTS_PER_BLOCK`` and questions into blocks of about
+``QUESTIONS_PER_BLOCK``; each (point block,
 question block) pair meets in one co-grouped task (questions are copied to
 every point block and points to every question block), where numpy scores
 the block and keeps only each question's top k. A final window per question

@@ -11,10 +11,11 @@ continues with the files it has not processed and never adds a row twice.
   arrival. Each micro-batch is merged into the target table with a
   "first arrival wins" rule, touching only the days in the batch; the merge
   is idempotent, so a replayed micro-batch changes nothing.
-* ``start_hourly_stream`` and ``start_error_trend_stream``: running
-  aggregations without a watermark, because no probe may be dropped for
-  lateness; the state holds one row per output key (site and hour, or day),
-  and every micro-batch upserts the changed keys into the target table.
+* ``start_aggregate_stream`` with ``hourly_aggregate`` or
+  ``error_trend_aggregate``: running aggregations without a watermark,
+  because no probe may be dropped for lateness; the state holds one row per
+  output key (site and hour, or day), and every micro-batch upserts the
+  changed keys into the target table.
 """
 
 from __future__ import annotations
