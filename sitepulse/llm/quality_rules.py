@@ -88,22 +88,22 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), bound[0]).otherwise(0)
 
 
-def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def measure(docs: DataFrame, carried: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Word, line and symbol measurements of every whole text.
 
     A null text has no words and no lines. One row per input row, repeats
-    included; other input columns are ignored.
+    included, with the ``carried`` column; other input columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.array_remove(F.split("text", BLANKS), "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     return (
-        docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+        docs.select(F.col(carried).alias("carried"), F.col(text_column).alias("text"))
         .withColumn("text", text)
-        .select("doc_id", "text", words.alias("words"), lines.alias("lines"))
+        .select("carried", "text", words.alias("words"), lines.alias("lines"))
         .select(
-            "doc_id",
+            "carried",
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -117,7 +117,7 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         .withColumn("windows", _joined("windows", 2))
         .withColumn("windows", _joined("windows", 4))
         .withColumn("n_repeat_words", _repeated_words(F.col("windows")).cast("long"))
-        .select("doc_id", *MEASURES)
+        .select(F.col("carried").alias(carried), *MEASURES)
     )
 
 
@@ -135,14 +135,14 @@ def fails(rules: tuple[str, ...]) -> Column:
     return F.col("failures").bitwiseAND(F.lit(rule_mask(rules))) != 0
 
 
-def judge(docs: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def judge(docs: DataFrame, policy: Policy = STANDARD_POLICY, carried: str = "doc_id") -> DataFrame:
     """The ledger of ``docs`` with ``base_failed`` and the policy's verdict ``kept``.
 
     ``base_failed`` tells whether a rule that every policy holds fails; such a
     document is never kept.
     """
     return (
-        ledger(measure(docs))
+        ledger(measure(docs, carried))
         .withColumn("base_failed", fails(BASE_RULES))
         .withColumn("kept", ~fails(BASE_RULES + policy.rules))
     )

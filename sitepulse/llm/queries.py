@@ -9,13 +9,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sitepulse.llm import packing, token_counts, word_bpe
+from sitepulse.llm import (
+    language, main_text, nearest, packing, quality_rules, repeated_spans, simhash, token_counts, word_bpe,
+)
 from sitepulse.session import new_workspace, ship_package
 from sitepulse.sources.tables import table_path
 
 #: Longest context, in tokens, of the model that documents are measured for.
 CONTEXT_TOKENS = 4096
+#: Every so many vector ids one is a query.
+QUERY_STEP = 100
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -27,6 +32,11 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def extract_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_pages(_table(spark, source_dir, "pages"))
+
+
 def encode_and_decode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document with the word vocabulary and decode it again; digests of both."""
     return word_bpe.round_trip_documents(
@@ -34,6 +44,13 @@ def encode_and_decode(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    return simhash.near_duplicates(
+        spark, _table(spark, source_dir, "documents"), new_workspace(spark, "near-duplicates")
+    )
+
+
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; one row per piece."""
     return packing.pack(
@@ -42,8 +59,34 @@ def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What remains of every document without the passages that occur elsewhere too."""
+    return repeated_spans.removal_report(
+        spark, _table(spark, source_dir, "documents"), new_workspace(spark, "repeats")
+    )
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones that are not held out."""
+    return language.identify(_table(spark, source_dir, "documents"))
+
+
 def count_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document, and whether it exceeds the model's context."""
     return token_counts.with_token_counts(
         _table(spark, source_dir, "documents"), _vocabulary("piece_bpe_32k.model"), CONTEXT_TOKENS
     )
+
+
+def judge_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measurements, failed rules and verdict of the standard policy for every document."""
+    judged = quality_rules.judge(_table(spark, source_dir, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_exclamations", "n_lines", "failures",
+    )
+
+
+def search_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return nearest.nearest(_table(spark, source_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)

@@ -1,12 +1,36 @@
-"""Passages of text that occur more than once anywhere in a collection.
+"""Removing passages that occur more than once anywhere in a collection.
 
-draft
+Equal passages of ``length`` bytes are brought together by their anchors: the
+smallest hash of 32 bytes within each window of that length lies at the same place
+in every copy. Anchors with an equal hash form a group, and an anchor's context,
+all windows that hold it, is looked at only if the group has several different
+contexts; equal contexts need no look.
+
+Within a group the windows are put into suffix order by fingerprints of their
+whole length. There the equal ones lie together, and the previous and next smaller
+positions among them tell whether a window has an earlier match, the threshold
+that a longest-previous-factor array is cut at. Later copies can be removed while
+the first is kept, or all copies.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Bytes of a passage that counts as repeated.
+LENGTH = 200
+#: Contexts whose windows are compared in one task before a group is split.
+TILE = 2000
+#: Bytes of a document that are read at once; a place within them fits 24 bits.
+PIECE_BYTES = 8 << 20
 
 GRAM = 32
 PRIMES = tuple(np.uint64(p) for p in (
@@ -30,12 +54,25 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of the smallest hash in each window of ``length`` bytes, and the hashes."""
-    span = length - GRAM + 1
-    if len(data) < length:
+    places, hashes, last = [], [], -1
+    for start in range(0, max(len(data) - length + 1, 0), PIECE_BYTES):
+        piece = data[start : start + PIECE_BYTES + length - 1]
+        found, values = _piece_anchors(piece, length)
+        fresh = found + start > last
+        places.append(found[fresh] + start)
+        hashes.append(values[fresh])
+        last = max(last, int(found[-1]) + start)
+    if not places:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    return np.concatenate(places), np.concatenate(hashes)
+
+
+def _piece_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    span = length - GRAM + 1
     hashes = gram_hashes(data)
     n = len(hashes)
     low = np.uint64((1 << 24) - 1)
+    # The place in the low bits makes the first of equal hashes the smallest.
     keys = np.full(-(-n // span) * span, np.iinfo(np.uint64).max, dtype=np.uint64)
     keys[:n] = (hashes & ~low) | np.arange(n, dtype=np.uint64)
     rows = keys.reshape(-1, span)
@@ -45,3 +82,268 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     places = (least & low).astype(np.int64)
     places = places[np.diff(places, prepend=-1) != 0]
     return places, hashes[places]
+
+
+def _find_anchors(length: int):
+    """Rows (document key, place, gram, context) of each text."""
+    before = length - GRAM
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, places, grams, contexts = [], [], [], []
+            for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
+                if text.as_buffer() is None or text.as_buffer().size < length:
+                    continue
+                raw = memoryview(text.as_buffer())
+                at, hashes = anchors(np.frombuffer(raw, dtype=np.uint8), length)
+                keys.append(np.full(len(at), key))
+                places.append(at)
+                grams.append(hashes)
+                # The seed tells contexts apart that the start of a text cuts short.
+                contexts.append(np.fromiter(
+                    (xxhash.xxh64_intdigest(raw[max(0, a - before) : a + length], min(a, before)) for a in at.tolist()),
+                    dtype=np.uint64, count=len(at),
+                ))
+            if keys:
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate(keys)),
+                        pa.array(np.concatenate(places).astype(np.int32)),
+                        pa.array(np.concatenate(grams).view(np.int64)),
+                        pa.array(np.concatenate(contexts).view(np.int64)),
+                    ],
+                    ["key", "place", "gram", "context"],
+                )
+
+    return apply
+
+
+def window_fingerprints(data: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprint of the ``length`` bytes from each place on."""
+    powers = np.full(len(data) - GRAM + 1, PRIMES[0], dtype=np.uint64)
+    powers[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    sums = np.zeros(len(powers) + 1, dtype=np.uint64)
+    np.cumsum(gram_hashes(data) * powers, out=sums[1:])
+    span = length - GRAM + 1
+    n = len(data) - length + 1
+    # Dividing by the power of the first place makes the sum independent of it.
+    inverse = np.full(n, pow(int(PRIMES[0]), -1, 1 << 64), dtype=np.uint64)
+    inverse[0] = 1
+    np.multiply.accumulate(inverse, out=inverse)
+    return (sums[span : span + n] - sums[:n]) * inverse
+
+
+def repeated_windows(
+    groups: np.ndarray, texts: list[bytes], lefts: np.ndarray, low: np.ndarray, high: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows with a match in another context of their group.
+
+    Contexts come in the order of their first occurrence. ``lefts`` are the bytes
+    before the anchor; only windows that begin ``low`` to ``high`` (exclusive) bytes
+    before it are compared. Returns the context, the start of the window relative to
+    the anchor, and whether the match is earlier.
+    """
+    sizes = np.array([len(t) for t in texts])
+    marks = window_fingerprints(np.frombuffer(b"".join(texts), dtype=np.uint8), length)
+    begins = np.cumsum(sizes) - sizes
+    first = np.maximum(lefts - high + 1, 0)
+    counts = np.maximum(np.minimum(lefts - low, sizes - length) - first + 1, 0)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + first[owner]
+    start = inside - lefts[owner]
+    keys = marks[begins[owner] + inside]
+    keys ^= (groups[owner].view(np.uint64) + start.astype(np.uint64)) * PRIMES[1]
+    order = np.argsort(keys)
+    ordered = keys[order]
+    edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(keys) else np.zeros(0, dtype=int)
+    runs = np.diff(np.append(edges, len(keys)))
+    edges, kept = edges[runs > 1], runs[runs > 1]
+    # Positions in suffix order of all windows that have a match.
+    at = np.repeat(edges - (np.cumsum(kept) - kept), kept) + np.arange(kept.sum())
+    matched = order[at]
+    smallest = np.minimum.reduceat(matched, np.cumsum(kept) - kept) if len(kept) else matched
+    earlier = matched != np.repeat(smallest, kept)
+    matched, earlier = matched[np.argsort(matched)], earlier[np.argsort(matched)]
+    return owner[matched], start[matched], earlier
+
+
+MATCH_TYPE = "gram long, context long, begin int, end int, earlier boolean"
+
+
+def _match_groups(length: int):
+    """Spans of matching windows, from contexts sorted by task, first document and place."""
+
+    def spans(table: pa.Table) -> pa.RecordBatch:
+        grams, contexts = table.column("gram").to_numpy(), table.column("context").to_numpy()
+        owner, start, earlier = repeated_windows(
+            grams, table.column("bytes").to_pylist(), table.column("left").to_numpy().astype(np.int64),
+            table.column("low").to_numpy().astype(np.int64), table.column("high").to_numpy().astype(np.int64), length,
+        )
+        # Runs of windows that start one byte after another are one span.
+        new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(start, prepend=-1 << 40) != 1)
+                             | (np.diff(earlier.astype(np.int8), prepend=-1) != 0))
+        last = np.append(new[1:], len(owner)) - 1 if len(new) else new
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(grams[owner[new]]), pa.array(contexts[owner[new]]), pa.array(start[new].astype(np.int32)),
+                pa.array((start[last] + length).astype(np.int32)), pa.array(earlier[new]),
+            ],
+            ["gram", "context", "begin", "end", "earlier"],
+        )
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        for batch in batches:
+            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            tasks = held.column("task_key").to_numpy()
+            whole = int(np.searchsorted(tasks, tasks[-1])) if len(tasks) else 0
+            if whole:
+                yield spans(held.slice(0, whole))
+                held = held.slice(whole)
+        if held is not None and len(held):
+            yield spans(held)
+
+    return apply
+
+
+def repeated_spans(
+    spark: SparkSession, texts: DataFrame, workspace: str, length: int = LENGTH, keep_first: bool = False
+) -> DataFrame:
+    """Spans to remove from each text: ``(key, spans)`` with begin and end in bytes.
+
+    ``texts`` has a 64-bit ``key`` per document and its ``text``. Every window of
+    ``length`` bytes that occurs twice or more is removed; with ``keep_first`` its
+    first occurrence, by key and place, stays.
+    """
+    before = length - GRAM
+    texts.mapInArrow(_find_anchors(length), "key long, place int, gram long, context long").write.parquet(
+        f"{workspace}/anchors"
+    )
+    found = spark.read.parquet(f"{workspace}/anchors")
+    grams = (
+        found.groupBy("gram")
+        .agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("mixed"))
+        .filter("n > 1").select("gram", "mixed")
+    )
+    # Equal contexts are one from here on; the first of them stands for all.
+    found.join(grams, "gram").groupBy("gram", "context", "mixed").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first")
+    ).write.parquet(f"{workspace}/contexts")
+    contexts = spark.read.parquet(f"{workspace}/contexts")
+
+    matches = _context_matches(texts, contexts.filter("mixed"), length).select(
+        "gram", "context", F.struct("begin", "end", "earlier").alias("span")
+    )
+    copies = contexts.filter("n > 1").select("gram", "context", "first")
+    full = F.struct(F.lit(-before).alias("begin"), F.lit(length).alias("end"))
+    is_first = F.struct("key", "place") == F.col("first")
+    copied = found.join(copies, ["gram", "context"])
+    if keep_first:
+        copied = copied.filter(~is_first)
+        matches = matches.filter("span.earlier")
+    partial = contexts.join(matches, ["gram", "context"]).select("first.key", "first.place", "span.begin", "span.end")
+    return (
+        copied.select("key", "place", full.alias("span")).select("key", "place", "span.begin", "span.end")
+        .unionByName(partial)
+        .groupBy("key")
+        .agg(F.collect_list(F.struct((F.col("place") + F.col("begin")).alias("begin"), (F.col("place") + F.col("end")).alias("end"))).alias("spans"))
+    )
+
+
+def _context_matches(texts: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
+    """Matching windows between the different contexts of each group."""
+    before = length - GRAM
+    sizes = contexts.groupBy("gram").agg(F.least(F.ceil(F.count("*") / TILE), F.lit(before + 1)).cast("int").alias("parts"))
+    wanted = contexts.select("gram", "context", "first.key", "first.place").join(sizes, "gram").groupBy("key").agg(
+        F.collect_list(F.struct("gram", "context", "place", "parts")).alias("wanted")
+    )
+    raw = F.encode("text", "UTF-8")
+    # A very large group is split by where windows begin: only equal beginnings can match.
+    step = F.ceil(F.lit(before + 1) / F.col("parts")).cast("int")
+    low = (F.col("part") * F.col("step")).cast("int")
+    high = F.least(low + F.col("step"), F.lit(before + 1))
+    begin = F.greatest(F.col("place") - F.col("high") + 1, F.lit(0))
+    return (
+        texts.join(wanted, "key").select("key", raw.alias("raw"), F.explode("wanted").alias("w"))
+        .select("key", "raw", "w.*")
+        .withColumn("step", step)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("low", low).withColumn("high", high)
+        .filter("low < high")
+        .select(
+            F.xxhash64("gram", "part").alias("task_key"), "gram", "context", "key", "place", "low", "high",
+            (F.col("place") - begin).alias("left"),
+            F.substring("raw", (begin + 1).cast("int"), (F.col("place") - F.col("low") + length - begin).cast("int")).alias("bytes"),
+        )
+        .repartition("task_key")
+        .sortWithinPartitions("task_key", "key", "place")
+        .mapInArrow(_match_groups(length), MATCH_TYPE)
+    )
+
+
+REMOVAL_TYPE = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
+
+
+def remove_spans(texts: Column, spans: Column, with_text: bool = True) -> Column:
+    """Cut byte spans out of each text; overlapping and touching spans are one.
+
+    ``kept_sha256`` covers the remaining bytes. ``kept`` is the remaining text,
+    without characters that a cut has broken, or null if ``with_text`` is false.
+    """
+
+    @F.arrow_udf(REMOVAL_TYPE)
+    def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in batches:
+            rows = []
+            for text, cuts in zip(pc.fill_null(texts, ""), spans):
+                raw = memoryview(text.as_buffer())
+                size = len(raw)
+                parts, at, removed, runs = [], 0, 0, 0
+                if cuts.is_valid:
+                    values = cuts.values
+                    begins = np.maximum(values.field("begin").to_numpy(), 0)
+                    ends = np.minimum(values.field("end").to_numpy(), size)
+                    order = np.argsort(begins, kind="stable")
+                    begins, reach = begins[order], np.maximum.accumulate(ends[order])
+                    new = np.flatnonzero(np.append(True, begins[1:] > reach[:-1]))
+                    stops = reach[np.append(new[1:], len(reach)) - 1]
+                    for begin, end in zip(begins[new].tolist(), stops.tolist()):
+                        parts.append(raw[at:begin])
+                        removed, runs, at = removed + end - begin, runs + 1, end
+                parts.append(raw[at:])
+                kept = b"".join(parts)
+                rows.append((size, removed, runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore") if with_text else None))
+            columns = list(zip(*rows)) or [[]] * 5
+            kinds = [pa.int64()] * 3 + [pa.string()] * 2
+            yield pa.StructArray.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds)], [p.split()[0] for p in REMOVAL_TYPE.split(", ")]
+            )
+
+    return apply(texts, spans)
+
+
+def without_repeats(
+    spark: SparkSession, docs: DataFrame, workspace: str, length: int = LENGTH, keep_first: bool = False,
+    with_text: bool = True,
+) -> DataFrame:
+    """Every input row as ``row`` with the struct ``removal`` of ``remove_spans``.
+
+    A null or short text loses nothing. Rows that agree in id and text count as
+    occurrences of their own, but ``keep_first`` treats them as one document.
+    Anchors and contexts are written below ``workspace``.
+    """
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"), "text")
+    spans = repeated_spans(spark, keyed.select("key", "text"), workspace, length, keep_first)
+    return keyed.join(spans, "key", "left").select("row", remove_spans(F.col("text"), F.col("spans"), with_text).alias("removal"))
+
+
+def removal_report(spark: SparkSession, docs: DataFrame, workspace: str, length: int = LENGTH) -> DataFrame:
+    """What is left of every document once all copies of repeated passages are gone.
+
+    One row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and
+    ``kept_sha256``. Other input columns are ignored.
+    """
+    return without_repeats(spark, docs.select("doc_id", "text"), workspace, length, with_text=False).select(
+        "row.doc_id", "removal.*"
+    ).drop("kept")
