@@ -47,7 +47,8 @@ def fingerprints_of(texts: pa.Array, shingle: int) -> np.ndarray:
     owner, words = owner[lengths > 0], words.filter(pa.array(lengths > 0))
     lengths = lengths[lengths > 0].astype(np.int64)
     # All words with one space between them; a shingle is a slice of these bytes.
-    data = memoryview(" ".join(words.to_pylist()).encode())
+    everything = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+    data = memoryview(pc.binary_join(everything, " ")[0].as_buffer())
     begins = offsets_of(lengths + 1)[:-1]
     counts = np.bincount(owner, minlength=len(texts))
     first = offsets_of(counts)[:-1]
@@ -62,14 +63,26 @@ def fingerprints_of(texts: pa.Array, shingle: int) -> np.ndarray:
     )
     out = np.zeros(len(texts), dtype="<u8")
     if len(hashes):
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         owners, begin = np.unique(owner[starts], return_index=True)
-        ones = np.add.reduceat(bits, begin, axis=0, dtype=np.int32)
         n = np.diff(np.append(begin, len(hashes)))
-        out[owners] = np.packbits(2 * ones > n[:, None], axis=1, bitorder="little").view("<u8").ravel()
+        out[owners] = np.packbits(2 * count_bits(hashes, begin) > n[:, None], axis=1, bitorder="little").view("<u8").ravel()
     return out
 
 
+def count_bits(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """How often each of the 64 bits is set in each run of hashes; runs start at ``begin``.
+
+    Every eighth bit is added in a byte of its own, eight at a time, over at most
+    255 hashes, which a byte can count.
+    """
+    pieces = np.union1d(begin, np.arange(0, len(hashes), 255))
+    sums = np.empty((len(pieces), 8, 8), dtype=np.uint8)
+    for bit in range(8):
+        lanes = (hashes >> np.uint64(bit)) & np.uint64(0x0101010101010101)
+        sums[:, :, bit] = np.add.reduceat(lanes, pieces).view(np.uint8).reshape(-1, 8)
+    return np.add.reduceat(sums.reshape(-1, 64), np.searchsorted(pieces, begin), axis=0, dtype=np.int64)
+
+
 def fingerprint(texts: Column, shingle: int = SHINGLE_WORDS) -> Column:
     """SimHash of each whole text's word shingles; 0 for a text that is null or has no word."""
 
