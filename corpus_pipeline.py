@@ -28,8 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the standard quality policy."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return quality_rules.judge(rows, carried="row").filter("kept").select("row.*")
+    return quality_rules.keep_good(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -148,6 +148,15 @@ def judge(docs: DataFrame, policy: Policy = STANDARD_POLICY, carried: str = "doc
     )
 
 
+def keep_good(docs: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that the policy keeps."""
+    judged = judge(docs.select(F.struct("*").alias("row"), "text"), policy, carried="row")
+    # The row number keeps Spark from moving the filter below the measurements,
+    # which would compute them anew for every place the verdict uses them.
+    numbered = judged.withColumn("number", F.monotonically_increasing_id())
+    return numbered.filter(F.col("kept") & (F.col("number") >= 0)).select("row.*")
+
+
 def ablation(judged: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """What each rule of a policy removes, alone and in all.
 

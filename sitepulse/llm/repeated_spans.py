@@ -333,9 +333,11 @@ def without_repeats(
     occurrences of their own, but ``keep_first`` treats them as one document.
     Anchors and contexts are written below ``workspace``.
     """
-    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"), "text")
-    spans = repeated_spans(spark, keyed.select("key", "text"), workspace, length, keep_first)
-    return keyed.join(spans, "key", "left").select("row", remove_spans(F.col("text"), F.col("spans"), with_text).alias("removal"))
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    spans = repeated_spans(spark, keyed.select("key", "row.text"), workspace, length, keep_first)
+    return keyed.join(spans, "key", "left").select(
+        "row", remove_spans(F.col("row.text"), F.col("spans"), with_text).alias("removal")
+    )
 
 
 def removal_report(spark: SparkSession, docs: DataFrame, workspace: str, length: int = LENGTH) -> DataFrame:
