@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitepulse.functions.serialize import double_text
+
 
 def timestamp_text(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' plus '.ffffff' when the microseconds are not zero."""
@@ -26,7 +28,7 @@ def check_key(
     id_: Column, url: Column, checked_at: Column, code: Column, ms: Column, message: Column
 ) -> Column:
     """'id:<id>' for a probe with an id, else the surrogate key of its content."""
-    content = surrogate_key(url, timestamp_text(checked_at), code, ms, message)
+    content = surrogate_key(url, timestamp_text(checked_at), code, double_text(ms), message)
     return F.when(id_.isNotNull(), F.concat(F.lit("id:"), id_.cast("string"))).otherwise(content)
 
 

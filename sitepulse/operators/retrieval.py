@@ -109,7 +109,8 @@ def cosine_top_k(
 
     ``questions`` has ``question_id`` and ``vector``; ``points`` has
     ``point_id`` and ``vector``. Only points with a usable vector of the
-    question's length are candidates. ``match`` pairs (question column, point
+    question's length are candidates, and a question whose own vector is null or
+    all zero gets no hits. ``match`` pairs (question column, point
     column) that must be equal, such as a source-table filter. Ties go to the
     smaller point id; scores are rounded to ``SCORE_DECIMALS`` decimals so that
     equal similarities tie regardless of summation order. Returns
@@ -119,7 +120,7 @@ def cosine_top_k(
     match = match or []
     q_cols = [q for q, _ in match]
     p_cols = [p for _, p in match]
-    q = questions.filter(F.col("vector").isNotNull()).select(
+    q = questions.filter(usable_vector(F.col("vector"))).select(
         "question_id", "vector", *[F.col(c).alias(f"_m{i}") for i, c in enumerate(q_cols)]
     ).withColumn("_dim", F.size("vector"))
     p = points.filter(usable_vector(F.col("vector"))).select(

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from sitepulse.functions import calendar, checks, keys, metrics
 from sitepulse.operators.bronze import BRONZE_DERIVED
 
-# Largest dimension broadcast to every task; beyond it a shuffle join is used.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def int_website_dedup(bronze: DataFrame) -> DataFrame:
     """One bronze row per (url, checked_at): latest ingestion, then highest id
     (NULL lowest), then latest arrival; plus detailed time attributes.
@@ -167,12 +163,6 @@ def int_latency_metrics(dedup: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when the dimension is proven to hold at most ``max_rows``."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 FACT_COLUMNS = [
     "check_key",
     "id",
@@ -214,11 +204,9 @@ def fct_website_checks(
     """Deduplicated probes with health label, silver bucket, SLA flag and the
     keys of the site, status and day dimensions (NULL when unmatched).
 
-    Day and status dimensions hold one row per observed day or code and are
-    broadcast after a size check. The site dimension grows with the number of
-    hosts: it is broadcast while it stays under ``BROADCAST_MAX_ROWS`` rows,
-    and beyond that Spark shuffles both sides (adaptive execution splits the
-    hot site partitions).
+    The site dimension grows with the number of hosts, so no join is forced:
+    Spark broadcasts a dimension that is small in bytes and otherwise shuffles,
+    splitting the partitions of hot sites.
     """
     h = probe_health(dedup)
     ms = F.col("response_time_ms")
@@ -256,9 +244,9 @@ def fct_website_checks(
         h["health_status"].alias("health_status"),
         h["sla_breach"].alias("sla_breach"),
     )
-    t = bounded_broadcast(time.select("check_date", "time_key"))
-    s = bounded_broadcast(status.select("status_code", "status_group", "status_key"))
-    w = bounded_broadcast(website.select("website_name", "domain", "website_key"))
+    t = time.select("check_date", "time_key")
+    s = status.select("status_code", "status_group", "status_key")
+    w = website.select("website_name", "domain", "website_key")
     joined = (
         facts.join(t, ["check_date"], "left")
         .join(s, ["status_code", "status_group"], "left")

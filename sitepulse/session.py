@@ -8,14 +8,21 @@ import zipfile
 from datetime import datetime, timezone
 from pathlib import Path
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from sitepulse.sinks.tables import write_bytes
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sitepulse"):
-    """A session tuned for these jobs: UTC, adaptive execution with skew handling."""
-    return (
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sitepulse", shared_dir: str | None = None
+):
+    """A session tuned for these jobs: UTC, adaptive execution with skew handling.
+
+    ``shared_dir`` is the folder all executors reach, used if the launcher has
+    not set ``spark.checkpoint.dir``, which a running session cannot change.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
@@ -26,8 +33,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    if shared_dir and not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", shared_dir)
+    return builder.getOrCreate()
 
 
 _SHIPPED: set[str] = set()

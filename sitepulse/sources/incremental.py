@@ -23,7 +23,11 @@ from sitepulse.session import from_collected
 def row_fingerprint(columns: list[str]) -> Column:
     """SHA-256 of the row as JSON with NULL fields kept: equal iff all columns are equal."""
     return F.sha2(
-        F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256
+        F.to_json(
+            F.struct(*[F.col(c) for c in columns]),
+            {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+        ),
+        256,
     )
 
 

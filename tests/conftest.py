@@ -12,10 +12,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4, app="sitepulse-tests")
+    session = build_session(
+        "local[4]", shuffle_partitions=4, app="sitepulse-tests", shared_dir=tempfile.mkdtemp(prefix="sitepulse-")
+    )
     session.sparkContext.setLogLevel("FATAL")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sitepulse-tests-"))
     yield session
 
 
