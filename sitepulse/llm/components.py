@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.llm.stored import store
 
-def connected_components(spark: SparkSession, edges: DataFrame, workspace: str) -> DataFrame:
+
+def connected_components(edges: DataFrame, workspace: str) -> DataFrame:
     """Smallest node reachable from every node that has an edge: ``(node, root)``.
 
     ``edges`` has columns ``a`` and ``b`` of one type. Rounds of two star steps
@@ -17,10 +19,6 @@ def connected_components(spark: SparkSession, edges: DataFrame, workspace: str)
     Each round is written below ``workspace``, so lost executors cost one round.
     """
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{workspace}/{name}")
-        return spark.read.parquet(f"{workspace}/{name}")
-
     def star(links: DataFrame) -> DataFrame:
         """Link every neighbour of a node to the smallest of them and the node itself."""
         smallest = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -30,8 +28,9 @@ def connected_components(spark: SparkSession, edges: DataFrame, workspace: str)
         """Equal for equal sets of links: their number and the exclusive or of their hashes."""
         return tuple(links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
 
-    current = stored(
-        edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links-0"
+    current = store(
+        edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+        f"{workspace}/links-0",
     )
     step = 0
     while True:
@@ -43,7 +42,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, workspace: str)
             joined.select("b", "m").unionByName(joined.select(F.col("a").alias("b"), "m"))
             .filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         )
-        following = stored(small, f"links-{step}")
+        following = store(small, f"{workspace}/links-{step}")
         if signature(current) == signature(following):
             return following.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
                 following.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()

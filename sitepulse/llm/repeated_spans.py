@@ -25,6 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.llm.stored import store
+
 #: Bytes of a passage that counts as repeated.
 LENGTH = 200
 #: Contexts whose windows are compared in one task before a group is split.
@@ -207,9 +209,7 @@ def _match_groups(length: int):
     return apply
 
 
-def repeated_spans(
-    spark: SparkSession, texts: DataFrame, workspace: str, length: int = LENGTH, keep_first: bool = False
-) -> DataFrame:
+def repeated_spans(texts: DataFrame, workspace: str, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
     """Spans to remove from each text: ``(key, spans)`` with begin and end in bytes.
 
     ``texts`` has a 64-bit ``key`` per document and its ``text``. Every window of
@@ -217,28 +217,26 @@ def repeated_spans(
     first occurrence, by key and place, stays.
     """
     before = length - GRAM
-    texts.mapInArrow(_find_anchors(length), "key long, place int, gram long, context long").write.parquet(
-        f"{workspace}/anchors"
-    )
-    found = spark.read.parquet(f"{workspace}/anchors")
-    grams = (
-        found.groupBy("gram")
-        .agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("mixed"))
-        .filter("n > 1").select("gram", "mixed")
+    found = store(
+        texts.mapInArrow(_find_anchors(length), "key long, place int, gram long, context long"), f"{workspace}/anchors"
     )
+    # Anchors that occur once go here, so the joins below move fewer rows. Storing
+    # the grams first lets Spark split one that very many anchors share.
+    grams = found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
+    repeated = store(found.join(store(grams, f"{workspace}/grams"), "gram"), f"{workspace}/repeated")
     # Equal contexts are one from here on; the first of them stands for all.
-    found.join(grams, "gram").groupBy("gram", "context", "mixed").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first")
-    ).write.parquet(f"{workspace}/contexts")
-    contexts = spark.read.parquet(f"{workspace}/contexts")
+    contexts = store(
+        repeated.groupBy("gram", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first")),
+        f"{workspace}/contexts",
+    )
 
-    matches = _context_matches(texts, contexts.filter("mixed"), length).select(
+    matches = store(_context_matches(texts, contexts, length), f"{workspace}/matches").select(
         "gram", "context", F.struct("begin", "end", "earlier").alias("span")
     )
     copies = contexts.filter("n > 1").select("gram", "context", "first")
     full = F.struct(F.lit(-before).alias("begin"), F.lit(length).alias("end"))
     is_first = F.struct("key", "place") == F.col("first")
-    copied = found.join(copies, ["gram", "context"])
+    copied = repeated.join(copies, ["gram", "context"])
     if keep_first:
         copied = copied.filter(~is_first)
         matches = matches.filter("span.earlier")
@@ -254,7 +252,9 @@ def repeated_spans(
 def _context_matches(texts: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
     """Matching windows between the different contexts of each group."""
     before = length - GRAM
-    sizes = contexts.groupBy("gram").agg(F.least(F.ceil(F.count("*") / TILE), F.lit(before + 1)).cast("int").alias("parts"))
+    sizes = contexts.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select(
+        "gram", F.least(F.ceil(F.col("n") / TILE), F.lit(before + 1)).cast("int").alias("parts")
+    )
     wanted = contexts.select("gram", "context", "first.key", "first.place").join(sizes, "gram").groupBy("key").agg(
         F.collect_list(F.struct("gram", "context", "place", "parts")).alias("wanted")
     )
@@ -331,10 +331,10 @@ def without_repeats(
 
     A null or short text loses nothing. Rows that agree in id and text count as
     occurrences of their own, but ``keep_first`` treats them as one document.
-    Anchors and contexts are written below ``workspace``.
+    Anchors, contexts and matches are written below ``workspace``.
     """
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
-    spans = repeated_spans(spark, keyed.select("key", "row.text"), workspace, length, keep_first)
+    spans = repeated_spans(keyed.select("key", "row.text"), workspace, length, keep_first)
     return keyed.join(spans, "key", "left").select(
         "row", remove_spans(F.col("row.text"), F.col("spans"), with_text).alias("removal")
     )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm.components import connected_components
 from sitepulse.llm.ragged import offsets_of, text_slices
+from sitepulse.llm.stored import store
 
 SEED = 42
 BITS = 64
@@ -188,12 +189,12 @@ def near_duplicates(
     one that has no other ids gets null. Other input columns are ignored.
     Fingerprints and links are written below ``workspace``.
     """
-    docs.select(
-        F.col(id_column).alias("doc_id"), fingerprint(F.col(text_column), shingle).alias("value")
-    ).write.parquet(f"{workspace}/fingerprints")
-    marked = spark.read.parquet(f"{workspace}/fingerprints")
+    marked = store(
+        docs.select(F.col(id_column).alias("doc_id"), fingerprint(F.col(text_column), shingle).alias("value")),
+        f"{workspace}/fingerprints",
+    )
     smallest = marked.groupBy("value").agg(F.min("doc_id").alias("smallest"))
-    roots = connected_components(spark, near_links(smallest.select("value"), max_distance), f"{workspace}/links")
+    roots = connected_components(near_links(smallest.select("value"), max_distance), f"{workspace}/links")
     rooted = smallest.join(roots, smallest["value"] == roots["node"], "left").select(
         "value", "smallest", F.coalesce("root", "value").alias("root")
     )
