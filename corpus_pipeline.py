@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm import language, packing, quality_rules, repeated_spans, simhash
+from sitepulse.llm.stored import store
 from sitepulse.session import new_workspace, ship_package
 from sitepulse.sources.tables import table_path
 
@@ -67,6 +68,5 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(source_dir, "documents"))
     workspace = new_workspace(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, source_dir).write.parquet(f"{workspace}/{number}")
-        docs = spark.read.parquet(f"{workspace}/{number}")
+        docs = store(stage(spark, docs, source_dir), f"{workspace}/{number}")
     return docs
