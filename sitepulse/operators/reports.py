@@ -44,7 +44,7 @@ def late_arrival_report(raw: DataFrame, taken_flag: str = "taken") -> DataFrame:
 
 def duplicate_delivery_report(bronze: DataFrame) -> DataFrame:
     """Per site name: bronze rows, rows kept by deduplication, rows removed,
-    exact repeats and probe ids that received corrections.
+    exact repeats and probe ids that received corrections within the site.
 
     Bronze is grouped once by full row content; the following levels work on
     those groups. Rows kept by deduplication are the distinct (url,
@@ -62,20 +62,11 @@ def duplicate_delivery_report(bronze: DataFrame) -> DataFrame:
         .groupBy("website_name")
         .agg(F.count(F.lit(1)).alias("kept_rows"))
     )
-    corrected = (
-        rows.filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(
-            F.countDistinct("response_time_ms").alias("_ms"),
-            F.countDistinct("status_code").alias("_codes"),
-        )
-        .filter((F.col("_ms") > 1) | (F.col("_codes") > 1))
-        .select("id")
-    )
     corrected_per_site = (
-        rows.select("website_name", "id")
-        .distinct()
-        .join(corrected, "id", "left_semi")
+        rows.filter(F.col("id").isNotNull())
+        .groupBy("website_name", "id")
+        .agg(*[(F.min(c) != F.max(c)).alias(c) for c in ("response_time_ms", "status_code")])
+        .filter(F.col("response_time_ms") | F.col("status_code"))
         .groupBy("website_name")
         .agg(F.count(F.lit(1)).alias("corrected_ids"))
     )

@@ -261,11 +261,11 @@ DUPLICATE_DELIVERY_REPORT = _with_chain("""
 k AS (SELECT website_name, count(*) AS kept_rows FROM dedup GROUP BY ALL),
 d AS (SELECT website_name, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM bronze) GROUP BY ALL),
 ci AS (
-  SELECT id FROM bronze WHERE id IS NOT NULL GROUP BY id
+  SELECT website_name, id FROM bronze WHERE id IS NOT NULL GROUP BY ALL
   HAVING count(DISTINCT response_time_ms) > 1 OR count(DISTINCT status_code) > 1
 ),
 c AS (
-  SELECT website_name, count(DISTINCT id) AS corrected_ids FROM bronze WHERE id IN (SELECT id FROM ci) GROUP BY ALL
+  SELECT website_name, count(*) AS corrected_ids FROM ci GROUP BY ALL
 )
 SELECT b.website_name, b.bronze_rows, coalesce(k.kept_rows, 0) AS kept_rows,
   b.bronze_rows - coalesce(k.kept_rows, 0) AS removed_rows,

@@ -18,7 +18,7 @@ from sitepulse.operators.gold import GOLD_MARTS
 from sitepulse.plans.standard import standard_fact, table
 from sitepulse.session import new_workspace, utc
 from sitepulse.sinks.keyed import PartitionedTable
-from sitepulse.sinks.tables import read_table, write_table, write_text_atomically
+from sitepulse.sinks.tables import publish_text, read_table, write_table
 
 DIMENSION = embedding.LEXICAL_DIMENSION
 EMBED_MODEL = embedding.LEXICAL_MODEL
@@ -120,14 +120,15 @@ def index_staleness_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return vector_index.staleness(table(spark, source_dir, "index_points"), current)
 
 
-def build_collection(spark: SparkSession, source_dir: str, root: str, job: str,
+def build_collection(spark: SparkSession, source_dir: str, root: str, job: str, indexed_at,
                      marts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write a fresh collection of all gold documents at ``root`` and record
-    its embedder; fails if any document lacks a vector of the right size."""
-    points = embedded_gold_points(spark, source_dir, job, F.current_timestamp(), marts)
+    its embedder. Equal inputs and ``indexed_at`` give equal collections; the
+    build fails if any document lacks a vector of the right size."""
+    points = embedded_gold_points(spark, source_dir, job, indexed_at, marts)
     checked = vector_index.require_dimension(points, DIMENSION)
     write_table(checked, root, ["source_table"])
-    write_text_atomically(
+    publish_text(
         spark, f"{root}/_EMBEDDER", json.dumps({"embed_model": EMBED_MODEL, "dimension": DIMENSION})
     )
     return read_table(spark, root).select(*vector_index.COLLECTION_COLUMNS)
@@ -136,7 +137,7 @@ def build_collection(spark: SparkSession, source_dir: str, root: str, job: str,
 def gold_index_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build a fresh collection and count its documents per type."""
     ws = new_workspace(spark, "gold_index_build")
-    coll = build_collection(spark, source_dir, ws + "/collection", "gold_index_build")
+    coll = build_collection(spark, source_dir, ws + "/collection", "gold_index_build", INDEXED_AT)
     return coll.groupBy("doc_type").agg(F.count(F.lit(1)).alias("n_docs"))
 
 

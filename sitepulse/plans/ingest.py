@@ -2,17 +2,19 @@
 
 Bronze is stored partitioned by ``check_date``. The daily loaders keep their
 cursor in a small state file next to the table and advance it only after the
-day's write has succeeded, so a run stopped before its write is simply
-repeated.
+day's write has succeeded. A run that stops anywhere before that is repeated
+without losing or repeating rows.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitepulse.operators.bronze import bronze_checks
 from sitepulse.operators.reports import late_arrival_report
@@ -22,10 +24,10 @@ from sitepulse.sinks import keyed
 from sitepulse.sinks.tables import (
     AppendTable,
     VersionedTable,
+    publish_text,
+    published_text,
     read_table,
-    read_text,
     write_table,
-    write_text_atomically,
 )
 from sitepulse.sources import incremental
 from sitepulse.sources.jdbc import slice_predicates
@@ -82,20 +84,29 @@ def receipt_run_times(raw: DataFrame) -> list[datetime]:
 class CursorLoader:
     """Daily strict-cursor ingest of the probe log into bronze.
 
-    State (cursor, fingerprints of rows taken at the cursor, last run time)
-    lives in ``state_root`` and is replaced atomically after each successful
-    append, so a restarted job resumes after the last completed run.
+    Each run writes a folder of its own below ``bronze_root``. The state in
+    ``state_root`` (cursor, fingerprints of rows taken at the cursor, last run
+    time, folders of completed runs) is published in one step afterwards, and the
+    table is what it lists: the output of a run that stopped earlier is never read.
     """
 
     def __init__(self, spark: SparkSession, bronze_root: str, state_root: str):
         self.spark = spark
-        self.bronze = bronze_table(spark, bronze_root)
+        self.bronze_root = bronze_root.rstrip("/")
         self.state_root = state_root.rstrip("/")
 
     def state(self) -> dict:
-        text = read_text(self.spark, f"{self.state_root}/cursor.json")
+        text = published_text(self.spark, f"{self.state_root}/cursor.json")
         return json.loads(text) if text else {}
 
+    def read(self, schema: T.StructType) -> DataFrame:
+        """Everything that completed runs have loaded."""
+        loads = [f"{self.bronze_root}/{load}" for load in self.state().get("loads", [])]
+        if not loads:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.bronze_root)
+        return reader.parquet(*loads).select(*schema.fieldNames())
+
     def run(self, source: DataFrame, run_time: datetime) -> bool:
         """Load what ``source`` holds beyond the cursor; False if already done."""
         st = self.state()
@@ -108,19 +119,22 @@ class CursorLoader:
             boundary = read_table(self.spark, st["boundary"])
         taken = incremental.scan_incremental(source, "checked_at", cursor, boundary, raw_cols)
         watched, obs = incremental.observe_cursor(taken, "checked_at")
-        self.bronze.append(bronze_checks(watched, run_time))
+        attempt = uuid.uuid4().hex
+        load = f"load=run-{attempt}"
+        write_table(bronze_checks(watched, run_time), f"{self.bronze_root}/{load}", [BRONZE_PARTITION])
         new_cursor = incremental.advance(cursor, incremental.observed_top(obs))
-        new_state = {"last_run": run_time.isoformat(), "cursor": None, "boundary": None}
+        new_state = {"last_run": run_time.isoformat(), "cursor": None, "boundary": None,
+                     "loads": [*st.get("loads", []), load]}
         if new_cursor is not None:
             at_bound = taken.filter(F.col("checked_at") == F.lit(new_cursor)).select(
                 incremental.row_fingerprint(raw_cols).alias("_fp")
             )
             if boundary is not None and cursor == new_cursor:
                 at_bound = at_bound.unionByName(boundary)
-            path = f"{self.state_root}/boundary-{run_time.strftime('%Y%m%dT%H%M%S')}"
-            write_table(at_bound.distinct(), path, mode="overwrite")
+            path = f"{self.state_root}/boundary-{attempt}"
+            write_table(at_bound.distinct(), path)
             new_state.update(cursor=new_cursor.isoformat(), boundary=path)
-        write_text_atomically(self.spark, f"{self.state_root}/cursor.json", json.dumps(new_state))
+        publish_text(self.spark, f"{self.state_root}/cursor.json", json.dumps(new_state))
         return True
 
 
@@ -138,7 +152,7 @@ def bronze_incremental_load_job(spark: SparkSession, source_dir: str) -> DataFra
     raw = check_log(spark, source_dir)
     loader = CursorLoader(spark, f"{ws}/bronze", f"{ws}/state")
     run_daily(loader, raw)
-    return read_bronze(spark, f"{ws}/bronze", bronze_checks(raw, STANDARD_LOAD_TIME).columns)
+    return loader.read(bronze_checks(raw, STANDARD_LOAD_TIME).schema)
 
 
 SCAN_CURSOR = utc("2026-05-15T00:00:00")
@@ -245,7 +259,7 @@ class LaggedMergeLoader:
         self.lag = timedelta(seconds=lag_s)
 
     def state(self) -> dict:
-        text = read_text(self.spark, f"{self.state_root}/cursor.json")
+        text = published_text(self.spark, f"{self.state_root}/cursor.json")
         return json.loads(text) if text else {}
 
     def run(self, source: DataFrame, run_time: datetime) -> bool:
@@ -259,11 +273,13 @@ class LaggedMergeLoader:
         watched, obs = incremental.observe_cursor(read, "checked_at")
         batch = bronze_checks(watched, run_time)
         latest = keyed.latest_per_key(batch, KEY, [F.col("received_at").desc_nulls_last()], ["received_at"])
-        self.table.merge(latest, KEY)
+        # Rows without an id match nothing; those of a stopped attempt at this run go first.
+        attempted = F.col(KEY).isNull() & (F.col("load_time") == F.lit(run_time))
+        self.table.merge(latest, KEY, superseded=attempted)
         new_cursor = incremental.advance(cursor, incremental.observed_top(obs))
         state = {"last_run": run_time.isoformat(),
                  "cursor": new_cursor.isoformat() if new_cursor else None}
-        write_text_atomically(self.spark, f"{self.state_root}/cursor.json", json.dumps(state))
+        publish_text(self.spark, f"{self.state_root}/cursor.json", json.dumps(state))
         return True
 
 

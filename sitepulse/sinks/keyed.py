@@ -209,8 +209,11 @@ class PartitionedTable:
         parts = hit.unionByName(batch.select(self.partition)).distinct()
         return [r[0] for r in parts.collect()]
 
-    def merge(self, batch: DataFrame, key: str) -> None:
-        """Replace rows by key (NULL keys never match) within the touched partitions."""
+    def merge(self, batch: DataFrame, key: str, superseded: Column | None = None) -> None:
+        """Replace rows by key (NULL keys never match) within the touched partitions.
+
+        Rows there for which ``superseded`` holds are replaced as well.
+        """
         if not self.exists():
             self.append(batch)
             return
@@ -221,6 +224,8 @@ class PartitionedTable:
         if not touched:
             return
         current = target.filter(F.col(self.partition).isin(touched))
+        if superseded is not None:
+            current = current.filter(~F.coalesce(superseded, F.lit(False)))
         self.replace_partitions(merge(current, batch.select(*self.columns), key), must_cover=touched)
 
     def replace_partitions(self, content: DataFrame, must_cover: list | None = None) -> None:

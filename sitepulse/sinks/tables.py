@@ -2,10 +2,11 @@
 
 Plain Parquet has no transaction log, so a table that must be replaced while
 readers use it is stored as version folders plus a small pointer file naming
-the current one. A new version is written completely first; switching the
-pointer is a single file rename, so a reader sees either the whole old or the
-whole new table. Versions are never rewritten in place, which also means a
-job may read the current version while writing the next.
+the current one. A new version is written completely first; the switch adds a
+pointer file with the next number and removes nothing, so a reader sees either
+the whole old or the whole new table on any file system. Versions are never
+rewritten in place, which also means a job may read the current version while
+writing the next.
 """
 
 from __future__ import annotations
@@ -30,21 +31,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text_atomically(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small text file under a temporary name, then rename it over ``path``."""
-    fs, target, jvm = _fs(spark, path)
+def _published_numbers(spark: SparkSession, path: str) -> list[int]:
+    fs, _, jvm = _fs(spark, path)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}.*"))
+    endings = [status.getPath().getName().rsplit(".", 1)[1] for status in found or []]
+    return sorted(int(e) for e in endings if e.isdigit())
+
+
+def publish_text(spark: SparkSession, path: str, content: str) -> None:
+    """Make ``content`` the current text at ``path``, which one job at a time may change.
+
+    Texts are numbered files. Each is written under a temporary name and renamed
+    to the next free number, so ``published_text`` finds a whole text at any moment.
+    """
+    fs, _, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
-    if not fs.rename(tmp, target):
-        # Hadoop's rename does not replace; the old pointer is dropped just
-        # before the new one takes its name.
-        fs.delete(target, False)
-        if not fs.rename(tmp, target):
-            raise OSError(f"could not publish {path}")
+    number = max(_published_numbers(spark, path), default=0) + 1
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{path}.{number:08d}")):
+        raise OSError(f"could not publish {path}")
+
+
+def published_text(spark: SparkSession, path: str) -> str | None:
+    """The text last published at ``path``, or None if there is none."""
+    numbers = _published_numbers(spark, path)
+    return read_text(spark, f"{path}.{numbers[-1]:08d}") if numbers else None
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
@@ -115,7 +130,7 @@ class VersionedTable:
         self.partition_by = partition_by or []
 
     def current_version(self) -> str | None:
-        text = read_text(self.spark, f"{self.root}/{POINTER}")
+        text = published_text(self.spark, f"{self.root}/{POINTER}")
         return text.strip() if text else None
 
     def exists(self) -> bool:
@@ -131,7 +146,7 @@ class VersionedTable:
         """Write ``df`` as a new version, then switch the pointer to it."""
         version = f"v-{uuid.uuid4().hex}"
         write_table(df, f"{self.root}/{version}", self.partition_by)
-        write_text_atomically(self.spark, f"{self.root}/{POINTER}", version)
+        publish_text(self.spark, f"{self.root}/{POINTER}", version)
         return version
 
 

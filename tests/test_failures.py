@@ -64,6 +64,18 @@ def test_replace_keeps_old_version_whole_until_switch(spark):
     assert sorted(r.x for r in read_table(spark, f"{table.root}/{old}").collect()) == [1, 2]
 
 
+def test_a_stopped_switch_leaves_the_old_version_current(spark):
+    from sitepulse.sinks.tables import POINTER, VersionedTable, write_bytes
+
+    table = VersionedTable(spark, new_workspace(spark, "test_switch") + "/t")
+    old = table.publish(spark.createDataFrame([(1,)], "x long"))
+    # What a switch leaves behind that stops before the rename.
+    write_bytes(spark, f"{table.root}/{POINTER}.0a.tmp", b"v-unfinished")
+    assert table.current_version() == old
+    table.publish(spark.createDataFrame([(2,)], "x long"))
+    assert [r.x for r in table.read().collect()] == [2]
+
+
 def test_upserting_the_same_points_twice_changes_nothing(spark):
     from sitepulse.operators import vector_index
 

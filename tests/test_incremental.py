@@ -98,10 +98,30 @@ def test_strict_loader_matches_simulation_and_resumes(spark, log):
     resumed = ingest.CursorLoader(spark, ws + "/bronze", ws + "/state")
     ingest.run_daily(resumed, log)
     ingest.run_daily(resumed, log)
-    got = bronze_keys(ingest.read_bronze(spark, ws + "/bronze", bronze_checks(log, None).columns))
+    got = bronze_keys(resumed.read(bronze_checks(log, None).schema))
     assert got == expected_keys(simulate_strict(), spark)
 
 
+@pytest.mark.parametrize("kind", [ingest.CursorLoader, ingest.LaggedMergeLoader])
+def test_a_run_stopped_before_its_cursor_is_published_repeats_no_row(spark, log, monkeypatch, kind):
+    ws = new_workspace(spark, "test_stopped")
+    loader = kind(spark, ws + "/bronze", ws + "/state")
+    ingest.run_daily(loader, log, until=run_times()[1])
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "publish_text", stop)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.run_daily(loader, log)
+    resumed = kind(spark, ws + "/bronze", ws + "/state")
+    ingest.run_daily(resumed, log)
+    strict = kind is ingest.CursorLoader
+    got = resumed.read(bronze_checks(log, None).schema) if strict else resumed.table.read()
+    assert bronze_keys(got) == expected_keys(simulate_strict() if strict else simulate_lagged(), spark)
+
+
 def test_strict_replay_flags_the_same_rows(spark, log):
     flagged = incremental.strict_cursor_taken(log).filter("taken").drop("taken")
     expect = sorted((r[0] or -1, r[1], r[7]) for r, _ in simulate_strict())
