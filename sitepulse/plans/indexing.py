@@ -50,7 +50,10 @@ def embedded_gold_points(spark: SparkSession, source_dir: str, job: str, indexed
     """Gold documents embedded by the lexical embedder, in the collection's layout."""
     docs = gold_docs(spark, source_dir, job, marts)
     embedded = embedding.lexical_embed(docs, "point_id", "text", DIMENSION)
-    return vector_index.as_points(embedded, EMBED_MODEL, indexed_at)
+    # Stored, so that no later step embeds a document again.
+    path = new_workspace(spark, job) + "/points"
+    write_table(vector_index.as_points(embedded, EMBED_MODEL, indexed_at), path)
+    return read_table(spark, path)
 
 
 def table_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +112,7 @@ def index_refresh_job(spark: SparkSession, source_dir: str, source_table: str =
     coll.append(table(spark, source_dir, "index_points").select(*vector_index.COLLECTION_COLUMNS))
     points = embedded_gold_points(spark, source_dir, "index_refresh", INDEXED_AT)
     valid, _ = vector_index.split_valid(points.filter(F.col("source_table") == source_table), DIMENSION)
-    coll.replace_partitions(valid.dropDuplicates(["point_id"]))
+    coll.replace_partitions(valid.dropDuplicates(["point_id"]), [source_table])
     return coll.read()
 
 
@@ -147,5 +150,6 @@ def gold_index_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     coll.append(table(spark, source_dir, "index_points").select(*vector_index.COLLECTION_COLUMNS))
     points = embedded_gold_points(spark, source_dir, "gold_index_refresh", INDEXED_AT)
     valid, _ = vector_index.split_valid(points, DIMENSION)
-    coll.replace_partitions(valid.filter(F.col("source_table").isin(list(GOLD_MARTS))).dropDuplicates(["point_id"]))
+    fresh = valid.filter(F.col("source_table").isin(list(GOLD_MARTS))).dropDuplicates(["point_id"])
+    coll.replace_partitions(fresh, list(GOLD_MARTS))
     return coll.read().groupBy("source_table", "doc_type").agg(F.count(F.lit(1)).alias("n_points"))

@@ -8,8 +8,9 @@ applies a keyed change by rewriting only the partitions it touches.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -156,6 +157,10 @@ def scd2_from_snapshots(rows: DataFrame, key: str, tracked: list[str], snapshot_
     )
 
 
+#: Folder name of the partition for rows without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def staged_partition_values(df: DataFrame, partition: str) -> set[str]:
     """Partition values present in a written table, read from its file list."""
     marker = f"/{partition}="
@@ -172,9 +177,7 @@ class PartitionedTable:
     A keyed change rewrites only the partitions holding a changed key or a new
     row: their new content is staged first and then swapped in with dynamic
     partition overwrite, so untouched partitions are never read or written.
-    The partition column is expected to follow from a key's fixed attributes
-    (a probe's day, a point's source table); a change that would empty a
-    partition is refused.
+    A row may move to another partition and leave its old one empty.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition: str, columns: list[str] | None = None):
@@ -212,7 +215,8 @@ class PartitionedTable:
     def merge(self, batch: DataFrame, key: str, superseded: Column | None = None) -> None:
         """Replace rows by key (NULL keys never match) within the touched partitions.
 
-        Rows there for which ``superseded`` holds are replaced as well.
+        Rows there for which ``superseded`` holds are replaced as well. The batch is
+        computed once and staged, since the merge reads it several times.
         """
         if not self.exists():
             self.append(batch)
@@ -220,40 +224,41 @@ class PartitionedTable:
         target = self.read()
         if self.columns is None:
             self.columns = target.columns
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        write_table(batch.select(*self.columns), staging)
+        batch = read_table(self.spark, staging, batch.select(*self.columns).schema)
         touched = self.touched_partitions(batch, key, target)
-        if not touched:
-            return
-        current = target.filter(F.col(self.partition).isin(touched))
+        inside = F.col(self.partition).isin([p for p in touched if p is not None])
+        current = target.filter(inside | F.col(self.partition).isNull() if None in touched else inside)
         if superseded is not None:
             current = current.filter(~F.coalesce(superseded, F.lit(False)))
-        self.replace_partitions(merge(current, batch.select(*self.columns), key), must_cover=touched)
+        if touched:
+            self.replace_partitions(merge(current, batch, key), touched)
+        remove_own_folder(self.spark, staging)
 
-    def replace_partitions(self, content: DataFrame, must_cover: list | None = None) -> None:
+    def replace_partitions(self, content: DataFrame, partitions: Iterable = ()) -> None:
         """Make ``content`` the whole content of the partitions it holds.
 
         The content is staged first, because it is usually computed from the
-        partitions it replaces; partitions it does not hold stay untouched.
-        Dynamic overwrite cannot empty a partition, so when ``must_cover``
-        names a partition the staged content no longer holds (every row of a
-        key moved elsewhere), the change is refused before anything is
-        replaced.
+        partitions it replaces. Those named in ``partitions`` that it has no rows
+        for end up empty; all others stay untouched.
         """
         if self.columns is None:
             self.columns = content.columns
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         write_table(content.select(*self.columns), staging, [self.partition])
-        staged = read_table(self.spark, staging).select(*self.columns)
-        if must_cover:
-            held = staged_partition_values(staged, self.partition)
-            lost = sorted(str(v) for v in must_cover if str(v) not in held)
-            if lost:
-                raise ValueError(
-                    f"change would leave partitions {lost} of {self.root} empty; rebuild the table instead"
-                )
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition)
-            .parquet(self.root)
-        )
+        staged = read_table(self.spark, staging, content.select(*self.columns).schema)
+        held = staged_partition_values(staged, self.partition)
+        if held:
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(self.partition)
+                .parquet(self.root)
+            )
+        for value in {NULL_PARTITION if p is None else str(p) for p in partitions} - held:
+            folder = f"{self.root}/{self.partition}={quote(value, safe=' ')}"
+            if path_exists(self.spark, folder):
+                # Dynamic overwrite leaves partitions without new rows as they are.
+                staged.limit(0).drop(self.partition).write.mode("overwrite").parquet(folder)
         remove_own_folder(self.spark, staging)

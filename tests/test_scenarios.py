@@ -250,8 +250,15 @@ def test_partitioned_merge_touches_only_its_partitions(spark):
     table.merge(spark.createDataFrame([(2, "c", "d2"), (3, "d", "d3")], "id long, v string, day string"), "id")
     assert sorted((r.id or 0, r.v, r.day) for r in table.read().collect()) == [
         (0, "n", "d2"), (1, "a", "d1"), (2, "c", "d2"), (3, "d", "d3")]
-    with pytest.raises(ValueError):
-        table.merge(spark.createDataFrame([(1, "moved", "d3")], "id long, v string, day string"), "id")
+    # The only row of a day moves to another one.
+    table.merge(spark.createDataFrame([(1, "moved", "d3")], "id long, v string, day string"), "id")
+    left = [(0, "n", "d2"), (1, "moved", "d3"), (2, "c", "d2"), (3, "d", "d3")]
+    assert sorted((r.id or 0, r.v, r.day) for r in table.read().collect()) == left
+    table.merge(spark.createDataFrame([(4, "no day", None)], "id long, v string, day string"), "id")
+    table.merge(spark.createDataFrame([(5, "no day", None)], "id long, v string, day string"), "id")
+    assert sorted((r.id or 0, r.v) for r in table.read().filter("day is null").collect()) == [(4, "no day"), (5, "no day")]
+    table.replace_partitions(table.read().limit(0), ["d2", "d3", "d9"])
+    assert sorted(r.id for r in table.read().collect()) == [4, 5]
 
 
 def _sorted_rows(df):
