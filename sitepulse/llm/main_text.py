@@ -23,10 +23,12 @@ from sitepulse.llm.ragged import text_slices
 
 SLICE_BYTES = 8 << 20
 
-#: Comments, elements whose content is never read, tags, and a tag the page breaks off in.
+#: Comments, drawings closed in their own tag, elements whose content is never read, tags, and a
+#: tag the page breaks off in.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|object|select)\b.*?(?:</\1\s*>|\Z)"
+    r"""|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg|object|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"|<(/?)([a-z][a-z0-9:-]*)([^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",

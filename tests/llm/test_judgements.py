@@ -86,6 +86,15 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == ""
 
 
+def test_drawings_and_custom_elements_end_where_they_are_closed():
+    text = "These are words of an article that follows a small drawing on its page."
+    for before in (
+        "<svg-icon name=x></svg-icon>", "<svg class=i/>", '<svg class="a>b" />', "<svg/>", "<title-bar></title-bar>",
+        "<svg><text>drawn</text></svg>", '<svg class="i"><path d="M0"/><text>drawn</text></svg >',
+    ):
+        assert main_text.extract(f"<article>{before}<p>{text}</p></article>") == text
+
+
 def test_addresses(spark):
     urls = [None, "no address", "http://A.example.COM/en/1", "https://www.example.com/en/", "http://b.net/es/x?y", "x://bad.org/p.html?q=1", "x://good.org/p"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
