@@ -6,6 +6,10 @@ these are its capacities to the two terminals. Blocks that follow one another, a
 blocks with the same parent, are joined by smoothness edges. The minimum cut then
 labels all blocks at once: a short paragraph stays with the article around it, a
 long sentence in a menu goes with the menu.
+
+An element that looks like boilerplate may be a wrapper of the whole page or of its
+article, such as a page-wide form or ``<div class="has-sidebar">``. That shows only
+when the page has been read, and then its looks do not count.
 """
 
 from __future__ import annotations
@@ -64,31 +68,110 @@ UNWANTED_WORDS = frozenset(
 WANTED_WORDS = frozenset("article articlebody content entry main post story text".split())
 WORD_EVIDENCE = {True: 3.0, False: -20.0}
 
+#: An element that holds this share of a page's text wraps the page, unless so many characters
+#: lie beside it in an element that speaks for content.
+WRAPPER_SHARE, MARKED_CHARS = 0.75, 100
+#: What is a part of a page however much of the text it holds; only an article in it tells otherwise.
+PART_TAGS = frozenset("nav footer aside menu button dialog header".split())
+PART_WORDS = frozenset("consent cookie cookies gdpr modal popup".split())
+
 #: Capacity between neighbours in page order, and between blocks of one parent.
 NEIGHBOUR, SIBLING = 0.5, 1.5
 
 
-def _evidence(tag: str, attributes: str, inside_article: bool) -> float:
+def _evidence(tag: str, attributes: str, inside_article: bool) -> tuple[frozenset[str], float, float]:
+    """Unwanted words of an element, evidence from it, and what that is if the element is a wrapper."""
     found = TAG_EVIDENCE.get(tag, 0.0)
     if tag == "header" and inside_article:
         # An article's own header holds its headline.
         found = 0.0
+    as_wrapper = found if found > -10.0 else 0.0
+    unwanted = frozenset()
     if attributes and tag not in ("html", "body"):
         words = set(WORD.findall(" ".join(NAMES.findall(attributes)).lower()))
-        if words & UNWANTED_WORDS:
-            found += WORD_EVIDENCE[False]
-        elif words & WANTED_WORDS:
-            found += WORD_EVIDENCE[True]
-    return found
+        unwanted = UNWANTED_WORDS & words
+        wanted = WORD_EVIDENCE[True] if words & WANTED_WORDS else 0.0
+        found += WORD_EVIDENCE[False] if unwanted else wanted
+        as_wrapper += wanted
+    return unwanted, found, as_wrapper
+
+
+class Element:
+    """An element that begins a block, with the text in it that is no link."""
+
+    __slots__ = ("tag", "parent", "unwanted", "evidence", "as_wrapper", "chars")
+
+    def __init__(self, tag: str, parent: int, unwanted: frozenset[str], evidence: float, as_wrapper: float):
+        self.tag, self.parent, self.unwanted = tag, parent, unwanted
+        self.evidence, self.as_wrapper, self.chars = evidence, as_wrapper, 0
+
+    @property
+    def suspect(self) -> bool:
+        """Whether the element looks like boilerplate."""
+        return self.as_wrapper - self.evidence >= 10.0
+
+
+def _own_chars(elements: list[Element]) -> list[int]:
+    """Characters in each element that lie in no suspect element further in."""
+    own = [e.chars for e in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        if not elements[i].suspect:
+            own[elements[i].parent] += own[i]
+    return own
+
+
+def clear_wrappers(elements: list[Element]) -> None:
+    """Take back what speaks against elements that wrap the page or its article.
+
+    The first element is the page; every other one comes after its parent.
+    """
+    suspects = [i for i, e in enumerate(elements) if e.suspect]
+    own, total = _own_chars(elements), [e.chars for e in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        total[elements[i].parent] += total[i]
+    wide = [i for i in suspects if total[i] and total[i] >= WRAPPER_SHARE * total[0]]
+    if wide:
+        # Wrappers of the page lie in one another. One that has marked text beside it is a part of the page.
+        around, marked = [0] * len(elements), set()
+        for i, element in enumerate(elements):
+            around[i] = i if element.suspect else around[element.parent]
+            if element.as_wrapper > 0 and own[i] >= MARKED_CHARS:
+                marked.add(around[i])
+        region = 0
+        for i in wide:
+            if region in marked or elements[i].tag in PART_TAGS or elements[i].unwanted & PART_WORDS:
+                break
+            region = i
+            elements[i].evidence = elements[i].as_wrapper
+        own = _own_chars(elements)
+    # An article counts less the more boilerplate it seems to lie in, so that no comment or
+    # teaser passes for the article of the page.
+    depth, best, weight = [0] * len(elements), 0, float(own[0])
+    for i, element in enumerate(elements):
+        depth[i] = depth[element.parent] + element.suspect
+        if depth[i] and element.tag in ("article", "main") and own[i] / (1 + depth[i]) > weight:
+            best, weight = i, own[i] / (1 + depth[i])
+    cleared = set()
+    while best:
+        if elements[best].suspect:
+            cleared.add((elements[best].parent, elements[best].tag, elements[best].unwanted))
+        best = elements[best].parent
+    if cleared:
+        # In a list of articles each has a wrapper of the same kind.
+        for i in suspects:
+            if (elements[i].parent, elements[i].tag, elements[i].unwanted) in cleared:
+                elements[i].evidence = elements[i].as_wrapper
 
 
 def read_blocks(html: str) -> list[tuple[str, float, int]]:
     """Blocks of a page in order: text, evidence for content, and number of the parent element."""
-    blocks: list[tuple[str, float, int]] = []
-    # Open elements: tag, evidence of it and all around it, number, whether in an article.
-    stack: list[tuple[str, float, int, bool]] = [("", 0.0, 0, False)]
+    # Text, evidence of its own, number of its element and of the parent that joins it to others.
+    blocks: list[tuple[str, float, int, int]] = []
+    elements = [Element("", 0, frozenset(), 0.0, 0.0)]
+    # Open elements: tag, number, whether in an article.
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]
     parts: list[str] = []
-    linked = links = opened = at = 0
+    linked = links = at = 0
 
     def flush() -> None:
         nonlocal linked
@@ -96,11 +179,12 @@ def read_blocks(html: str) -> list[tuple[str, float, int]]:
         parts.clear()
         text = " ".join((unescape(text) if "&" in text else text).split())
         if text:
-            tag, evidence, number, _ = stack[-1]
-            container = stack[-2][2] if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else number
+            tag, number, _ = stack[-1]
+            container = stack[-2][1] if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else number
             words = text.count(" ") + 1
             own = min(3.0, words.bit_length() / 2) - 1.0 - 6.0 * min(1.0, linked / len(text))
-            blocks.append((text, evidence + own, container))
+            blocks.append((text, own, number, container))
+            elements[number].chars += max(len(text) - linked, 0)
         linked = 0
 
     for match in MARKUP.finditer(html):
@@ -131,14 +215,17 @@ def read_blocks(html: str) -> list[tuple[str, float, int]]:
             ends = SELF_CLOSING.get(tag, ("p",))
             if stack[-1][0] in ends:
                 stack.pop()
-            opened += 1
-            _, around, _, inside = stack[-1]
-            evidence = around + _evidence(tag, attributes, inside)
-            stack.append((tag, evidence, opened, inside or tag == "article"))
+            _, parent, inside = stack[-1]
+            stack.append((tag, len(elements), inside or tag == "article"))
+            elements.append(Element(tag, parent, *_evidence(tag, attributes, inside)))
     if at < len(html):
         parts.append(html[at:])
     flush()
-    return blocks
+    clear_wrappers(elements)
+    around = [0.0] * len(elements)
+    for i, element in enumerate(elements):
+        around[i] = around[element.parent] + element.evidence
+    return [(text, around[number] + own, container) for text, own, number, container in blocks]
 
 
 def smoothness_edges(parents: list[int]) -> list[dict[int, float]]:

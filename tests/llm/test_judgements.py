@@ -95,6 +95,26 @@ def test_drawings_and_custom_elements_end_where_they_are_closed():
         assert main_text.extract(f"<article>{before}<p>{text}</p></article>") == text
 
 
+def test_wrappers_that_look_like_boilerplate():
+    long = "This article tells at some length, over many plain words, what happened in the town that day. " * 4
+    text = long.strip()
+    nav, side = "<nav><a href=/>Home</a> <a href=/b>More</a></nav>", "<div class=sidebar><p>Some other words about this site and its many authors.</p></div>"
+    comments = f"<div id=comments><div class=comment><p>{'I liked this one a lot, thank you for it. ' * 9}</p></div></div>"
+    for page in (
+        f"{nav}<div class='has-sidebar'><article><p>{text}</p></article>{side}</div><footer>All rights reserved by us.</footer>",
+        f"{nav}<article class='post comments-open'><p>{text}</p></article>{comments}",
+        f"<form id=all>{nav}<div><p>{text}</p></div>{side}</form>",
+        f"<form>{nav}<div class=has-sidebar><article class='post comments-open'><p>{text}</p></article>{side}{comments}</div></form>",
+        f"<aside><article><p>A teaser of another page, in a few words.</p></article></aside><div><p>{text}</p></div>",
+        f"<div class=content><p>{text}</p></div><div id=comments>{f'<p>{long}</p>' * 20}</div>",
+        f"<div class=post><p>{text}</p></div>{comments}",
+    ):
+        assert main_text.extract(f"<html><body>{page}</body></html>") == text, page
+    several = "".join(f"<article class='post-{i} comments-open'><p>{text}</p></article>" for i in range(3))
+    assert main_text.extract(f"<body>{nav}{several}") == "\n".join([text] * 3)
+    assert main_text.extract(f"<body>{nav}<div class=cookie-consent><p>{text}</p></div>") == ""
+
+
 def test_addresses(spark):
     urls = [None, "no address", "http://A.example.COM/en/1", "https://www.example.com/en/", "http://b.net/es/x?y", "x://bad.org/p.html?q=1", "x://good.org/p"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
