@@ -10,7 +10,8 @@ Within a group the windows are put into suffix order by fingerprints of their
 whole length. There the equal ones lie together, and the previous and next smaller
 positions among them tell whether a window has an earlier match, the threshold
 that a longest-previous-factor array is cut at. Later copies can be removed while
-the first is kept, or all copies.
+the first is kept, or all copies. The windows of a very large group are aggregated
+by fingerprint instead, so no task holds the whole group.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from sitepulse.llm.stored import store
 
 #: Bytes of a passage that counts as repeated.
 LENGTH = 200
-#: Contexts whose windows are compared in one task before a group is split.
+#: Most contexts of a group whose windows are compared in one task.
 TILE = 2000
 #: Bytes of a document that are read at once; a place within them fits 24 bits.
 PIECE_BYTES = 8 << 20
@@ -136,26 +137,35 @@ def window_fingerprints(data: np.ndarray, length: int) -> np.ndarray:
     return (sums[span : span + n] - sums[:n]) * inverse
 
 
-def repeated_windows(
-    groups: np.ndarray, texts: list[bytes], lefts: np.ndarray, low: np.ndarray, high: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows with a match in another context of their group.
+def window_keys(
+    groups: np.ndarray, texts: list[bytes], lefts: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of each context: the context, the start relative to the anchor, and a key.
 
-    Contexts come in the order of their first occurrence. ``lefts`` are the bytes
-    before the anchor; only windows that begin ``low`` to ``high`` (exclusive) bytes
-    before it are compared. Returns the context, the start of the window relative to
-    the anchor, and whether the match is earlier.
+    ``lefts`` are the bytes before the anchor. Windows have the same key if they are
+    equal, in the same group and start at the same distance from the anchor.
     """
     sizes = np.array([len(t) for t in texts])
     marks = window_fingerprints(np.frombuffer(b"".join(texts), dtype=np.uint8), length)
     begins = np.cumsum(sizes) - sizes
-    first = np.maximum(lefts - high + 1, 0)
-    counts = np.maximum(np.minimum(lefts - low, sizes - length) - first + 1, 0)
+    counts = np.maximum(np.minimum(lefts, sizes - length) + 1, 0)
     owner = np.repeat(np.arange(len(texts)), counts)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + first[owner]
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     start = inside - lefts[owner]
     keys = marks[begins[owner] + inside]
     keys ^= (groups[owner].view(np.uint64) + start.astype(np.uint64)) * PRIMES[1]
+    return owner, start, keys
+
+
+def repeated_windows(
+    groups: np.ndarray, texts: list[bytes], lefts: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows with a match in another context of their group.
+
+    Contexts come in the order of their first occurrence. Returns the context, the
+    start of the window relative to the anchor, and whether the match is earlier.
+    """
+    owner, start, keys = window_keys(groups, texts, lefts, length)
     order = np.argsort(keys)
     ordered = keys[order]
     edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(keys) else np.zeros(0, dtype=int)
@@ -170,17 +180,17 @@ def repeated_windows(
     return owner[matched], start[matched], earlier
 
 
-MATCH_TYPE = "gram long, context long, begin int, end int, earlier boolean"
+MATCH_TYPE = "key long, place int, begin int, end int, earlier boolean"
 
 
 def _match_groups(length: int):
-    """Spans of matching windows, from contexts sorted by task, first document and place."""
+    """Spans of matching windows, from contexts sorted by group, first document and place."""
 
     def spans(table: pa.Table) -> pa.RecordBatch:
-        grams, contexts = table.column("gram").to_numpy(), table.column("context").to_numpy()
+        keys, places = table.column("key").to_numpy(), table.column("place").to_numpy()
         owner, start, earlier = repeated_windows(
-            grams, table.column("bytes").to_pylist(), table.column("left").to_numpy().astype(np.int64),
-            table.column("low").to_numpy().astype(np.int64), table.column("high").to_numpy().astype(np.int64), length,
+            table.column("gram").to_numpy(), table.column("bytes").to_pylist(),
+            table.column("left").to_numpy().astype(np.int64), length,
         )
         # Runs of windows that start one byte after another are one span.
         new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(start, prepend=-1 << 40) != 1)
@@ -188,18 +198,18 @@ def _match_groups(length: int):
         last = np.append(new[1:], len(owner)) - 1 if len(new) else new
         return pa.RecordBatch.from_arrays(
             [
-                pa.array(grams[owner[new]]), pa.array(contexts[owner[new]]), pa.array(start[new].astype(np.int32)),
+                pa.array(keys[owner[new]]), pa.array(places[owner[new]]), pa.array(start[new].astype(np.int32)),
                 pa.array((start[last] + length).astype(np.int32)), pa.array(earlier[new]),
             ],
-            ["gram", "context", "begin", "end", "earlier"],
+            ["key", "place", "begin", "end", "earlier"],
         )
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
         for batch in batches:
             held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            tasks = held.column("task_key").to_numpy()
-            whole = int(np.searchsorted(tasks, tasks[-1])) if len(tasks) else 0
+            grams = held.column("gram").to_numpy()
+            whole = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
             if whole:
                 yield spans(held.slice(0, whole))
                 held = held.slice(whole)
@@ -209,6 +219,27 @@ def _match_groups(length: int):
     return apply
 
 
+def _list_windows(length: int, rows: int):
+    """Every window of each context, from ``rows`` contexts at a time."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, rows) for at in range(0, batch.num_rows, rows)):
+                owner, start, keys = window_keys(
+                    part.column("gram").to_numpy(), part.column("bytes").to_pylist(),
+                    part.column("left").to_numpy().astype(np.int64), length,
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(keys.view(np.int64)), pa.array(part.column("key").to_numpy()[owner]),
+                        pa.array(part.column("place").to_numpy()[owner]), pa.array(start.astype(np.int32)),
+                    ],
+                    ["window", "key", "place", "begin"],
+                )
+
+    return apply
+
+
 def repeated_spans(texts: DataFrame, workspace: str, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
     """Spans to remove from each text: ``(key, spans)`` with begin and end in bytes.
 
@@ -230,56 +261,55 @@ def repeated_spans(texts: DataFrame, workspace: str, length: int = LENGTH, keep_
         f"{workspace}/contexts",
     )
 
-    matches = store(_context_matches(texts, contexts, length), f"{workspace}/matches").select(
-        "gram", "context", F.struct("begin", "end", "earlier").alias("span")
-    )
+    matches = store(_context_matches(texts, contexts, workspace, length), f"{workspace}/matches")
     copies = contexts.filter("n > 1").select("gram", "context", "first")
-    full = F.struct(F.lit(-before).alias("begin"), F.lit(length).alias("end"))
     is_first = F.struct("key", "place") == F.col("first")
     copied = repeated.join(copies, ["gram", "context"])
     if keep_first:
         copied = copied.filter(~is_first)
-        matches = matches.filter("span.earlier")
-    partial = contexts.join(matches, ["gram", "context"]).select("first.key", "first.place", "span.begin", "span.end")
+        matches = matches.filter("earlier")
     return (
-        copied.select("key", "place", full.alias("span")).select("key", "place", "span.begin", "span.end")
-        .unionByName(partial)
+        copied.select("key", "place", F.lit(-before).alias("begin"), F.lit(length).alias("end"))
+        .unionByName(matches.drop("earlier"))
         .groupBy("key")
         .agg(F.collect_list(F.struct((F.col("place") + F.col("begin")).alias("begin"), (F.col("place") + F.col("end")).alias("end"))).alias("spans"))
     )
 
 
-def _context_matches(texts: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
-    """Matching windows between the different contexts of each group."""
-    before = length - GRAM
-    sizes = contexts.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select(
-        "gram", F.least(F.ceil(F.col("n") / TILE), F.lit(before + 1)).cast("int").alias("parts")
-    )
-    wanted = contexts.select("gram", "context", "first.key", "first.place").join(sizes, "gram").groupBy("key").agg(
-        F.collect_list(F.struct("gram", "context", "place", "parts")).alias("wanted")
+def _context_matches(texts: DataFrame, contexts: DataFrame, workspace: str, length: int) -> DataFrame:
+    """Matching windows between the different contexts of each group, at their first occurrence."""
+    # Stored, so that Spark can split the contexts of one gram in the join.
+    sizes = store(contexts.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), f"{workspace}/sizes")
+    wanted = contexts.select("gram", "first.key", "first.place").join(sizes, "gram").groupBy("key").agg(
+        F.collect_list(F.struct("gram", "place", (F.col("n") > TILE).alias("large"))).alias("wanted")
     )
-    raw = F.encode("text", "UTF-8")
-    # A very large group is split by where windows begin: only equal beginnings can match.
-    step = F.ceil(F.lit(before + 1) / F.col("parts")).cast("int")
-    low = (F.col("part") * F.col("step")).cast("int")
-    high = F.least(low + F.col("step"), F.lit(before + 1))
-    begin = F.greatest(F.col("place") - F.col("high") + 1, F.lit(0))
-    return (
-        texts.join(wanted, "key").select("key", raw.alias("raw"), F.explode("wanted").alias("w"))
+    begin = F.greatest(F.col("place") - (length - GRAM), F.lit(0))
+    around = store(
+        texts.join(wanted, "key").select("key", F.encode("text", "UTF-8").alias("raw"), F.explode("wanted").alias("w"))
         .select("key", "raw", "w.*")
-        .withColumn("step", step)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("low", low).withColumn("high", high)
-        .filter("low < high")
         .select(
-            F.xxhash64("gram", "part").alias("task_key"), "gram", "context", "key", "place", "low", "high",
-            (F.col("place") - begin).alias("left"),
-            F.substring("raw", (begin + 1).cast("int"), (F.col("place") - F.col("low") + length - begin).cast("int")).alias("bytes"),
-        )
-        .repartition("task_key")
-        .sortWithinPartitions("task_key", "key", "place")
+            "gram", "key", "place", "large", (F.col("place") - begin).alias("left"),
+            F.substring("raw", begin + 1, F.col("place") + length - begin).alias("bytes"),
+        ),
+        f"{workspace}/surroundings",
+    )
+    small = (
+        around.filter("not large").drop("large").repartition("gram").sortWithinPartitions("gram", "key", "place")
         .mapInArrow(_match_groups(length), MATCH_TYPE)
     )
+    # Equal windows of a large group are counted before they are moved, and the join can be split.
+    windows = around.filter("large").drop("large").mapInArrow(
+        _list_windows(length, TILE), "window long, key long, place int, begin int"
+    )
+    shared = store(
+        windows.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first"))
+        .filter("n > 1").select("window", "first"),
+        f"{workspace}/windows",
+    )
+    return small.unionByName(windows.join(shared, "window").select(
+        "key", "place", "begin", (F.col("begin") + length).alias("end"),
+        (F.struct("key", "place") != F.col("first")).alias("earlier"),
+    ))
 
 
 REMOVAL_TYPE = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"

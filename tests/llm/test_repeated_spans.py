@@ -48,6 +48,32 @@ def test_every_repeated_window_is_removed(spark, documents, workspace, monkeypat
     assert [tuple(r)[1:] for r in report] == plain_report(texts, repeated_spans.LENGTH)
 
 
+def test_no_task_compares_a_whole_large_group(spark, documents, workspace, monkeypatch):
+    """A passage in many different surroundings is found without its group in one task."""
+    tile, match_groups = 5, repeated_spans._match_groups
+
+    def limited(length):
+        def apply(batches):
+            def counted():
+                seen = Counter()
+                for batch in batches:
+                    seen.update(batch.column("gram").to_pylist())
+                    assert max(seen.values(), default=0) <= tile
+                    yield batch
+
+            yield from match_groups(length)(counted())
+
+        return apply
+
+    monkeypatch.setattr(repeated_spans, "TILE", tile)
+    monkeypatch.setattr(repeated_spans, "_match_groups", limited)
+    rng = random.Random(11)
+    passage = "".join(rng.choices("abcdef ", k=300))
+    texts = ["".join(rng.choices("abcdef ", k=250)) + passage + "".join(rng.choices("abcdef ", k=250)) for _ in range(40)]
+    report = repeated_spans.removal_report(spark, documents(texts), workspace).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in report] == plain_report(texts, repeated_spans.LENGTH)
+
+
 def test_pieces_of_a_very_long_text(spark, documents, workspace, monkeypatch):
     """Reading a text in pieces finds the same anchors as reading it at once."""
     import numpy as np
