@@ -360,10 +360,20 @@ def without_repeats(
     """Every input row as ``row`` with the struct ``removal`` of ``remove_spans``.
 
     A null or short text loses nothing. Rows that agree in id and text count as
-    occurrences of their own, but ``keep_first`` treats them as one document.
-    Anchors, contexts and matches are written below ``workspace``.
+    occurrences of their own. With ``keep_first`` a passage stays in the document with
+    the smallest id; rows without an id come last, and equal ids in the order of the input.
+    Rows, anchors, contexts and matches are written below ``workspace``.
     """
-    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    rows = docs.select(F.struct("*").alias("row"))
+    if keep_first:
+        # Numbers of sorted rows are unique and in their order; stored, they stay the same.
+        ordered = rows.withColumn("arrival", F.monotonically_increasing_id()).orderBy(
+            F.col("row.doc_id").asc_nulls_last(), "arrival"
+        )
+        keyed = store(ordered.select("row", F.monotonically_increasing_id().alias("key")), f"{workspace}/rows")
+    else:
+        # Where all copies go, rows with the same key lose the same spans.
+        keyed = rows.withColumn("key", F.xxhash64("row.doc_id", "row.text"))
     spans = repeated_spans(keyed.select("key", "row.text"), workspace, length, keep_first)
     return keyed.join(spans, "key", "left").select(
         "row", remove_spans(F.col("row.text"), F.col("spans"), with_text).alias("removal")

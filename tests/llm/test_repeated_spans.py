@@ -96,5 +96,24 @@ def test_the_first_copy_can_stay(spark, documents, workspace):
     assert all(own[r.row.doc_id][:390] in r.removal.kept for r in cut)
 
 
+@pytest.mark.parametrize("tile", [2, 2000])
+def test_the_smallest_id_keeps_a_passage(spark, documents, workspace, monkeypatch, tile):
+    """Ids against the order of the rows, and equal rows without an id, which come last."""
+    monkeypatch.setattr(repeated_spans, "TILE", tile)
+    texts = random_texts()
+    rows = [(1000 - i, t) for i, t in enumerate(texts)] + [(None, texts[20] + "z" * 250)] * 2
+    seen, expected = set(), []
+    for number, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
+        raw = (text or "").encode()
+        gone = bytearray(len(raw))
+        for i in range(len(raw) - 199):
+            if raw[i : i + 200] in seen:
+                gone[i : i + 200] = b"\1" * 200
+            seen.add(raw[i : i + 200])
+        expected.append((number or 0, hashlib.sha256(bytes(b for b, g in zip(raw, gone) if not g)).hexdigest()))
+    cut = repeated_spans.without_repeats(spark, documents(rows), workspace, keep_first=True).collect()
+    assert sorted((r.row.doc_id or 0, r.removal.kept_sha256) for r in cut) == sorted(expected)
+
+
 def test_empty_table(spark, documents, workspace):
     assert repeated_spans.removal_report(spark, documents([]), workspace).collect() == []
