@@ -189,28 +189,50 @@ def near_duplicates(
     one that has no other ids gets null. Other input columns are ignored.
     Fingerprints and links are written below ``workspace``.
     """
+    marked, rooted = _rooted(spark, docs, workspace, shingle, max_distance, id_column, text_column)
+    named = rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("component_id")), "root")
+    return marked.join(named.select("value", "component_id"), "value").select(
+        "doc_id", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id"
+    )
+
+
+def _rooted(
+    spark: SparkSession, docs: DataFrame, workspace: str, shingle: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE, id_column: str = "doc_id", text_column: str = "text",
+) -> tuple[DataFrame, DataFrame]:
+    """Id and fingerprint of each row; smallest id and root of each fingerprint."""
     marked = store(
         docs.select(F.col(id_column).alias("doc_id"), fingerprint(F.col(text_column), shingle).alias("value")),
         f"{workspace}/fingerprints",
     )
     smallest = marked.groupBy("value").agg(F.min("doc_id").alias("smallest"))
     roots = connected_components(near_links(smallest.select("value"), max_distance), f"{workspace}/links")
-    rooted = smallest.join(roots, smallest["value"] == roots["node"], "left").select(
+    return marked, smallest.join(roots, smallest["value"] == roots["node"], "left").select(
         "value", "smallest", F.coalesce("root", "value").alias("root")
     )
-    named = rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("component_id")), "root")
-    return marked.join(named.select("value", "component_id"), "value").select(
-        "doc_id", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id"
-    )
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, workspace: str) -> DataFrame:
     """``docs`` with one document of each component of near-duplicates, the one with the smallest id.
 
-    Documents without an id cannot be told apart and all stay.
+    Different texts may share an id; each is judged by its own component. Documents
+    without an id cannot be told apart and all stay.
     """
-    kept = near_duplicates(spark, docs, workspace).select(F.col("component_id").alias("doc_id")).distinct()
-    named = docs.filter("doc_id is not null")
-    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(
-        docs.filter("doc_id is null")
+    marked, rooted = _rooted(spark, docs, workspace)
+    chosen = rooted.filter("smallest is not null").groupBy("root").agg(
+        F.min(F.struct(F.col("smallest").alias("doc_id"), "value")).alias("first")
+    ).select("first.*")
+    # Only texts that share an id need their fingerprint again; the others have 0 on both sides.
+    ids = marked.groupBy("doc_id").agg((F.min("value") != F.max("value")).alias("shared"))
+    kept = store(
+        chosen.join(ids, "doc_id").select("doc_id", "shared", F.when(F.col("shared"), F.col("value")).otherwise(0).alias("value")),
+        f"{workspace}/kept",
+    )
+    rows = docs.filter("doc_id is not null").select("doc_id", F.struct("*").alias("row"))
+    told = rows.join(kept.select("doc_id", "shared").distinct(), "doc_id").select(
+        "doc_id", "row", fingerprint(F.when(F.col("shared"), F.col("row.text"))).alias("value")
+    )
+    return (
+        told.join(kept.select("doc_id", "value"), ["doc_id", "value"], "left_semi").dropDuplicates(["doc_id", "value"])
+        .select("row.*").unionByName(docs.filter("doc_id is null"))
     )

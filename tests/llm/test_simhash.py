@@ -86,3 +86,11 @@ def test_repeated_and_null_ids(spark, documents, workspace):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 2]
     assert simhash.near_duplicates(spark, documents([]), f"{workspace}/c").count() == 0
+
+
+def test_different_texts_with_one_id_are_judged_apart(spark, documents, workspace):
+    docs = documents([(1, "a b c d"), (2, "a b c d"), (2, "other words here"), (3, "x y z"), (3, "some more of them"), (3, "x y z")])
+    kept = simhash.keep_one_of_each(spark, docs, workspace).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [
+        (1, "a b c d"), (2, "other words here"), (3, "some more of them"), (3, "x y z"),
+    ]
