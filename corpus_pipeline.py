@@ -19,9 +19,14 @@ from sitepulse.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose language can be told, with ``lang`` set to it."""
+    """Documents whose language can be told, with ``lang`` set to it.
+
+    Without labelled documents to learn from, all that have a letter stay as they are.
+    """
     ship_package(spark)
     model = language.train(docs.filter(~language.held_out()))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     labelled = docs.select(F.struct("*").alias("row"), language.label_language(F.col("text"), model).alias("label"))
     columns = [F.col("label.lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns]
     return labelled.filter(F.col("label.lang_pred") != language.UNKNOWN).select(*columns)
