@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.text import strip_whitespace
 from sitepulse.operators import embedding, retrieval
-from sitepulse.plans.indexing import DIMENSION, build_collection, stored_marts
+from sitepulse.plans.indexing import DIMENSION, INDEXED_AT, build_collection, stored_marts
 from sitepulse.plans.standard import table
 from sitepulse.session import new_workspace
 from sitepulse.sinks.tables import read_table, write_table
@@ -57,7 +57,9 @@ def retrieve(spark: SparkSession, source_dir: str, job: str, k: int = RETRIEVE_K
     collection's embedder and search; hits are written once and reused."""
     marts = stored_marts(spark, source_dir, job)
     ws = new_workspace(spark, job)
-    collection = build_collection(spark, source_dir, ws + "/collection", job, marts)
+    collection = build_collection(
+        spark, source_dir, ws + "/collection", job, indexed_at=INDEXED_AT, marts=marts
+    )
     questions = asked_questions(spark, source_dir)
     embedded = embedding.lexical_embed(
         questions.select("question_id", "question"), "question_id", "question", DIMENSION

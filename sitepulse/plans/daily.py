@@ -34,8 +34,8 @@ def daily_refresh_run(spark: SparkSession, source_dir: str, run_time=STANDARD_LO
     bronze = read_table(spark, ws + "/bronze").select(*bronze_new.columns)
     models = model_plan.publish_models(spark, bronze, ws + "/models", view_prefix="daily_refresh_")
     quality_report = run_quality_suite(spark, models, ws + "/quality")
-    collection = build_collection(spark, source_dir, ws + "/vector_index", "daily_refresh_run", F.lit(run_time),
-                                  {m: models[m] for m in model_plan.MARTS})
+    collection = build_collection(spark, source_dir, ws + "/vector_index", "daily_refresh_run",
+                                  indexed_at=F.lit(run_time), marts={m: models[m] for m in model_plan.MARTS})
     parts = [_count(bronze, "bronze")]
     parts += [_count(models[m], m) for m in model_plan.MODEL_ORDER]
     parts += [_count(quality_report, "quality_report"), _count(collection, "vector_index")]

@@ -45,7 +45,7 @@ def gold_docs(spark: SparkSession, source_dir: str, job: str,
     return documents.gold_documents(catalog, marts or stored_marts(spark, source_dir, job))
 
 
-def embedded_gold_points(spark: SparkSession, source_dir: str, job: str, indexed_at,
+def embedded_gold_points(spark: SparkSession, source_dir: str, job: str, *, indexed_at,
                          marts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Gold documents embedded by the lexical embedder, in the collection's layout."""
     docs = gold_docs(spark, source_dir, job, marts)
@@ -99,7 +99,7 @@ def index_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert freshly embedded gold documents into a copy of the stored collection."""
     coll, ws = _collection_copy(spark, "index_upsert")
     coll.append(table(spark, source_dir, "index_points").select(*vector_index.COLLECTION_COLUMNS))
-    points = embedded_gold_points(spark, source_dir, "index_upsert", INDEXED_AT)
+    points = embedded_gold_points(spark, source_dir, "index_upsert", indexed_at=INDEXED_AT)
     valid, rejected = vector_index.split_valid(points, DIMENSION)
     write_table(rejected, ws + "/rejected")
     coll.merge(valid, "point_id")
@@ -110,7 +110,7 @@ def index_refresh_job(spark: SparkSession, source_dir: str, source_table: str =
     """Replace every point of one mart with its fresh documents."""
     coll, ws = _collection_copy(spark, "index_refresh")
     coll.append(table(spark, source_dir, "index_points").select(*vector_index.COLLECTION_COLUMNS))
-    points = embedded_gold_points(spark, source_dir, "index_refresh", INDEXED_AT)
+    points = embedded_gold_points(spark, source_dir, "index_refresh", indexed_at=INDEXED_AT)
     valid, _ = vector_index.split_valid(points.filter(F.col("source_table") == source_table), DIMENSION)
     coll.replace_partitions(valid.dropDuplicates(["point_id"]), [source_table])
     return coll.read()
@@ -123,12 +123,12 @@ def index_staleness_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return vector_index.staleness(table(spark, source_dir, "index_points"), current)
 
 
-def build_collection(spark: SparkSession, source_dir: str, root: str, job: str, indexed_at,
+def build_collection(spark: SparkSession, source_dir: str, root: str, job: str, *, indexed_at,
                      marts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write a fresh collection of all gold documents at ``root`` and record
     its embedder. Equal inputs and ``indexed_at`` give equal collections; the
     build fails if any document lacks a vector of the right size."""
-    points = embedded_gold_points(spark, source_dir, job, indexed_at, marts)
+    points = embedded_gold_points(spark, source_dir, job, indexed_at=indexed_at, marts=marts)
     checked = vector_index.require_dimension(points, DIMENSION)
     write_table(checked, root, ["source_table"])
     publish_text(
@@ -140,7 +140,7 @@ def build_collection(spark: SparkSession, source_dir: str, root: str, job: str,
 def gold_index_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build a fresh collection and count its documents per type."""
     ws = new_workspace(spark, "gold_index_build")
-    coll = build_collection(spark, source_dir, ws + "/collection", "gold_index_build", INDEXED_AT)
+    coll = build_collection(spark, source_dir, ws + "/collection", "gold_index_build", indexed_at=INDEXED_AT)
     return coll.groupBy("doc_type").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
@@ -148,7 +148,7 @@ def gold_index_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh all six marts in a copy of the stored collection; points per table and type."""
     coll, _ = _collection_copy(spark, "gold_index_refresh")
     coll.append(table(spark, source_dir, "index_points").select(*vector_index.COLLECTION_COLUMNS))
-    points = embedded_gold_points(spark, source_dir, "gold_index_refresh", INDEXED_AT)
+    points = embedded_gold_points(spark, source_dir, "gold_index_refresh", indexed_at=INDEXED_AT)
     valid, _ = vector_index.split_valid(points, DIMENSION)
     fresh = valid.filter(F.col("source_table").isin(list(GOLD_MARTS))).dropDuplicates(["point_id"])
     coll.replace_partitions(fresh, list(GOLD_MARTS))
