@@ -30,7 +30,7 @@ SCRIPT_SHARE = 0.005
 #: Log-likelihood a word loses in a language that is no candidate for its script.
 OTHER_SCRIPT = 50.0
 UNKNOWN = "und"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 #: First byte of a script's characters in UTF-8; ASCII and bytes below 0xCE are Latin.
 SCRIPTS = {

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm import (
-    language, main_text, nearest, packing, quality_rules, repeated_spans, simhash, token_counts, word_bpe,
+    centroids, language, main_text, nearest, packing, piece_bpe, quality_rules, repeated_spans, simhash, spelling,
+    token_counts, word_bpe,
 )
 from sitepulse.session import new_workspace, ship_package
 from sitepulse.sources.tables import table_path
@@ -90,3 +91,20 @@ def judge_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def search_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return nearest.nearest(_table(spark, source_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+
+
+def cluster_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every vector around 40 centroids that have moved five times."""
+    return centroids.cluster_vectors(
+        spark, _table(spark, source_dir, "embeddings"), new_workspace(spark, "centroids"), clusters=40, rounds=5, size=64, seed=2
+    )
+
+
+def group_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequent words of all documents with the form that each is a misspelling of."""
+    return spelling.spelling_variants(spark, _table(spark, source_dir, "documents"), new_workspace(spark, "spelling"))
+
+
+def encode_and_decode_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document with the piece vocabulary and decode it again; digests of both."""
+    return piece_bpe.round_trip_documents(_table(spark, source_dir, "documents"), _vocabulary("piece_bpe_32k.model"))

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from sitepulse.llm.ragged import offsets_of, text_slices
 
 #: Distinct words a task keeps before it starts a new table.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 400_000
 #: Bytes of text handled at once in a task.
 SLICE_BYTES = 4 << 20
 #: Words joined into one call of the tokenizer, and the digit that parts them.
