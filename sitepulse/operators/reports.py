@@ -200,3 +200,70 @@ def probe_region_latency(dedup: DataFrame) -> DataFrame:
         metrics.percentage(F.col("_err"), total).alias("error_rate"),
         metrics.percentage(F.col("_sla"), total).alias("sla_breach_percentage"),
     )
+
+
+#: Days in each of the two periods that a latency trend compares.
+TREND_DAYS = 7
+
+
+def latency_trends(fact: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Per site and day: mean latency, the mean of the last ``days`` calendar days and of those before.
+
+    Means come from daily sums, so every probe weighs the same, and the frames reach
+    over calendar days: days without probes neither count nor widen them.
+    """
+    site = ["website_key", "website_name", "domain"]
+    daily = fact.groupBy(*site, "check_date").agg(
+        F.sum("response_time_ms").alias("total"), F.count("response_time_ms").alias("n")
+    )
+    by_day = Window.partitionBy(*site).orderBy(F.unix_date("check_date"))
+
+    def mean(first: int, last: int):
+        frame = by_day.rangeBetween(first, last)
+        return F.try_divide(F.sum("total").over(frame), F.sum("n").over(frame))
+
+    return daily.select(
+        "website_key", "check_date", "website_name", "domain", F.try_divide("total", "n").alias("avg_response_time_ms"),
+        mean(1 - days, 0).alias("avg_7d_ms"), mean(1 - 2 * days, -days).alias("prev_7d_ms"),
+    ).withColumn("trend_ratio", F.when(F.col("prev_7d_ms") > 0, F.col("avg_7d_ms") / F.col("prev_7d_ms")))
+
+
+def error_remedy_report(dedup: DataFrame) -> DataFrame:
+    """Per site and error code: how often, from when to when, and the remedy suggested most often.
+
+    Remedies are counted before the best is chosen, so a site with very many errors
+    reaches that step as one row per remedy.
+    """
+    code = ["website_name", "domain", "status_code"]
+    remedies = dedup.filter("is_error").groupBy(*code, "fix").agg(
+        F.count(F.lit(1)).alias("n"), F.min("checked_at").alias("first"), F.max("checked_at").alias("last")
+    )
+    return remedies.groupBy(*code).agg(
+        F.sum("n").alias("n_errors"), F.min("first").alias("first_error_at"), F.max("last").alias("last_error_at"),
+        F.min(F.struct((-F.col("n")).alias("n"), "fix")).alias("top"),
+    ).select(*code, "n_errors", "first_error_at", "last_error_at", F.col("top.fix").alias("top_fix"),
+             (-F.col("top.n")).alias("top_fix_count"))
+
+
+def lagged_merge_missed_report(replayed: DataFrame, lag_s: int = LATE_AFTER_S) -> DataFrame:
+    """Per probe day: complete rows, those a daily ingest with a lag never reads, and the lag they needed.
+
+    ``replayed`` has the column ``cursor``, where the ingest's cursor stood in the first run that could
+    see the row (see ``sitepulse.sources.incremental``). The cursor only moves on, so a row that this run
+    leaves out is never read. It is lost if no row that was read has its id, else a repeat or correction.
+    """
+    behind = F.unix_micros("cursor") - F.unix_micros("checked_at")
+    rows = replayed.filter(is_complete()).select(
+        "id", F.to_date("checked_at").alias("check_date"), behind.alias("behind"),
+        F.coalesce(behind > lag_s * 1_000_000, F.lit(False)).alias("missed"),
+    )
+    missed = rows.filter("missed")
+    # Only ids of missed rows matter, and these are few.
+    loaded = rows.filter("not missed").select("id").join(missed.select("id").distinct(), "id", "left_semi").distinct()
+    lost = missed.join(loaded, "id", "left_anti").groupBy("check_date").agg(F.count(F.lit(1)).alias("n_lost"))
+    return rows.groupBy("check_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("missed").alias("n_missed"),
+        (F.max(F.when(F.col("missed"), F.col("behind"))) / 1e6).alias("needed_lag_s"),
+    ).join(lost, "check_date", "left").select(
+        "check_date", "n_rows", "n_missed", F.coalesce("n_lost", F.lit(0)).alias("n_lost"), "needed_lag_s"
+    )

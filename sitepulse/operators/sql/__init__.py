@@ -515,3 +515,97 @@ SELECT probe_region, check_date, count(*) AS total_checks, avg(response_time_ms)
   {_pct('count_if(response_time_ms >= 1000)', 'count(*)')} AS sla_breach_percentage
 FROM dedup GROUP BY probe_region, check_date
 """)
+
+_OUTAGES = """,
+instants AS (
+  SELECT website_key, website_name, domain, checked_at, bool_and(is_error) AS down, count(*) AS n
+  FROM fact GROUP BY ALL
+),
+neighbours AS (
+  SELECT *, lag(checked_at) OVER w AS before_at, lag(down) OVER w AS before_down,
+    lead(checked_at) OVER w AS after_at, lead(down) OVER w AS after_down
+  FROM instants WINDOW w AS (PARTITION BY website_key ORDER BY checked_at)
+),
+numbered AS (
+  SELECT *, count_if(down AND NOT coalesce(before_down AND checked_at - before_at <= INTERVAL 24 HOUR, false))
+    OVER (PARTITION BY website_key ORDER BY checked_at) AS run
+  FROM neighbours
+),
+outages AS (
+  SELECT website_key, website_name, domain, min(checked_at) AS outage_start, max(checked_at) AS outage_end,
+    CAST(sum(n) AS BIGINT) AS failed_probes,
+    max(CASE WHEN NOT after_down AND after_at - checked_at <= INTERVAL 24 HOUR THEN after_at END) AS recovered_at
+  FROM numbered WHERE down GROUP BY website_key, website_name, domain, run
+)
+"""
+SITE_AVAILABILITY_WINDOWS = _chain() + _OUTAGES + "SELECT * FROM outages"
+
+CONCURRENT_OUTAGES = _chain() + _OUTAGES + """,
+days AS (SELECT check_date, count(DISTINCT website_key) AS sites_probed FROM fact GROUP BY check_date),
+moments AS (
+  SELECT DISTINCT outage_start AS moment FROM outages UNION SELECT CAST(check_date AS TIMESTAMPTZ) FROM days
+),
+levels AS (
+  SELECT moment, count(website_key) AS n FROM moments LEFT JOIN outages
+    ON outage_start <= moment AND (moment < recovered_at OR (recovered_at IS NULL AND moment <= outage_end))
+  GROUP BY moment
+)
+SELECT check_date, sites_probed, max(n) AS peak_sites_down,
+  CASE WHEN max(n) > 0 THEN arg_min(moment, (-n, moment)) END AS peak_at
+FROM days JOIN levels ON CAST(moment AS DATE) = check_date GROUP BY check_date, sites_probed
+"""
+
+MONTHLY_SITE_AVAILABILITY = _chain() + _OUTAGES + """,
+months AS (SELECT DISTINCT website_key, website_name, domain, CAST(date_trunc('month', check_date) AS DATE) AS month_start FROM fact),
+clipped AS (
+  SELECT m.*, outage_start, greatest(outage_start, CAST(month_start AS TIMESTAMPTZ)) AS a,
+    least(coalesce(recovered_at, outage_end), CAST(month_start + INTERVAL 1 MONTH AS TIMESTAMPTZ)) AS b
+  FROM months m LEFT JOIN outages o ON o.website_key = m.website_key
+),
+summed AS (
+  SELECT website_key, month_start, website_name, domain,
+    count_if(coalesce(CAST(date_trunc('month', outage_start) AS DATE) = month_start, false)) AS n_outages,
+    coalesce(sum(CASE WHEN outage_start IS NOT NULL AND b > a THEN epoch_us(b) - epoch_us(a) END), 0) / 1e6 AS downtime_s
+  FROM clipped GROUP BY ALL
+)
+SELECT *, (1 - downtime_s / (date_diff('day', month_start, CAST(month_start + INTERVAL 1 MONTH AS DATE)) * 86400)) * 100
+  AS availability_pct FROM summed
+"""
+
+LATENCY_TRENDS = _with_chain("""
+SELECT *, CASE WHEN prev_7d_ms > 0 THEN avg_7d_ms / prev_7d_ms END AS trend_ratio FROM (
+SELECT f.website_key, f.check_date, f.website_name, f.domain, avg(f.response_time_ms) AS avg_response_time_ms,
+  (SELECT avg(g.response_time_ms) FROM fact g WHERE g.website_key = f.website_key
+    AND g.check_date BETWEEN f.check_date - 6 AND f.check_date) AS avg_7d_ms,
+  (SELECT avg(g.response_time_ms) FROM fact g WHERE g.website_key = f.website_key
+    AND g.check_date BETWEEN f.check_date - 13 AND f.check_date - 7) AS prev_7d_ms
+FROM fact f GROUP BY f.website_key, f.check_date, f.website_name, f.domain)
+""")
+
+ERROR_REMEDY_REPORT = _with_chain("""
+SELECT website_name, domain, status_code, CAST(sum(n) AS BIGINT) AS n_errors, min(first_at) AS first_error_at,
+  max(last_at) AS last_error_at, arg_min(fix, (-n, fix)) AS top_fix, max(n) AS top_fix_count
+FROM (
+  SELECT website_name, domain, status_code, fix, count(*) AS n, min(checked_at) AS first_at, max(checked_at) AS last_at
+  FROM dedup WHERE is_error GROUP BY ALL
+) GROUP BY website_name, domain, status_code
+""")
+
+LAGGED_MERGE_MISSED_REPORT = """
+WITH numbered AS (SELECT *, CAST(received_at AS DATE) AS arrival FROM check_log),
+arrivals AS (SELECT arrival, max(checked_at) AS top FROM numbered GROUP BY arrival),
+cursors AS (
+  SELECT arrival, max(top) OVER (ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cursor FROM arrivals
+),
+complete AS (
+  SELECT id, CAST(checked_at AS DATE) AS check_date, epoch_us(cursor) - epoch_us(checked_at) AS behind,
+    coalesce(checked_at < cursor - INTERVAL 1 HOUR, false) AS missed
+  FROM numbered JOIN cursors USING (arrival)
+  WHERE status_code IS NOT NULL AND url IS NOT NULL AND fix IS NOT NULL
+    AND response_time_ms IS NOT NULL AND status_message IS NOT NULL AND checked_at IS NOT NULL
+)
+SELECT check_date, count(*) AS n_rows, count_if(missed) AS n_missed,
+  count_if(missed AND (id IS NULL OR id NOT IN (SELECT id FROM complete WHERE NOT missed AND id IS NOT NULL))) AS n_lost,
+  max(CASE WHEN missed THEN behind END) / 1e6 AS needed_lag_s
+FROM complete GROUP BY check_date
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitepulse.operators.bronze import bronze_checks
-from sitepulse.operators.reports import late_arrival_report
+from sitepulse.operators.reports import lagged_merge_missed_report, late_arrival_report
 from sitepulse.plans.standard import STANDARD_LOAD_TIME, check_log, receipt_batches
 from sitepulse.session import new_workspace, utc
 from sitepulse.sinks import keyed
@@ -176,6 +176,11 @@ def late_arrival_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_arrival_report(incremental.strict_cursor_taken(check_log(spark, source_dir)))
 
 
+def lagged_merge_missed_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per probe day, what the daily ingest with a one-hour lag still misses, and the lag that would do."""
+    return lagged_merge_missed_report(incremental.with_daily_cursor(check_log(spark, source_dir)))
+
+
 # ------------------------------------------------------------ keyed loads
 
 KEY = "id"

@@ -184,6 +184,16 @@ def probe_region_latency_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.probe_region_latency(int_website_dedup_job(spark, source_dir))
 
 
+def latency_trends_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site and day, mean latency of the last seven days against the seven before."""
+    return reports.latency_trends(standard_fact(spark, source_dir, "latency_trends"))
+
+
+def error_remedy_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site and error code, how often and when it occurs, and the remedy suggested most often."""
+    return reports.error_remedy_report(int_website_dedup_job(spark, source_dir))
+
+
 def website_status_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each status group in a site's probes."""
     return reports.website_status_mix(standard_fact(spark, source_dir, "website_status_mix"))

@@ -94,6 +94,21 @@ def receipt_day_end(received_at: Column) -> Column:
     return F.date_add(F.to_date(received_at), 1).cast("timestamp")
 
 
+def with_daily_cursor(raw: DataFrame) -> DataFrame:
+    """``raw`` plus ``cursor``: where a daily ingest's cursor stands when it first sees the row.
+
+    Run r, at midnight after receipt day r, sees what has arrived by then. The cursor is
+    the largest checked_at of all earlier receipt days, since rows that a run leaves
+    out lie before it; on the first day it is null. Only one row per receipt day goes
+    through a single task, so the cursor's history stays small whatever the log's size.
+    """
+    day = F.to_date("received_at")
+    per_day = raw.groupBy(day.alias("_day")).agg(F.max("checked_at").alias("_day_max"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    history = per_day.select("_day", F.max("_day_max").over(earlier).alias("cursor"))
+    return raw.withColumn("_day", day).join(F.broadcast(history), "_day", "left").drop("_day")
+
+
 def strict_cursor_taken(raw: DataFrame) -> DataFrame:
     """``raw`` plus ``taken``: whether a daily strict-cursor ingest loads the row.
 
