@@ -254,14 +254,3 @@ def fct_website_checks(
     )
     return joined.select(*FACT_COLUMNS)
 
-
-def fact_incremental(existing: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Next state of a stored fact: probes newer than its latest probe time
-    replace rows with the same check key or are added; an empty fact takes
-    everything. Later corrections and late probes at or before that time are
-    not loaded, as with a strict high-water mark.
-    """
-    high = existing.agg(F.max("checked_at")).first()[0]
-    new = rebuilt if high is None else rebuilt.filter(F.col("checked_at") > F.lit(high))
-    keys = new.select("check_key").distinct()
-    return existing.join(keys, "check_key", "left_anti").unionByName(new.select(*existing.columns))

@@ -9,12 +9,16 @@ from the stored fact instead of recomputing deduplication six times.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.operators import gold, silver
+from sitepulse.session import from_collected
+from sitepulse.sinks.keyed import KeyIndex, PartitionedTable
 from sitepulse.sinks.tables import read_table, write_table
 
 VIEW_MODELS = ("int_website_dedup", "int_check_enrichment", "int_error_metrics", "int_latency_metrics")
@@ -69,27 +73,60 @@ def build_marts(fact: DataFrame) -> dict[str, DataFrame]:
 def store_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     """Write the fact and return the stored copy.
 
-    The fact is read whole by every mart and by the quality rules, and the
-    incremental merge compares probe times and keys, so it is stored without
-    day partitions: each writing task produces one file instead of one per
-    day it holds.
+    This fact is read whole by every mart and by the quality rules and never
+    changed, so it is stored without day folders: each writing task produces one
+    file instead of one per day it holds. ``FactTable`` is for facts that grow.
     """
     write_table(fact, path)
     return read_table(spark, path, columns=silver.FACT_COLUMNS)
 
 
+class FactTable(PartitionedTable):
+    """The probe fact in folders by day, for runs that only add newer probes.
+
+    Such a run rewrites the days of its new probes and those of the check keys it
+    replaces; all other days keep their files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        index = KeyIndex(spark, f"{root.rstrip('/')}_keys", "check_key", "check_date")
+        super().__init__(spark, root, "check_date", silver.FACT_COLUMNS, index)
+
+    def create(self, fact: DataFrame) -> DataFrame:
+        """Store a whole fact, each day in as few files as its size asks for."""
+        self.append(fact.hint("rebalance", F.col("check_date")))
+        return self.read()
+
+    def newest(self) -> datetime | None:
+        """Latest probe time, read from the latest day alone."""
+        fact = self.read()
+        last = fact.agg(F.max("check_date")).first()[0]
+        return from_collected(fact.filter(F.col("check_date") == F.lit(last)).agg(F.max("checked_at")).first()[0])
+
+    def merge_newer(self, fact: DataFrame) -> DataFrame:
+        """Add the rows of ``fact`` newer than all stored ones, replacing those with the same check key.
+
+        Late probes and corrections at or before that time are left out; an empty table takes
+        everything. The time becomes a filter on the log, so older probes are not read.
+        """
+        newest = self.newest()
+        self.merge(fact if newest is None else fact.filter(F.col("checked_at") > F.lit(newest)), "check_key")
+        return self.read()
+
+
 def publish_models(
     spark: SparkSession,
     bronze: DataFrame,
     workspace: str,
-    fact: DataFrame | None = None,
+    keep_fact: Callable[[DataFrame], DataFrame] | None = None,
     view_prefix: str = "",
 ) -> Models:
     """Publish every model of one run below ``workspace``.
 
     Dimensions are written first, the fact is built against the stored
     dimensions and written next, and the marts read only the stored fact.
-    ``fact`` replaces the full build when an incremental fact is supplied.
+    ``keep_fact`` stores the fact and returns the stored table, for runs that
+    add to an earlier one; by default the fact is written anew.
     """
     lazy = build_silver(bronze)
     out: dict[str, DataFrame] = {}
@@ -99,9 +136,8 @@ def publish_models(
     for name in DIMENSIONS:
         write_table(lazy[name], f"{workspace}/{name}")
         out[name] = read_table(spark, f"{workspace}/{name}")
-    stored_dims = {**lazy, **{d: out[d] for d in DIMENSIONS}}
-    fact_df = fact if fact is not None else build_fact(stored_dims)
-    out[FACT] = store_fact(spark, fact_df, f"{workspace}/{FACT}")
+    fact = build_fact({**lazy, **{d: out[d] for d in DIMENSIONS}})
+    out[FACT] = keep_fact(fact) if keep_fact else store_fact(spark, fact, f"{workspace}/{FACT}")
     for name, mart in build_marts(out[FACT]).items():
         write_table(mart, f"{workspace}/{name}")
         out[name] = read_table(spark, f"{workspace}/{name}")
@@ -126,7 +162,3 @@ def model_row_counts(spark: SparkSession, models: Models) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-def max_checked_at(fact: DataFrame):
-    """Largest probe time of a fact (None when it is empty)."""
-    return fact.agg(F.max("checked_at")).first()[0]

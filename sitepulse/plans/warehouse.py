@@ -256,31 +256,32 @@ def scan_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return scan_model(hourly, list(GRAIN_COLUMNS), SAMPLE_ROWS)
 
 
-def incremental_models(spark: SparkSession, source_dir: str, job: str) -> model_plan.Models:
-    """Run 1 on the first receipt batch, run 2 after appending the second.
-
-    Run 2 rebuilds views and dimensions over all bronze and merges into the
-    stored fact only probes newer than its latest probe time.
+def incremental_models(
+    spark: SparkSession, source_dir: str, job: str
+) -> tuple[model_plan.Models, model_plan.Models]:
+    """Two scheduled runs: one on the first receipt batch, one after appending the second.
+
+    The second run rebuilds views, dimensions and marts over all bronze and adds to the
+    stored fact only probes newer than its latest probe time. Both runs share the
+    fact's table, so only the marts and dimensions of the first stay as they were.
     """
     ws = new_workspace(spark, job)
     first, second = receipt_batches(spark, source_dir)
-    write_table(first, ws + "/bronze", ["check_date"])
-    bronze1 = read_table(spark, ws + "/bronze").select(*first.columns)
-    run1 = model_plan.publish_models(spark, bronze1, ws + "/run1", view_prefix=f"{job}_run1_")
-    write_table(second, ws + "/bronze", ["check_date"], mode="append")
-    bronze = read_table(spark, ws + "/bronze").select(*first.columns)
-    lazy = model_plan.build_silver(bronze)
-    full = model_plan.build_fact(lazy)
-    fact = silver.fact_incremental(run1[model_plan.FACT], full)
-    return model_plan.publish_models(spark, bronze, ws + "/run2", fact=fact, view_prefix=f"{job}_run2_")
+    fact = model_plan.FactTable(spark, ws + "/fact")
+    runs = []
+    for number, (batch, keep) in enumerate(((first, fact.create), (second, fact.merge_newer)), 1):
+        write_table(batch, ws + "/bronze", ["check_date"], mode="append")
+        bronze = read_table(spark, ws + "/bronze").select(*first.columns)
+        runs.append(model_plan.publish_models(spark, bronze, f"{ws}/run{number}", keep, f"{job}_run{number}_"))
+    return tuple(runs)
 
 
 def fact_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after a second run that merges only probes newer than its latest probe time."""
-    return incremental_models(spark, source_dir, "fact_incremental")[model_plan.FACT]
+    return incremental_models(spark, source_dir, "fact_incremental")[1][model_plan.FACT]
 
 
 def silver_gold_incremental_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per model after the scheduled second model run."""
-    models = incremental_models(spark, source_dir, "silver_gold_incremental_run")
+    _, models = incremental_models(spark, source_dir, "silver_gold_incremental_run")
     return model_plan.model_row_counts(spark, models)

@@ -171,16 +171,43 @@ def staged_partition_values(df: DataFrame, partition: str) -> set[str]:
     return values
 
 
+class KeyIndex:
+    """Which partitions of a table have ever held each key, as a narrow table beside it.
+
+    A merge finds the partitions it must rewrite here instead of in the table. Every change
+    appends its keys in order, so Parquet skips the files and row groups whose keys lie outside
+    the batch's range; with keys that grow over time, these are nearly all of them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, partition: str):
+        self.spark, self.root, self.key, self.partition = spark, root.rstrip("/"), key, partition
+
+    def add(self, rows: DataFrame) -> None:
+        """Note the partitions of the keys in ``rows``; to be done before they are in the table."""
+        held = rows.filter(F.col(self.key).isNotNull()).select(self.key, self.partition).distinct()
+        write_table(held.sortWithinPartitions(self.key), self.root, mode="append")
+
+    def partitions_of(self, batch: DataFrame) -> DataFrame:
+        """Partitions that hold, or once held, a key of ``batch``; a column of distinct values."""
+        key = F.col(self.key)
+        low, high = batch.agg(F.min(key), F.max(key)).first()
+        noted = read_table(self.spark, self.root).filter(key.between(F.lit(low), F.lit(high)))
+        return noted.join(batch.select(self.key), self.key, "left_semi").select(self.partition).distinct()
+
+
 class PartitionedTable:
     """A Parquet table partitioned by one column, changed partition by partition.
 
     A keyed change rewrites only the partitions holding a changed key or a new
     row: their new content is staged first and then swapped in with dynamic
     partition overwrite, so untouched partitions are never read or written.
-    A row may move to another partition and leave its old one empty.
+    A row may move to another partition and leave its old one empty. With an ``index``,
+    a merge by its key does not look for that key in the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition: str, columns: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, partition: str, columns: list[str] | None = None,
+                 index: KeyIndex | None = None):
+        self.index = index
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition = partition
@@ -198,7 +225,13 @@ class PartitionedTable:
     def append(self, df: DataFrame) -> None:
         if self.columns is None:
             self.columns = df.columns
+        first = not self.exists()
+        if self.index and not first:
+            self.index.add(df)
         write_table(df.select(*self.columns), self.root, [self.partition], mode="append")
+        if self.index and first:
+            # A first load that stops before this is begun anew.
+            self.index.add(self.read())
 
     def touched_partitions(self, batch: DataFrame, key: str, target: DataFrame | None = None) -> list:
         """Partition values holding a key of ``batch``, plus the batch's own.
@@ -207,8 +240,12 @@ class PartitionedTable:
         filter, so the target scan reads only those partitions.
         """
         target = target if target is not None else self.read()
-        keys = batch.filter(F.col(key).isNotNull()).select(key).distinct()
-        hit = target.join(keys, key, "left_semi").select(self.partition)
+        if self.index and self.index.key == key:
+            hit = self.index.partitions_of(batch)
+            self.index.add(batch)
+        else:
+            keys = batch.filter(F.col(key).isNotNull()).select(key).distinct()
+            hit = target.join(keys, key, "left_semi").select(self.partition)
         parts = hit.unionByName(batch.select(self.partition)).distinct()
         return [r[0] for r in parts.collect()]
 

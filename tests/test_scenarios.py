@@ -1,8 +1,10 @@
 """Hand-worked boundary rows and small scenarios with expected values."""
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,6 +12,7 @@ from sitepulse.functions import checks, metrics
 from sitepulse.operators import bronze as bronze_ops
 from sitepulse.operators import gold, quality, silver
 from sitepulse.plans import models as model_plan
+from sitepulse.session import new_workspace
 from sitepulse.sinks import keyed
 from sitepulse.sources.tables import CHECK_LOG_SCHEMA
 
@@ -210,7 +213,9 @@ def test_fact_high_water_mark(spark, chain):
     probes = [probe.withColumn("checked_at", F.lit(top) + F.expr(f"INTERVAL {m} MINUTES"))
               .withColumn("check_key", F.lit(f"id:{100 + i}")) for i, m in enumerate((-30, 0, 1))]
     rebuilt = existing.unionByName(probes[0]).unionByName(probes[1]).unionByName(probes[2])
-    out = silver.fact_incremental(existing, rebuilt)
+    table = model_plan.FactTable(spark, new_workspace(spark, "test_newer") + "/fact")
+    table.create(existing)
+    out = table.merge_newer(rebuilt)
     assert sorted(r.check_key for r in out.collect()) == ["id:1", "id:102", "id:2"]
 
 
@@ -241,8 +246,6 @@ def test_quality_rules_catch_seeded_faults(spark, chain):
 
 
 def test_partitioned_merge_touches_only_its_partitions(spark):
-    from sitepulse.session import new_workspace
-
     root = new_workspace(spark, "test_partitioned") + "/t"
     table = keyed.PartitionedTable(spark, root, "day", ["id", "v", "day"])
     table.append(spark.createDataFrame([(1, "a", "d1"), (2, "b", "d2"), (None, "n", "d2")],
@@ -265,9 +268,38 @@ def _sorted_rows(df):
     return sorted((tuple((v is None, v) for v in r) for r in df.collect()))
 
 
-def test_replaying_keyed_loads_changes_nothing(spark):
-    from sitepulse.session import new_workspace
+def _files_by_day(table):
+    files = {}
+    for path in table.read().inputFiles():
+        files.setdefault(path.split("check_date=")[1].split("/")[0], set()).add(path)
+    return files
+
+
+def test_new_probes_leave_the_files_of_other_days(spark, chain):
+    _, _, fact = chain
+    day = F.expr("timestamp'2026-03-01 10:00:00'")
 
+    def on_days(rows):
+        # One made-up probe per (check key, day of March).
+        base = fact.limit(1)
+        parts = [
+            base.withColumns({"check_key": F.lit(k), "checked_at": day + F.expr(f"interval {d} days")})
+            .withColumn("check_date", F.to_date("checked_at")) for k, d in rows
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    table = model_plan.FactTable(spark, new_workspace(spark, "test_days") + "/fact")
+    table.create(on_days([("id:1", 0), ("id:2", 1), ("id:3", 2), ("id:4", 3)]))
+    before = _files_by_day(table)
+    table.merge_newer(on_days([("id:1", 0), ("id:2", 4), ("id:5", 4), ("id:9", 2)]))
+    after = _files_by_day(table)
+    kept = {d for d in before if before[d] == after.get(d)}
+    assert kept == {"2026-03-01", "2026-03-03", "2026-03-04"}
+    assert sorted((r.check_key, r.check_date.day) for r in table.read().collect()) == [
+        ("id:1", 1), ("id:2", 5), ("id:3", 3), ("id:4", 4), ("id:5", 5)]
+
+
+def test_replaying_keyed_loads_changes_nothing(spark):
     target = spark.createDataFrame([(1, "a", "d1"), (2, "b", "d2"), (None, "n", "d1")], "id long, v string, day string")
     batch = spark.createDataFrame([(2, "c", "d2"), (3, "d", "d3"), (4, "e", "d1")], "id long, v string, day string")
     table = keyed.PartitionedTable(spark, new_workspace(spark, "test_replay") + "/t", "day", target.columns)
