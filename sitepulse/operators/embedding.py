@@ -4,8 +4,8 @@ The default embedder is lexical: tokens are maximal runs of Unicode letters
 or digits of the lowercased text, each token counts once into bucket
 ``int(md5(token)[:8], 16) % 384``, and the counts are scaled to unit length
 (a text without tokens gets zeros). It runs as an Arrow-batched column
-function: a narrow projection with no shuffle, each task hashing the tokens of
-its own rows with numpy counting the buckets.
+function: a narrow projection with no shuffle, where each distinct token of a batch is
+hashed once and numpy counts the buckets.
 
 Any other model plugs in through ``embed_with_provider``: a provider object
 with ``name``, ``dimension`` and ``embed(list[str]) -> list[list[float]]`` is
@@ -15,11 +15,12 @@ built once per task and fed Arrow batches of texts.
 from __future__ import annotations
 
 import hashlib
-import math
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,32 @@ from sitepulse.session import ship_package
 
 LEXICAL_MODEL = "lexical-md5-384"
 LEXICAL_DIMENSION = 384
-TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+TOKEN = regex.compile(r"[\p{L}\p{N}]+")
+#: The same on ASCII text, where Python's own engine is faster.
+ASCII_TOKEN = re.compile("[a-z0-9]+")
+
+
+class _Buckets(dict):
+    """Bucket of each token; a token is hashed when it is first asked for."""
+
+    def __missing__(self, token: str) -> int:
+        bucket = self[token] = int.from_bytes(hashlib.md5(token.encode("utf-8")).digest()[:4], "big") % LEXICAL_DIMENSION
+        return bucket
+
+
+def lexical_matrix(texts: list[str]) -> np.ndarray:
+    """One unit-length row of token counts per text; each distinct token is hashed once."""
+    buckets = _Buckets()
+    found, lengths = [], []
+    for text in texts:
+        lower = text.lower()
+        tokens = (ASCII_TOKEN if lower.isascii() else TOKEN).findall(lower)
+        found.extend(map(buckets.__getitem__, tokens))
+        lengths.append(len(tokens))
+    cells = np.repeat(np.arange(len(texts)) * LEXICAL_DIMENSION, lengths) + np.array(found, dtype=np.int64)
+    counts = np.bincount(cells, minlength=len(texts) * LEXICAL_DIMENSION).reshape(-1, LEXICAL_DIMENSION).astype(np.float64)
+    norms = np.sqrt((counts * counts).sum(axis=1, keepdims=True))
+    return np.divide(counts, norms, out=counts, where=norms > 0)
 
 
 class LexicalProvider:
@@ -38,30 +64,15 @@ class LexicalProvider:
     name = LEXICAL_MODEL
     dimension = LEXICAL_DIMENSION
 
-    def __init__(self):
-        self._token = regex.compile(TOKEN_PATTERN)
-
     def embed(self, texts: list[str]) -> list[list[float]]:
-        out = []
-        for text in texts:
-            v = np.zeros(self.dimension, dtype=np.float64)
-            for tok in self._token.findall((text or "").lower()):
-                v[int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16) % self.dimension] += 1
-            norm = math.sqrt(float((v * v).sum()))
-            out.append((v / norm if norm > 0 else v).tolist())
-        return out
-
-
-_PROVIDER: LexicalProvider | None = None
-
-
-@F.pandas_udf(T.ArrayType(T.FloatType()))
-def _lexical_vectors(texts: pd.Series) -> pd.Series:
-    global _PROVIDER
-    if _PROVIDER is None:
-        _PROVIDER = LexicalProvider()
-    vectors = _PROVIDER.embed([t if isinstance(t, str) else "" for t in texts.tolist()])
-    return pd.Series([np.asarray(v, dtype=np.float32) for v in vectors])
+        return lexical_matrix([text or "" for text in texts]).tolist()
+
+
+@F.arrow_udf(T.ArrayType(T.FloatType()))
+def _lexical_vectors(texts: pa.Array) -> pa.Array:
+    vectors = lexical_matrix(texts.fill_null("").to_pylist()).astype(np.float32)
+    offsets = np.arange(len(texts) + 1, dtype=np.int32) * LEXICAL_DIMENSION
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(vectors.ravel()))
 
 
 def lexical_vector(text: Column) -> Column:

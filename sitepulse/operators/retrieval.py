@@ -1,45 +1,39 @@
 """Exact nearest-neighbour search of question vectors against stored points,
 and turning the hits into answer context.
 
-Search is a blocked matrix product. Points are hashed into blocks of about
-``POINTS_PER_BLOCK`` and questions into blocks of about
-``QUESTIONS_PER_BLOCK``; each (point block,
-question block) pair meets in one co-grouped task (questions are copied to
-every point block and points to every question block), where numpy scores
-the block and keeps only each question's top k. A final window per question
-keeps the overall top k. No task ever holds more than one block of each side,
-and no pair of rows is materialized as a Spark row.
+The stored points stay where they are. Questions go to them in blocks of bounded
+size: every task that reads points has the whole block, scores its points against it
+as a matrix product and keeps each question's top k in place. Only these hits are
+shuffled, to the overall top k of each question.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitepulse.functions import serialize
 from sitepulse.operators import documents
-from sitepulse.session import ship_package
+from sitepulse.session import new_workspace, ship_package
+from sitepulse.sinks.tables import read_table, write_table
 
-# Decimals kept in similarity scores (see ``_block_top_k``).
+# Decimals kept in similarity scores (see ``_top_k_in_place``).
 SCORE_DECIMALS = 12
-# Points and questions per block; a block pair scores at most their product.
-POINTS_PER_BLOCK = 20_000
-QUESTIONS_PER_BLOCK = 500
-
-HIT_SCHEMA = T.StructType(
-    [
-        T.StructField("question_id", T.LongType()),
-        T.StructField("point_id", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-    ]
-)
+# Questions sent to the points at once (12 MB of 384 numbers each), and points scored at once.
+QUESTIONS_PER_BLOCK = 4_000
+POINTS_PER_STEP = 1_000
+
+HIT_TYPE = "question_id long, point_id string, score double"
 
 
 def usable_vector(v: Column) -> Column:
@@ -51,50 +45,64 @@ def usable_vector(v: Column) -> Column:
     )
 
 
-def _block_top_k(k: int):
-    def score(points: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
-        if points.empty or questions.empty:
-            return pd.DataFrame(
-                {
-                    "question_id": pd.Series([], dtype="int64"),
-                    "point_id": pd.Series([], dtype="object"),
-                    "score": pd.Series([], dtype="float64"),
-                }
-            )
-        pm = np.stack(points["vector"].to_numpy()).astype(np.float64)
-        qm = np.stack(questions["vector"].to_numpy()).astype(np.float64)
-        dots = qm @ pm.T
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scores = dots / np.outer(np.sqrt((qm * qm).sum(axis=1)), np.sqrt((pm * pm).sum(axis=1)))
-        # Mathematically equal similarities can differ in the last bits with
-        # the order of summation; rounding to 12 decimals makes them equal, so
-        # they are ordered by point id as ties.
-        scores = np.round(scores, SCORE_DECIMALS)
-        pids = points["point_id"].to_numpy()
-        order_ids = np.argsort(pids, kind="stable")
-        rank_of_id = np.empty(len(pids), dtype=np.int64)
-        rank_of_id[order_ids] = np.arange(len(pids))
-        qids, hit_ids, hit_scores = [], [], []
-        for row, qid in enumerate(questions["question_id"].to_numpy()):
-            s = scores[row]
-            if len(s) > k:
-                cut = np.partition(s, len(s) - k)[len(s) - k]
-                idx = np.nonzero(s >= cut)[0]
-            else:
-                idx = np.arange(len(s))
-            idx = idx[np.lexsort((rank_of_id[idx], -s[idx]))][:k]
-            qids.extend([qid] * len(idx))
-            hit_ids.extend(pids[idx].tolist())
-            hit_scores.extend(s[idx].tolist())
-        return pd.DataFrame(
-            {
-                "question_id": np.asarray(qids, dtype=np.int64),
-                "point_id": pd.Series(hit_ids, dtype="object"),
-                "score": np.asarray(hit_scores, dtype=np.float64),
-            }
+def _best(hits: tuple[np.ndarray, np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k hits of each question with the highest score; equal scores go by point id."""
+    questions, points, scores = hits
+    order = np.lexsort((np.unique(points, return_inverse=True)[1], -scores, questions))
+    ordered = questions[order]
+    kept = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
+    return questions[kept], points[kept], scores[kept]
+
+
+def _top_k_in_place(block, k: int, n_match: int):
+    """Each question's best points of one partition.
+
+    Mathematically equal similarities can differ in the last bits with the order of
+    summation; rounding makes them equal, so they are ordered by point id as ties.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vectors, matches = block.value
+        held = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=object), np.zeros(0))
+        for batch in batches:
+            for points in (batch.slice(at, POINTS_PER_STEP) for at in range(0, batch.num_rows, POINTS_PER_STEP)):
+                stored = points.column("vector").flatten().to_numpy().reshape(points.num_rows, -1).astype(np.float64)
+                stored /= np.sqrt((stored * stored).sum(axis=1, keepdims=True))
+                scores = np.round(vectors @ stored.T, SCORE_DECIMALS)
+                for i in range(n_match):
+                    wanted, place = matches[i]
+                    have = pc.fill_null(pc.index_in(points.column(f"m{i}"), value_set=wanted), -1).to_numpy()
+                    scores[place[:, None] != have] = -np.inf
+                # Nothing below a question's k-th best of this step can be a hit.
+                last = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(ids), -1e9)
+                question, point = np.nonzero((scores >= last[:, None]) & (scores > -np.inf))
+                found = (question, points.column("point_id").to_numpy(zero_copy_only=False)[point], scores[question, point])
+                held = _best(tuple(np.concatenate(pair) for pair in zip(held, found)), k)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[held[0]]), pa.array(held[1], pa.string()), pa.array(held[2])], ["question_id", "point_id", "score"]
         )
 
-    return score
+    return search
+
+
+def _question_blocks(questions: DataFrame, n_match: int, size: int) -> Iterator[tuple[int, tuple]]:
+    """Vector length and content of each block: ids, unit vectors and the values to match."""
+    spark = questions.sparkSession
+    path = new_workspace(spark, "questions")
+    write_table(questions, path)
+    stored = read_table(spark, path)
+    for length, n in sorted(tuple(r) for r in stored.groupBy(F.size("vector")).count().collect()):
+        parts = math.ceil(n / size)
+        for part in range(parts):
+            rows = stored.filter((F.size("vector") == length) & (F.pmod(F.xxhash64("question_id"), F.lit(parts)) == part)).toArrow()
+            if not len(rows):
+                continue
+            vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
+            matches = []
+            for i in range(n_match):
+                coded = rows[f"m{i}"].combine_chunks().dictionary_encode()
+                matches.append((coded.dictionary, pc.fill_null(coded.indices, -2).to_numpy()))
+            yield length, (rows["question_id"].to_numpy(), vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True)), matches)
 
 
 def cosine_top_k(
@@ -102,7 +110,6 @@ def cosine_top_k(
     points: DataFrame,
     k: int,
     match: list[tuple[str, str]] | None = None,
-    points_per_block: int = POINTS_PER_BLOCK,
     questions_per_block: int = QUESTIONS_PER_BLOCK,
 ) -> DataFrame:
     """Top k points per question by cosine similarity, exact.
@@ -111,41 +118,31 @@ def cosine_top_k(
     ``point_id`` and ``vector``. Only points with a usable vector of the
     question's length are candidates, and a question whose own vector is null or
     all zero gets no hits. ``match`` pairs (question column, point
-    column) that must be equal, such as a source-table filter. Ties go to the
-    smaller point id; scores are rounded to ``SCORE_DECIMALS`` decimals so that
-    equal similarities tie regardless of summation order. Returns
+    column) that must be equal, such as a source-table filter; null equals nothing. Ties go to
+    the smaller point id; scores are rounded to ``SCORE_DECIMALS`` decimals so that
+    equal similarities tie regardless of summation order. The driver holds one block of
+    questions at a time; each block's hits are written before the next is sent. Returns
     question_id, hit_rank, point_id, score.
     """
-    ship_package(questions.sparkSession)
+    spark = questions.sparkSession
+    ship_package(spark)
     match = match or []
-    q_cols = [q for q, _ in match]
-    p_cols = [p for _, p in match]
-    q = questions.filter(usable_vector(F.col("vector"))).select(
-        "question_id", "vector", *[F.col(c).alias(f"_m{i}") for i, c in enumerate(q_cols)]
-    ).withColumn("_dim", F.size("vector"))
-    p = points.filter(usable_vector(F.col("vector"))).select(
-        "point_id", "vector", *[F.col(c).alias(f"_m{i}") for i, c in enumerate(p_cols)]
-    ).withColumn("_dim", F.size("vector"))
-    n_points, n_questions = p.count(), q.count()
-    pb = max(1, math.ceil(n_points / points_per_block))
-    qb = max(1, math.ceil(n_questions / questions_per_block))
-    p = p.withColumn("_pb", F.pmod(F.xxhash64("point_id"), F.lit(pb))).withColumn(
-        "_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))
+    asked = questions.filter(usable_vector(F.col("vector"))).select(
+        "question_id", "vector", *[F.col(q).alias(f"m{i}") for i, (q, _) in enumerate(match)]
     )
-    q = q.withColumn("_qb", F.pmod(F.xxhash64("question_id"), F.lit(qb))).withColumn(
-        "_pb", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)))
-    )
-    keys = ["_dim", "_pb", "_qb", *[f"_m{i}" for i in range(len(match))]]
-    block_hits = (
-        p.groupBy(*keys)
-        .cogroup(q.groupBy(*keys))
-        .applyInPandas(
-            lambda pts, qs: _block_top_k(k)(pts, qs), HIT_SCHEMA
-        )
+    stored = points.filter(usable_vector(F.col("vector"))).select(
+        "point_id", "vector", *[F.col(p).alias(f"m{i}") for i, (_, p) in enumerate(match)]
     )
+    path = new_workspace(spark, "hits")
+    write_table(spark.createDataFrame([], HIT_TYPE), path)
+    for length, content in _question_blocks(asked, len(match), questions_per_block):
+        block = spark.sparkContext.broadcast(content)
+        same_length = stored.filter(F.size("vector") == length)
+        write_table(same_length.mapInArrow(_top_k_in_place(block, k, len(match)), HIT_TYPE), path, mode="append")
+        block.unpersist()
     w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("point_id").asc())
     return (
-        block_hits.withColumn("hit_rank", F.row_number().over(w))
+        read_table(spark, path).withColumn("hit_rank", F.row_number().over(w))
         .filter(F.col("hit_rank") <= k)
         .select("question_id", "hit_rank", "point_id", "score")
     )
@@ -226,6 +223,30 @@ def lookup_exact_rows(hits: DataFrame, marts: dict[str, DataFrame]) -> DataFrame
     )
 
 
+#: Words of a question that can name a site: letters with their marks, digits, hyphens and underscores.
+SITE_WORD = r"[\p{L}\p{M}\p{Nd}_-]+"
+
+
+def retrieval_quality(questions: DataFrame, hits: DataFrame, sites: DataFrame) -> DataFrame:
+    """For each question that names sites, how many of its hits are about them, and the first one's rank.
+
+    A question names a site if one of its lower-cased words is the site's name. Words meet
+    names in an equality join, so the work does not grow with questions times sites.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("question"), F.lit(SITE_WORD), F.lit(0)))
+    named = questions.select("question_id", F.explode(words).alias("website_name")).join(
+        sites.select("website_name").distinct(), "website_name"
+    )
+    matching = hits.join(named, ["question_id", "website_name"]).groupBy("question_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n"), F.min("hit_rank").cast("int").alias("first_match_rank")
+    )
+    return (
+        named.groupBy("question_id").agg(F.array_sort(F.collect_set("website_name")).alias("named_sites"))
+        .join(matching, "question_id", "left")
+        .select("question_id", "named_sites", F.coalesce("n", F.lit(0)).alias("matching_hits"), "first_match_rank")
+    )
+
+
 NO_DATA_MESSAGE = "No matching monitoring data was found."
 BLOCK_SEPARATOR = "\n\n---\n\n"
 CONTEXT_HITS = 5

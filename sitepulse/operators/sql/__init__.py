@@ -297,10 +297,11 @@ SELECT CAST(checked_at AS DATE) AS check_date, count(*) AS n_rows,
 FROM t WHERE checked_at IS NOT NULL GROUP BY 1
 """
 
-BRONZE_INCREMENTAL_LOAD = _chain(
+_DAILY_LOADS = (
     "CAST(CAST(received_at AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'",
     f"SELECT * EXCLUDE (taken) FROM ({_STRICT_TAKEN}) WHERE taken",
-) + "\nSELECT * FROM bronze"
+)
+BRONZE_INCREMENTAL_LOAD = _chain(*_DAILY_LOADS) + "\nSELECT * FROM bronze"
 
 SCAN_INCREMENTAL = f"""
 WITH cur AS (SELECT {_ts('2026-05-15 00:00:00')} AS c),
@@ -609,3 +610,21 @@ SELECT check_date, count(*) AS n_rows, count_if(missed) AS n_missed,
   max(CASE WHEN missed THEN behind END) / 1e6 AS needed_lag_s
 FROM complete GROUP BY check_date
 """
+
+LATE_DATA_REPAIR_RUN = (
+    _chain()
+    + ",\n"
+    + _prefixed_chain_body("old_", *_DAILY_LOADS)
+    + """,
+old_rows AS (SELECT check_date, count(*) AS n FROM old_bronze GROUP BY check_date),
+new_rows AS (SELECT check_date, count(*) AS n FROM bronze GROUP BY check_date),
+old_days AS (SELECT check_date, count(*) AS n, count_if(is_error) AS errors FROM old_fact GROUP BY check_date),
+new_days AS (SELECT check_date, count(*) AS n, count_if(is_error) AS errors FROM fact GROUP BY check_date)
+SELECT check_date, coalesce(o.n, 0) AS bronze_rows_before, r.n AS bronze_rows_after,
+  coalesce(a.n, 0) AS total_checks_before, b.n AS total_checks_after,
+  coalesce(a.errors, 0) AS total_errors_before, b.errors AS total_errors_after
+FROM new_rows r LEFT JOIN old_rows o USING (check_date) LEFT JOIN old_days a USING (check_date)
+JOIN new_days b USING (check_date)
+WHERE coalesce(o.n, 0) < r.n
+"""
+)

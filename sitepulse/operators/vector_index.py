@@ -117,6 +117,28 @@ def staleness(stored: DataFrame, current_docs: DataFrame) -> DataFrame:
     )
 
 
+def changes(stored: DataFrame, docs: DataFrame, indexed_at: datetime) -> DataFrame:
+    """What a sync of ``stored`` points with current documents does with each point id.
+
+    ``kept`` if the text is the same, ``replaced`` if not, ``added`` if only a document
+    has the id, ``removed`` if only a point has it. ``indexed_at`` is the point's time after
+    the sync, null once it is removed. Vectors are not read.
+    """
+    old = stored.select("point_id", F.struct("source_table", "doc_type", "text", "indexed_at").alias("old"))
+    new = docs.select("point_id", F.struct("source_table", "doc_type", "text").alias("new"))
+    change = (
+        F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "added")
+        .when(F.col("old.text") == F.col("new.text"), "kept").otherwise("replaced")
+    )
+    return old.join(new, "point_id", "full_outer").withColumn("change", change).select(
+        "point_id",
+        *[F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in ("source_table", "doc_type")],
+        "change",
+        F.when(F.col("change") == "kept", F.col("old.indexed_at"))
+        .when(F.col("change") != "removed", F.lit(indexed_at).cast("timestamp")).alias("indexed_at"),
+    )
+
+
 def point_ids(points: DataFrame) -> DataFrame:
     """Distinct point ids with their unsigned 64-bit numeric id."""
     return points.select("point_id").distinct().select("point_id", point_id_number(F.col("point_id")).alias("id"))

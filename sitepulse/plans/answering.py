@@ -112,3 +112,11 @@ def question_answering_batch_job(spark: SparkSession, source_dir: str) -> DataFr
     path = new_workspace(spark, "question_answering_batch") + "/answers"
     write_table(answers, path)
     return read_table(spark, path)
+
+
+def retrieval_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the hits of each question that names sites are about those sites, written as a table."""
+    r = retrieve(spark, source_dir, "retrieval_quality_report")
+    path = new_workspace(spark, "retrieval_quality_report") + "/evaluation"
+    write_table(retrieval.retrieval_quality(r.questions, r.hits, r.marts["gold_website_rankings"]), path)
+    return read_table(spark, path)

@@ -9,6 +9,8 @@ see the same stored values.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from sitepulse.operators import documents, embedding, vector_index
 from sitepulse.operators.gold import GOLD_MARTS
 from sitepulse.plans.standard import standard_fact, table
+from sitepulse.plans.warehouse import incremental_models
 from sitepulse.session import new_workspace, utc
 from sitepulse.sinks.keyed import PartitionedTable
 from sitepulse.sinks.tables import publish_text, read_table, write_table
@@ -45,14 +48,16 @@ def gold_docs(spark: SparkSession, source_dir: str, job: str,
     return documents.gold_documents(catalog, marts or stored_marts(spark, source_dir, job))
 
 
+def embedded_points(docs: DataFrame, indexed_at) -> DataFrame:
+    """Documents embedded by the lexical embedder, in the collection's layout."""
+    return vector_index.as_points(embedding.lexical_embed(docs, "point_id", "text", DIMENSION), EMBED_MODEL, indexed_at)
+
+
 def embedded_gold_points(spark: SparkSession, source_dir: str, job: str, *, indexed_at,
                          marts: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Gold documents embedded by the lexical embedder, in the collection's layout."""
-    docs = gold_docs(spark, source_dir, job, marts)
-    embedded = embedding.lexical_embed(docs, "point_id", "text", DIMENSION)
-    # Stored, so that no later step embeds a document again.
+    """All gold documents as points, stored so that no later step embeds a document again."""
     path = new_workspace(spark, job) + "/points"
-    write_table(vector_index.as_points(embedded, EMBED_MODEL, indexed_at), path)
+    write_table(embedded_points(gold_docs(spark, source_dir, job, marts), indexed_at), path)
     return read_table(spark, path)
 
 
@@ -128,7 +133,7 @@ def build_collection(spark: SparkSession, source_dir: str, root: str, job: str,
     """Write a fresh collection of all gold documents at ``root`` and record
     its embedder. Equal inputs and ``indexed_at`` give equal collections; the
     build fails if any document lacks a vector of the right size."""
-    points = embedded_gold_points(spark, source_dir, job, indexed_at=indexed_at, marts=marts)
+    points = embedded_points(gold_docs(spark, source_dir, job, marts), indexed_at)
     checked = vector_index.require_dimension(points, DIMENSION)
     write_table(checked, root, ["source_table"])
     publish_text(
@@ -153,3 +158,42 @@ def gold_index_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     fresh = valid.filter(F.col("source_table").isin(list(GOLD_MARTS))).dropDuplicates(["point_id"])
     coll.replace_partitions(fresh, list(GOLD_MARTS))
     return coll.read().groupBy("source_table", "doc_type").agg(F.count(F.lit(1)).alias("n_points"))
+
+
+#: When the points of the first scheduled model run were written, and when the second run's changes are.
+FIRST_INDEXED_AT, SYNCED_AT = utc("2026-05-01T00:00:00"), utc("2026-06-10T00:00:00")
+
+
+def sync_collection(
+    spark: SparkSession, collection: PartitionedTable, docs: DataFrame, indexed_at, workspace: str,
+    embed: Callable[[DataFrame, datetime], DataFrame] = embedded_points,
+) -> DataFrame:
+    """Bring a collection up to date with ``docs``, embedding only new and changed ones.
+
+    ``embed`` turns documents into points of the collection's layout. Source tables
+    without a change keep their files; in the others, points of unchanged documents are
+    copied with their vectors. The report of ``vector_index.changes`` is written first
+    and returned, with the time each point was last written.
+    """
+    write_table(vector_index.changes(collection.read(), docs, indexed_at), f"{workspace}/changes")
+    report = read_table(spark, f"{workspace}/changes")
+    changed = report.filter("change <> 'kept'")
+    tables = [r[0] for r in changed.select("source_table").distinct().collect()]
+    if tables:
+        wanted = changed.filter("change <> 'removed'").select("point_id")
+        fresh = embed(docs.join(wanted, "point_id", "left_semi"), indexed_at)
+        # Embedded once, though the table's new content is staged and then moved.
+        write_table(vector_index.require_dimension(fresh, DIMENSION), f"{workspace}/fresh")
+        kept = collection.read().filter(F.col("source_table").isin(tables)).join(changed.select("point_id"), "point_id", "left_anti")
+        collection.replace_partitions(kept.unionByName(read_table(spark, f"{workspace}/fresh")), tables)
+    return report
+
+
+def index_change_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Index the marts of one model run, then sync the collection with the next run's marts."""
+    job = "index_change_sync"
+    before, after = ({m: run[m] for m in GOLD_MARTS} for run in incremental_models(spark, source_dir, job))
+    workspace = new_workspace(spark, job)
+    build_collection(spark, source_dir, f"{workspace}/collection", job, indexed_at=FIRST_INDEXED_AT, marts=before)
+    collection = PartitionedTable(spark, f"{workspace}/collection", "source_table", vector_index.COLLECTION_COLUMNS)
+    return sync_collection(spark, collection, gold_docs(spark, source_dir, job, after), SYNCED_AT, workspace)

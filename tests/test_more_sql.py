@@ -1,7 +1,7 @@
 import pytest
 
 from sitepulse.operators import sql as ref
-from sitepulse.plans import answering, availability, indexing, ingest, warehouse
+from sitepulse.plans import answering, availability, indexing, ingest, repair, warehouse
 
 from compare import assert_same, duck
 
@@ -44,6 +44,7 @@ CASES = [
     ("site_availability_windows", availability.site_availability_windows_job, ref.SITE_AVAILABILITY_WINDOWS),
     ("concurrent_outages", availability.concurrent_outages_job, ref.CONCURRENT_OUTAGES),
     ("monthly_site_availability", availability.monthly_site_availability_job, ref.MONTHLY_SITE_AVAILABILITY),
+    ("late_data_repair_run", repair.late_data_repair_run_job, ref.LATE_DATA_REPAIR_RUN),
     ("latency_trends", warehouse.latency_trends_job, ref.LATENCY_TRENDS),
     ("error_remedy_report", warehouse.error_remedy_report_job, ref.ERROR_REMEDY_REPORT),
     ("lagged_merge_missed_report", ingest.lagged_merge_missed_report_job, ref.LAGGED_MERGE_MISSED_REPORT),

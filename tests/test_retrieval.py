@@ -52,3 +52,19 @@ def test_score_label_rounds_exact_binary_values(spark):
     df = spark.createDataFrame([(0.0625,), (1.0005,), (0.12345,), (-0.0005,)], "s double")
     got = [r[0] for r in df.select(retrieval.score_label("s")).collect()]
     assert got == ["0.063", "1.000", "0.123", "-0.001"]
+
+
+def test_questions_name_sites_by_whole_words(spark):
+    questions = spark.createDataFrame(
+        [(1, "Is ÉCLAIR up? éclair!"), (2, "why-not failed, not why"), (3, "café and api_v2"), (4, "nothing named"), (5, "API down")],
+        "question_id long, question string",
+    )
+    sites = spark.createDataFrame([(s,) for s in ("éclair", "why-not", "not", "cafe", "café", "api", "api_v2", None)], "website_name string")
+    hits = spark.createDataFrame(
+        [(1, 1, None), (1, 2, "éclair"), (1, 3, "éclair"), (2, 1, "api"), (3, 1, "cafe"), (3, 2, "api_v2"), (4, 1, "api")],
+        "question_id long, hit_rank int, website_name string",
+    )
+    found = {r.question_id: tuple(r)[1:] for r in retrieval.retrieval_quality(questions, hits, sites).collect()}
+    assert found == {
+        1: (["éclair"], 2, 2), 2: (["not", "why-not"], 0, None), 3: (["api_v2", "café"], 1, 2), 5: (["api"], 0, None),
+    }
