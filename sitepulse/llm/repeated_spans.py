@@ -10,8 +10,9 @@ Within a group the windows are put into suffix order by fingerprints of their
 whole length. There the equal ones lie together, and the previous and next smaller
 positions among them tell whether a window has an earlier match, the threshold
 that a longest-previous-factor array is cut at. Later copies can be removed while
-the first is kept, or all copies. The windows of a very large group are aggregated
-by fingerprint instead, so no task holds the whole group.
+the first is kept, or all copies. A very large group is put into the same order by Spark,
+range by range, so no task holds the whole group; equal windows may then lie on both
+sides of a border, and one row per range tells what its neighbours end and begin with.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm.stored import store
@@ -137,13 +138,10 @@ def window_fingerprints(data: np.ndarray, length: int) -> np.ndarray:
     return (sums[span : span + n] - sums[:n]) * inverse
 
 
-def window_keys(
-    groups: np.ndarray, texts: list[bytes], lefts: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of each context: the context, the start relative to the anchor, and a key.
+def context_windows(texts: list[bytes], lefts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of each context: the context, the start relative to the anchor, and the fingerprint.
 
-    ``lefts`` are the bytes before the anchor. Windows have the same key if they are
-    equal, in the same group and start at the same distance from the anchor.
+    ``lefts`` are the bytes before the anchor.
     """
     sizes = np.array([len(t) for t in texts])
     marks = window_fingerprints(np.frombuffer(b"".join(texts), dtype=np.uint8), length)
@@ -152,9 +150,7 @@ def window_keys(
     owner = np.repeat(np.arange(len(texts)), counts)
     inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     start = inside - lefts[owner]
-    keys = marks[begins[owner] + inside]
-    keys ^= (groups[owner].view(np.uint64) + start.astype(np.uint64)) * PRIMES[1]
-    return owner, start, keys
+    return owner, start, marks[begins[owner] + inside]
 
 
 def repeated_windows(
@@ -165,7 +161,9 @@ def repeated_windows(
     Contexts come in the order of their first occurrence. Returns the context, the
     start of the window relative to the anchor, and whether the match is earlier.
     """
-    owner, start, keys = window_keys(groups, texts, lefts, length)
+    owner, start, keys = context_windows(texts, lefts, length)
+    # Equal windows match if they are of one group and start at the same distance from the anchor.
+    keys ^= (groups[owner].view(np.uint64) + start.astype(np.uint64)) * PRIMES[1]
     order = np.argsort(keys)
     ordered = keys[order]
     edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(keys) else np.zeros(0, dtype=int)
@@ -219,27 +217,71 @@ def _match_groups(length: int):
     return apply
 
 
+WINDOW_TYPE = "gram long, begin int, mark long, key long, place int"
+#: Order in which equal windows are neighbours, the first occurrence in front.
+WINDOW_ORDER = ("gram", "begin", "mark", "key", "place")
+
+
 def _list_windows(length: int, rows: int):
     """Every window of each context, from ``rows`` contexts at a time."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, rows) for at in range(0, batch.num_rows, rows)):
-                owner, start, keys = window_keys(
-                    part.column("gram").to_numpy(), part.column("bytes").to_pylist(),
-                    part.column("left").to_numpy().astype(np.int64), length,
+                owner, start, marks = context_windows(
+                    part.column("bytes").to_pylist(), part.column("left").to_numpy().astype(np.int64), length
                 )
+                gram, key, place = (part.column(c).to_numpy()[owner] for c in ("gram", "key", "place"))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(keys.view(np.int64)), pa.array(part.column("key").to_numpy()[owner]),
-                        pa.array(part.column("place").to_numpy()[owner]), pa.array(start.astype(np.int32)),
-                    ],
-                    ["window", "key", "place", "begin"],
+                    [pa.array(c) for c in (gram, start.astype(np.int32), marks.view(np.int64), key, place)], list(WINDOW_ORDER)
                 )
 
     return apply
 
 
+def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each window equals the one before it and the one after it; null at the ends of the partition."""
+    # The last row waits for the next batch, with what is known of the row before it.
+    waiting, before = None, None
+    for batch in (b for b in batches if b.num_rows):
+        table = pa.Table.from_batches([batch] if waiting is None else [waiting, batch]).combine_chunks()
+        gram, begin, mark = (table.column(c).to_numpy() for c in ("gram", "begin", "mark"))
+        same = (gram[1:] == gram[:-1]) & (begin[1:] == begin[:-1]) & (mark[1:] == mark[:-1])
+        known = pa.array([before, *same[:-1].tolist()] if len(same) else [], pa.bool_())
+        rows = table.slice(0, len(same)).append_column("as_before", known).append_column("as_after", pa.array(same))
+        yield from rows.to_batches()
+        waiting, before = table.slice(len(same)).to_batches()[0], bool(same[-1]) if len(same) else before
+    if waiting is not None:
+        yield pa.RecordBatch.from_arrays(
+            [*waiting.columns, pa.array([before], pa.bool_()), pa.array([None], pa.bool_())], [*waiting.schema.names, "as_before", "as_after"]
+        )
+
+
+def matches_in_order(windows: DataFrame, workspace: str) -> DataFrame:
+    """Windows that occur more than once, with ``earlier`` telling whether an equal one comes before.
+
+    Windows are dealt to partitions by range of their order, so very many equal ones fill
+    several partitions. Only the first and last row of each partition need its neighbours.
+    """
+    ordered = store(
+        windows.repartitionByRange(*WINDOW_ORDER).sortWithinPartitions(*WINDOW_ORDER)
+        .mapInArrow(_compare_neighbours, f"{WINDOW_TYPE}, as_before boolean, as_after boolean"),
+        f"{workspace}/ordered",
+    )
+    at_border = F.col("as_before").isNull() | F.col("as_after").isNull()
+    window = F.struct("gram", "begin", "mark")
+    # At most two rows a partition, in the order of the partitions.
+    across = Window.orderBy(*WINDOW_ORDER)
+    borders = ordered.filter(at_border).select(
+        *WINDOW_ORDER,
+        F.coalesce("as_before", F.lag(window).over(across) == window, F.lit(False)).alias("as_before"),
+        F.coalesce("as_after", F.lead(window).over(across) == window, F.lit(False)).alias("as_after"),
+    )
+    return ordered.filter(~at_border).unionByName(borders).filter("as_before or as_after").select(
+        "key", "place", "begin", F.col("as_before").alias("earlier")
+    )
+
+
 def repeated_spans(texts: DataFrame, workspace: str, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
     """Spans to remove from each text: ``(key, spans)`` with begin and end in bytes.
 
@@ -297,19 +339,10 @@ def _context_matches(texts: DataFrame, contexts: DataFrame, workspace: str, leng
         around.filter("not large").drop("large").repartition("gram").sortWithinPartitions("gram", "key", "place")
         .mapInArrow(_match_groups(length), MATCH_TYPE)
     )
-    # Equal windows of a large group are counted before they are moved, and the join can be split.
-    windows = around.filter("large").drop("large").mapInArrow(
-        _list_windows(length, TILE), "window long, key long, place int, begin int"
-    )
-    shared = store(
-        windows.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first"))
-        .filter("n > 1").select("window", "first"),
-        f"{workspace}/windows",
+    windows = around.filter("large").drop("large").mapInArrow(_list_windows(length, TILE), WINDOW_TYPE)
+    return small.unionByName(
+        matches_in_order(windows, workspace).select("key", "place", "begin", (F.col("begin") + length).alias("end"), "earlier")
     )
-    return small.unionByName(windows.join(shared, "window").select(
-        "key", "place", "begin", (F.col("begin") + length).alias("end"),
-        (F.struct("key", "place") != F.col("first")).alias("earlier"),
-    ))
 
 
 REMOVAL_TYPE = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
