@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.ragged import offsets_of, text_slices
+from sitepulse.llm.ragged import offsets_of, release_memory, similar_slices, text_slices
 
 #: Byte runs are hashed to this many buckets.
 BUCKETS = 1 << 16
@@ -163,6 +163,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array([language] * len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(total[used])],
             ["lang", "bucket", "n"],
         )
+    release_memory()
 
 
 def train(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> Model:
@@ -229,15 +230,16 @@ def label_language(texts: Column, model: Model, penalty: float = SWITCH_PENALTY)
     @F.arrow_udf(LABEL_TYPE)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spans_type = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())]))
+        fields = [("lang_pred", pa.string()), ("score", pa.float64()), ("spans", spans_type)]
         for batch in batches:
-            columns: tuple[list, list, list] = ([], [], [])
-            for part in text_slices(batch, SLICE_BYTES):
-                for column, values in zip(columns, _label(model, part, penalty)):
-                    column.extend(values)
-            yield pa.StructArray.from_arrays(
-                [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.float64()), pa.array(columns[2], spans_type)],
-                ["lang_pred", "score", "spans"],
-            )
+            # Texts of similar length go together: a slice takes as many steps as its longest text has words.
+            places, parts = [np.zeros(0, dtype=np.int64)], [pa.array([], pa.struct(fields))]
+            for at, part in similar_slices(batch, SLICE_BYTES):
+                places.append(at)
+                columns = zip(_label(model, part, penalty), fields)
+                parts.append(pa.StructArray.from_arrays([pa.array(c, kind) for c, (_, kind) in columns], [n for n, _ in fields]))
+            yield pa.concat_arrays(parts).take(pa.array(np.argsort(np.concatenate(places))))
+        release_memory()
 
     return apply(texts)
 

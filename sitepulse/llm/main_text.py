@@ -68,9 +68,11 @@ UNWANTED_WORDS = frozenset(
 WANTED_WORDS = frozenset("article articlebody content entry main post story text".split())
 WORD_EVIDENCE = {True: 3.0, False: -20.0}
 
-#: An element that holds this share of a page's text wraps the page, unless so many characters
-#: lie beside it in an element that speaks for content.
-WRAPPER_SHARE, MARKED_CHARS = 0.75, 100
+#: So many characters in an element that speaks for content show that what lies beside it is no wrapper.
+MARKED_CHARS = 100
+#: What speaks against an element is multiplied by the share of text beside it to this power: little
+#: is left where it holds most of the text, nearly all where it is a small part.
+WRAPPER_POWER = 2
 #: What is a part of a page however much of the text it holds; only an article in it tells otherwise.
 PART_TAGS = frozenset("nav footer aside menu button dialog header".split())
 PART_WORDS = frozenset("consent cookie cookies gdpr modal popup".split())
@@ -123,27 +125,28 @@ def _own_chars(elements: list[Element]) -> list[int]:
 def clear_wrappers(elements: list[Element]) -> None:
     """Take back what speaks against elements that wrap the page or its article.
 
-    The first element is the page; every other one comes after its parent.
+    The less text lies beside an element, the less its looks count. The first element is the page; every other one comes after its parent.
     """
     suspects = [i for i, e in enumerate(elements) if e.suspect]
-    own, total = _own_chars(elements), [e.chars for e in elements]
+    own = _own_chars(elements)
+    # Text of the page's fixed parts, such as its footer, says nothing about what wraps the rest.
+    fixed = [e.suspect and (e.tag in PART_TAGS or bool(e.unwanted & PART_WORDS)) for e in elements]
+    total = [0 if part else e.chars for part, e in zip(fixed, elements)]
+    around, marked = [0] * len(elements), set()
+    for i, element in enumerate(elements):
+        around[i] = i if element.suspect else around[element.parent]
+        if element.as_wrapper > 0 and own[i] >= MARKED_CHARS:
+            marked.add(around[i])
     for i in range(len(elements) - 1, 0, -1):
-        total[elements[i].parent] += total[i]
-    wide = [i for i in suspects if total[i] and total[i] >= WRAPPER_SHARE * total[0]]
-    if wide:
-        # Wrappers of the page lie in one another. One that has marked text beside it is a part of the page.
-        around, marked = [0] * len(elements), set()
-        for i, element in enumerate(elements):
-            around[i] = i if element.suspect else around[element.parent]
-            if element.as_wrapper > 0 and own[i] >= MARKED_CHARS:
-                marked.add(around[i])
-        region = 0
-        for i in wide:
-            if region in marked or elements[i].tag in PART_TAGS or elements[i].unwanted & PART_WORDS:
-                break
-            region = i
-            elements[i].evidence = elements[i].as_wrapper
-        own = _own_chars(elements)
+        if not fixed[i]:
+            total[elements[i].parent] += total[i]
+    for i in suspects:
+        region = around[elements[i].parent]
+        # With marked text beside it, an element is a part of the page however much it holds.
+        if total[i] and not fixed[i] and region not in marked:
+            beside = 1 - total[i] / total[region]
+            elements[i].evidence = elements[i].as_wrapper + (elements[i].evidence - elements[i].as_wrapper) * beside**WRAPPER_POWER
+    own = _own_chars(elements)
     # An article counts less the more boilerplate it seems to lie in, so that no comment or
     # teaser passes for the article of the page.
     depth, best, weight = [0] * len(elements), 0, float(own[0])

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
 from sitepulse.llm.ragged import offsets_of, text_slices
-from sitepulse.llm.word_bpe import SLICE_BYTES, worker_encoder
+from sitepulse.llm.word_bpe import SLICE_BYTES, task_encoder
 
 #: Full sequences cut from documents are numbered from here on, by task.
 TASK_SHIFT = 40
@@ -126,40 +126,40 @@ def cut_documents(texts: Column, vocabulary: str, end_id: int, capacity: int) ->
 
     @F.arrow_udf(CUT_TYPE)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = worker_encoder(vocabulary)
-        context = TaskContext.get()
-        task = context.partitionId() if context else 0
-        seen, windows = np.zeros(capacity, dtype=np.int64), 0
-        for batch in batches:
-            parts = []
-            for texts in text_slices(batch, SLICE_BYTES):
-                ids, offsets = encoder.encode(texts)
-                ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-                offsets = offsets.astype(np.int64) + np.arange(len(offsets))
-                raw, lengths = memoryview(ids).cast("B"), np.diff(offsets)
-                full, tails = lengths // capacity, lengths % capacity
-                crcs = [
-                    zlib.crc32(raw[4 * at : 4 * (at + capacity)])
-                    for start, n in zip(offsets[:-1][full > 0].tolist(), full[full > 0].tolist())
-                    for at in range(start, start + n * capacity, capacity)
-                ]
-                tail_ids = [raw[4 * (end - n) : 4 * end] for end, n in zip(offsets[1:].tolist(), tails.tolist())]
-                first = offsets_of(full)
-                parts.append(pa.StructArray.from_arrays(
-                    [
-                        pa.array(lengths),
-                        pa.array(np.full(len(lengths), task, dtype=np.int64)),
-                        pa.array(first[:-1] + windows),
-                        pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(crcs, pa.int64())),
-                        pa.array(tails.astype(np.int32)),
-                        pa.array(_nth_of_equal(tails, seen)),
-                        pa.array([zlib.crc32(x) for x in tail_ids], pa.int64()),
-                        pa.array([bytes(x) for x in tail_ids], pa.binary()),
-                    ],
-                    fields=_arrow_fields(),
-                ))
-                windows += int(first[-1])
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(_arrow_fields()))
+        with task_encoder(vocabulary) as encoder:
+            context = TaskContext.get()
+            task = context.partitionId() if context else 0
+            seen, windows = np.zeros(capacity, dtype=np.int64), 0
+            for batch in batches:
+                parts = []
+                for texts in text_slices(batch, SLICE_BYTES):
+                    ids, offsets = encoder.encode(texts)
+                    ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+                    offsets = offsets.astype(np.int64) + np.arange(len(offsets))
+                    raw, lengths = memoryview(ids).cast("B"), np.diff(offsets)
+                    full, tails = lengths // capacity, lengths % capacity
+                    crcs = [
+                        zlib.crc32(raw[4 * at : 4 * (at + capacity)])
+                        for start, n in zip(offsets[:-1][full > 0].tolist(), full[full > 0].tolist())
+                        for at in range(start, start + n * capacity, capacity)
+                    ]
+                    tail_ids = [raw[4 * (end - n) : 4 * end] for end, n in zip(offsets[1:].tolist(), tails.tolist())]
+                    first = offsets_of(full)
+                    parts.append(pa.StructArray.from_arrays(
+                        [
+                            pa.array(lengths),
+                            pa.array(np.full(len(lengths), task, dtype=np.int64)),
+                            pa.array(first[:-1] + windows),
+                            pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(crcs, pa.int64())),
+                            pa.array(tails.astype(np.int32)),
+                            pa.array(_nth_of_equal(tails, seen)),
+                            pa.array([zlib.crc32(x) for x in tail_ids], pa.int64()),
+                            pa.array([bytes(x) for x in tail_ids], pa.binary()),
+                        ],
+                        fields=_arrow_fields(),
+                    ))
+                    windows += int(first[-1])
+                yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(_arrow_fields()))
 
     return apply(texts)
 

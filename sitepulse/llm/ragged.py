@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,31 @@ def take_rows(flat: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[
     return flat[source], out
 
 
+def similar_slices(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Like ``text_slices``, with texts of similar length together: their places, and the texts."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    order = np.argsort(sizes, kind="stable")
+    ends, start = np.cumsum(sizes[order]), 0
+    while start < len(order):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + slice_bytes, side="right")))
+        places = order[start:stop]
+        yield places, pc.fill_null(texts.take(pa.array(places)), "")
+        start = stop
+
+
+def release_memory() -> None:
+    """Give memory that a task no longer uses back to the system.
+
+    A Python worker lives on after its task and may idle beside those of other stages.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     """Runs of consecutive texts of about ``slice_bytes`` each; nulls become empty texts.
 

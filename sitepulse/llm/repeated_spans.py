@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitepulse.llm.ragged import release_memory
 from sitepulse.llm.stored import store
 
 #: Bytes of a passage that counts as repeated.
@@ -118,6 +119,7 @@ def _find_anchors(length: int):
                     ],
                     ["key", "place", "gram", "context"],
                 )
+        release_memory()
 
     return apply
 
@@ -208,11 +210,17 @@ def _match_groups(length: int):
             held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
             grams = held.column("gram").to_numpy()
             whole = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
-            if whole:
-                yield spans(held.slice(0, whole))
-                held = held.slice(whole)
+            at = 0
+            while at < whole:
+                # Whole groups, as many as have about TILE contexts.
+                stop = min(at + TILE, whole)
+                stop = int(np.searchsorted(grams, grams[stop - 1], side="right"))
+                yield spans(held.slice(at, stop - at))
+                at = stop
+            held = held.slice(whole)
         if held is not None and len(held):
             yield spans(held)
+        release_memory()
 
     return apply
 
@@ -382,6 +390,7 @@ def remove_spans(texts: Column, spans: Column, with_text: bool = True) -> Column
             yield pa.StructArray.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)], [p.split()[0] for p in REMOVAL_TYPE.split(", ")]
             )
+        release_memory()
 
     return apply(texts, spans)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm.components import connected_components
-from sitepulse.llm.ragged import offsets_of, text_slices
+from sitepulse.llm.ragged import offsets_of, release_memory, text_slices
 from sitepulse.llm.stored import store
 
 SEED = 42
@@ -36,7 +36,7 @@ MAX_DISTANCE = 3
 BLOCKS = 6
 #: Fingerprints of one tile.
 TILE = 2000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def fingerprints_of(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -92,6 +92,7 @@ def fingerprint(texts: Column, shingle: int = SHINGLE_WORDS) -> Column:
         for batch in batches:
             parts = [fingerprints_of(part, shingle) for part in text_slices(batch, SLICE_BYTES)]
             yield pa.array(np.concatenate(parts).view("<i8") if parts else [], pa.int64())
+        release_memory()
 
     return apply(texts)
 

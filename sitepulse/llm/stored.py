@@ -4,20 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Shuffle files behind a written table are freed at once, and Python workers get whole texts in
+#: smaller batches than by default, which bounds their memory.
+SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and return the written table.
 
-    The shuffle files behind it are freed at once, so a job of many steps needs disk
-    for one step at a time. Lost executors cost later steps nothing.
+    A job of many steps thus needs disk for one step at a time, and lost executors cost
+    later steps nothing.
     """
-    spark = df.sparkSession
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
+    conf = df.sparkSession.conf
+    before = {name: conf.get(name, None) for name in SETTINGS}
+    for name, value in SETTINGS.items():
+        conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.parquet(path)
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
+    return df.sparkSession.read.parquet(path)

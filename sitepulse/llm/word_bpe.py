@@ -6,14 +6,15 @@ splits its texts into words, keeps a table of the distinct ones, encodes each of
 those once, and joins the ids back to every position by the word's number in the
 table. Decoding joins each id with its piece of the vocabulary.
 
-The word table belongs to a Python worker and is emptied at a fixed size, so
-memory does not grow with the input, and a lost executor costs only its tasks.
+The word table belongs to a task and is emptied at a fixed size, so memory does not
+grow with the input, and a lost executor costs only its tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sitepulse.llm.ragged import offsets_of, text_slices
+from sitepulse.llm.ragged import offsets_of, release_memory, text_slices
 
 #: Distinct words a task keeps before it starts a new table.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
 #: Bytes of text handled at once in a task.
 SLICE_BYTES = 4 << 20
 #: Words joined into one call of the tokenizer, and the digit that parts them.
@@ -40,16 +41,16 @@ ROUND_TRIP_TYPE = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 class WordEncoder:
     """Encodes batches of texts through a table of distinct words."""
 
-    def __init__(self, vocabulary: str, table_words: int = TABLE_WORDS):
-        self.tokenizer = Tokenizer.from_file(vocabulary)
+    def __init__(self, tokenizer: Tokenizer, table_words: int = TABLE_WORDS):
+        self.tokenizer = tokenizer
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         (self.divider,) = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.table_words = table_words
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self.words = pa.array([], pa.string())
         self.ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -90,7 +91,7 @@ class WordEncoder:
         known = pc.index_in(coded.dictionary, value_set=self.words)
         if known.null_count:
             if len(self.words) + known.null_count > self.table_words:
-                self._clear()
+                self.clear()
                 known = pc.index_in(coded.dictionary, value_set=self.words)
             self._add(coded.dictionary.filter(pc.is_null(known)))
             known = pc.index_in(coded.dictionary, value_set=self.words)
@@ -98,14 +99,24 @@ class WordEncoder:
         return placed.flatten().to_numpy(), placed.offsets.to_numpy()[offsets_of(n_words)]
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
+_TOKENIZERS: dict[str, Tokenizer] = {}
 
 
-def worker_encoder(vocabulary: str) -> WordEncoder:
-    """The encoder of this Python worker; later tasks of the worker find its table filled."""
-    if vocabulary not in _ENCODERS:
-        _ENCODERS[vocabulary] = WordEncoder(vocabulary)
-    return _ENCODERS[vocabulary]
+@contextmanager
+def task_encoder(vocabulary: str) -> Iterator[WordEncoder]:
+    """An encoder for one task.
+
+    Its word table goes with the task, as a Python worker lives on and other jobs need the
+    memory. The tokenizer, which takes long to read, stays in the worker.
+    """
+    if vocabulary not in _TOKENIZERS:
+        _TOKENIZERS[vocabulary] = Tokenizer.from_file(vocabulary)
+    encoder = WordEncoder(_TOKENIZERS[vocabulary])
+    try:
+        yield encoder
+    finally:
+        encoder.clear()
+        release_memory()
 
 
 class PieceDecoder:
@@ -136,25 +147,25 @@ def round_trip(texts: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf(ROUND_TRIP_TYPE)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = worker_encoder(vocabulary)
-        decoder = PieceDecoder(encoder.tokenizer)
-        for batch in batches:
-            counts, id_digests, text_digests = [], [], []
-            for texts in text_slices(batch, SLICE_BYTES):
-                ids, offsets = encoder.encode(texts)
-                raw = memoryview(ids).cast("B")
-                counts.extend((offsets[1:] - offsets[:-1]).tolist())
-                id_digests.extend(
-                    hashlib.sha256(raw[4 * a : 4 * b]).hexdigest()
-                    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())
-                )
-                text_digests.extend(
-                    hashlib.sha256(text.as_buffer()).hexdigest() for text in decoder.decode(ids, offsets)
+        with task_encoder(vocabulary) as encoder:
+            decoder = PieceDecoder(encoder.tokenizer)
+            for batch in batches:
+                counts, id_digests, text_digests = [], [], []
+                for texts in text_slices(batch, SLICE_BYTES):
+                    ids, offsets = encoder.encode(texts)
+                    raw = memoryview(ids).cast("B")
+                    counts.extend((offsets[1:] - offsets[:-1]).tolist())
+                    id_digests.extend(
+                        hashlib.sha256(raw[4 * a : 4 * b]).hexdigest()
+                        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())
+                    )
+                    text_digests.extend(
+                        hashlib.sha256(text.as_buffer()).hexdigest() for text in decoder.decode(ids, offsets)
+                    )
+                yield pa.StructArray.from_arrays(
+                    [pa.array(counts, pa.int64()), pa.array(id_digests, pa.string()), pa.array(text_digests, pa.string())],
+                    ["n_tokens", "ids_sha256", "decoded_sha256"],
                 )
-            yield pa.StructArray.from_arrays(
-                [pa.array(counts, pa.int64()), pa.array(id_digests, pa.string()), pa.array(text_digests, pa.string())],
-                ["n_tokens", "ids_sha256", "decoded_sha256"],
-            )
 
     return apply(texts)
 

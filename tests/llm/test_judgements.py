@@ -142,3 +142,17 @@ def test_neighbours_against_all_distances(spark, monkeypatch):
     for query, near in found.items():
         distance = lambda i: np.sqrt(((np.array(vectors[i]) - np.array(vectors[query])) ** 2).sum())
         assert near == sorted((i for i in vectors if i != query), key=lambda i: (distance(i), i))[:5]
+
+
+def test_wrappers_count_less_the_more_of_the_page_they_hold():
+    sentence = "The council met to discuss the new bridge over the river and its cost."
+    article = "".join(f"<p>{sentence} Part {i}.</p>" for i in range(8))
+    comments = "".join(f"<p>I do not agree with this at all, said reader {i}.</p>" for i in range(3))
+    expected = "\n".join(f"{sentence} Part {i}." for i in range(8))
+    for page in (
+        f"<div class='has-sidebar'>{article}</div><div class='comments'>{comments}</div>",
+        f"<div class='search-page'>{article}</div><footer><p>{sentence * 5}</p></footer>",
+        f"<div class='has-sidebar'><article>{article}</article><div class='comments'>{comments * 5}</div></div>",
+        f"<article>{article}</article><div class='comments'>{comments * 15}</div>",
+    ):
+        assert main_text.extract(f"<body>{page}</body>") == expected

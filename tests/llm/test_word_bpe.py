@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from sitepulse.llm.word_bpe import PieceDecoder, WordEncoder, round_trip_documents
 
@@ -25,7 +26,7 @@ def vocabulary() -> str:
 def test_ids_and_decoded_text_equal_the_library(vocabulary, table_words):
     rng = random.Random(4)
     texts = ["".join(rng.choices(PIECES, k=rng.randrange(30))) for _ in range(1500)]
-    encoder = WordEncoder(vocabulary, table_words)
+    encoder = WordEncoder(Tokenizer.from_file(vocabulary), table_words)
     decoder = PieceDecoder(encoder.tokenizer)
     for start in range(0, len(texts), 300):
         part = texts[start : start + 300]
@@ -43,7 +44,7 @@ def test_documents_with_nulls_repeats_and_long_texts(documents, vocabulary):
     empty = hashlib.sha256(b"").hexdigest()
     assert [r.n_tokens for r in rows][:4] == [0, 0, 2, 2]
     assert rows[0].ids_sha256 == rows[1].ids_sha256 == rows[5].decoded_sha256 == empty
-    tokenizer = WordEncoder(vocabulary).tokenizer
+    tokenizer = Tokenizer.from_file(vocabulary)
     ids = np.array(tokenizer.encode(texts[4], add_special_tokens=False).ids, dtype="<u4")
     assert rows[4].ids_sha256 == hashlib.sha256(ids.tobytes()).hexdigest()
 
