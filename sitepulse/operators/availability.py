@@ -12,6 +12,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitepulse.session import from_collected
+
 SITE = ["website_key", "website_name", "domain"]
 #: Failing probes further apart than this belong to different outages.
 MAX_GAP = timedelta(hours=24)
@@ -89,6 +91,27 @@ def outages(instants: DataFrame, max_gap: timedelta = MAX_GAP, slice_by: timedel
     return runs.filter("not (opens or closes)").select(*columns).unionByName(joined.select(*columns))
 
 
+def monitoring_gaps(instants: DataFrame, max_gap: timedelta = MAX_GAP, slice_by: timedelta = DAY) -> DataFrame:
+    """Times of more than ``max_gap`` in which a site was not probed.
+
+    A gap lies between two moments of a site, or between its last one and the end of the
+    log; that one has no ``gap_end``. ``down_before`` tells whether the site was down when it began.
+    """
+    # Two moments in one slice are never far enough apart, so the slices' first and last ones do.
+    length = min(slice_by, max_gap)
+    end = from_collected(instants.agg(F.max("checked_at")).first()[0])
+    slices = instants.groupBy(*SITE, _slice_of(F.col("checked_at"), length).alias("slice")).agg(
+        F.min("checked_at").alias("first"), F.max(F.struct("checked_at", "down")).alias("last")
+    )
+    following = F.lead("first").over(Window.partitionBy(*SITE).orderBy("slice"))
+    start = F.col("last.checked_at")
+    passed = F.unix_micros(F.coalesce("gap_end", F.lit(end).cast("timestamp"))) - F.unix_micros(start)
+    return slices.withColumn("gap_end", following).filter(passed > max_gap // _MICROSECOND).select(
+        "website_key", start.alias("gap_start"), "website_name", "domain", "gap_end", (passed / 1e6).alias("gap_s"),
+        F.col("last.down").alias("down_before"),
+    )
+
+
 def concurrent_outages(found: DataFrame, fact: DataFrame, slice_by: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per probed day: sites probed, most sites down at one moment, and the first such moment.
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions import calendar, checks, metrics
+from sitepulse.operators import silver
 from sitepulse.operators.bronze import is_complete
+from sitepulse.sources.incremental import receipt_day_end
 
 # Arrival later than this after the probe counts as late (seconds).
 LATE_AFTER_S = 3600
@@ -267,3 +269,35 @@ def lagged_merge_missed_report(replayed: DataFrame, lag_s: int = LATE_AFTER_S) -
     ).join(lost, "check_date", "left").select(
         "check_date", "n_rows", "n_missed", F.coalesce("n_lost", F.lit(0)).alias("n_lost"), "needed_lag_s"
     )
+
+
+def daily_figures_settling(bronze: DataFrame) -> DataFrame:
+    """How each day's checks and errors change from one daily report to the next, until they are final.
+
+    A report at midnight knows what arrived before it. Per address and probe time, the probe
+    kept by deduplication is followed from report to report; a day's figures move by what
+    changes there, so no report is computed anew.
+    """
+    probe = ["url", "checked_at"]
+    known_at = receipt_day_end(F.col("received_at"))
+    rows = bronze.withColumn("known_at", known_at)
+    best = silver.latest_load_first(bronze.columns)
+    # One row per probe and report first, so copies are dropped before they are moved.
+    newest = rows.withColumn("n", F.row_number().over(Window.partitionBy(*probe, "known_at").orderBy(*best))).filter("n = 1")
+    by_report = Window.partitionBy(*probe).orderBy("known_at")
+    ranked = newest.withColumn("rank", F.row_number().over(Window.partitionBy(*probe).orderBy(*best)))
+    kept = ranked.withColumn("failed", F.min(F.struct("rank", "is_error")).over(by_report)["is_error"].cast("int"))
+    moves = kept.select(
+        "check_date", "known_at", F.lag("failed").over(by_report).alias("before"), "failed"
+    ).groupBy("check_date", "known_at").agg(
+        F.count_if(F.col("before").isNull()).alias("checks"), F.sum(F.col("failed") - F.coalesce("before", F.lit(0))).alias("errors")
+    ).filter("checks <> 0 or errors <> 0")
+    by_day = Window.partitionBy("check_date").orderBy("known_at")
+    total, errors = F.sum("checks").over(by_day), F.sum("errors").over(by_day)
+    return moves.select(
+        "check_date", "known_at", F.date_diff(F.to_date("known_at"), F.date_add("check_date", 1)).alias("days_after"),
+        total.alias("total_checks"), errors.alias("total_errors"), F.lead("known_at").over(by_day).isNull().alias("is_final"),
+    ).select(
+        "check_date", "known_at", "days_after", "total_checks", "total_errors",
+        metrics.percentage(F.col("total_errors"), F.col("total_checks")).alias("error_rate"), "is_final",
+    )

@@ -7,12 +7,24 @@ whose dimension size is checked first (see ``fct_website_checks``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions import calendar, checks, keys, metrics
 from sitepulse.operators.bronze import BRONZE_DERIVED
 
+
+def latest_load_first(columns: list[str]) -> list[Column]:
+    """Order in which the first of several probes of one address and time is kept.
+
+    Rows still tied differ at most in raw content columns; ordering on them
+    (values before NULLs) makes the choice deterministic.
+    """
+    lead = ("ingestion_time", "id", "received_at")
+    rest = [c for c in columns if c not in ("url", "checked_at", *lead, *BRONZE_DERIVED)]
+    return [F.col(c).desc_nulls_last() for c in lead] + [F.col(c).asc_nulls_last() for c in rest]
+
+
 def int_website_dedup(bronze: DataFrame) -> DataFrame:
     """One bronze row per (url, checked_at): latest ingestion, then highest id
     (NULL lowest), then latest arrival; plus detailed time attributes.
@@ -23,16 +35,7 @@ def int_website_dedup(bronze: DataFrame) -> DataFrame:
     shuffle as one row per task, and the key's high cardinality spreads a hot
     site evenly.
     """
-    ranked = ("url", "checked_at", "ingestion_time", "id", "received_at")
-    # Rows still tied differ at most in raw content columns; ordering on them
-    # (values before NULLs) makes the kept row deterministic.
-    rest = [c for c in bronze.columns if c not in ranked and c not in BRONZE_DERIVED]
-    order = Window.partitionBy("url", "checked_at").orderBy(
-        F.col("ingestion_time").desc_nulls_last(),
-        F.col("id").desc_nulls_last(),
-        F.col("received_at").desc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in rest],
-    )
+    order = Window.partitionBy("url", "checked_at").orderBy(*latest_load_first(bronze.columns))
     kept = (
         bronze.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1).drop("_rn")
     )

@@ -628,3 +628,34 @@ JOIN new_days b USING (check_date)
 WHERE coalesce(o.n, 0) < r.n
 """
 )
+
+MONITORING_GAPS = _chain() + _OUTAGES + """,
+ended AS (SELECT *, coalesce(after_at, (SELECT max(checked_at) FROM fact)) AS until FROM neighbours)
+SELECT website_key, checked_at AS gap_start, website_name, domain, after_at AS gap_end,
+  (epoch_us(until) - epoch_us(checked_at)) / 1e6 AS gap_s, down AS down_before
+FROM ended WHERE until - checked_at > INTERVAL 24 HOUR
+"""
+
+DAILY_FIGURES_SETTLING = _with_chain(f"""
+, reports AS (
+  SELECT DISTINCT CAST(CAST(received_at AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ) AS known_at FROM check_log
+),
+kept AS (
+  SELECT known_at, check_date, is_error, row_number() OVER (PARTITION BY known_at, url, checked_at
+    ORDER BY id DESC NULLS LAST, received_at DESC NULLS LAST, status_code ASC NULLS LAST, status_message ASC NULLS LAST,
+      response_time_ms ASC NULLS LAST, fix ASC NULLS LAST, probe_region ASC NULLS LAST) AS rn
+  FROM reports JOIN bronze ON received_at < known_at
+),
+figures AS (
+  SELECT check_date, known_at, count(*) AS total_checks, count_if(is_error) AS total_errors
+  FROM kept WHERE rn = 1 GROUP BY check_date, known_at
+),
+changed AS (
+  SELECT * FROM figures WINDOW w AS (PARTITION BY check_date ORDER BY known_at)
+  QUALIFY lag(total_checks) OVER w IS DISTINCT FROM total_checks OR lag(total_errors) OVER w IS DISTINCT FROM total_errors
+)
+SELECT check_date, known_at, CAST(date_diff('day', check_date + 1, CAST(known_at AS DATE)) AS INTEGER) AS days_after,
+  total_checks, total_errors, {_pct('total_errors', 'total_checks')} AS error_rate,
+  known_at = max(known_at) OVER (PARTITION BY check_date) AS is_final
+FROM changed
+""")

@@ -10,12 +10,17 @@ from sitepulse.session import new_workspace
 from sitepulse.sinks.tables import read_table, write_table
 
 
+def stored_instants(spark: SparkSession, fact: DataFrame, workspace: str) -> DataFrame:
+    """Each site's moments with a probe, written once."""
+    write_table(availability.site_instants(fact), f"{workspace}/instants")
+    return read_table(spark, f"{workspace}/instants")
+
+
 def stored_outages(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     """The outages of all sites, written once, and the fact they come from."""
     fact = standard_fact(spark, source_dir, job)
     workspace = new_workspace(spark, job)
-    write_table(availability.site_instants(fact), f"{workspace}/instants")
-    instants = read_table(spark, f"{workspace}/instants")
+    instants = stored_instants(spark, fact, workspace)
     found = availability.outages(instants, slice_by=availability.slice_length(instants))
     write_table(found, f"{workspace}/outages")
     return read_table(spark, f"{workspace}/outages"), fact
@@ -34,3 +39,10 @@ def concurrent_outages_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_site_availability_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outages, downtime and availability per site and calendar month."""
     return availability.monthly_site_availability(*stored_outages(spark, source_dir, "monthly_site_availability"))
+
+
+def monitoring_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Times in which a site was not probed, open ones included."""
+    job = "monitoring_gaps"
+    instants = stored_instants(spark, standard_fact(spark, source_dir, job), new_workspace(spark, job))
+    return availability.monitoring_gaps(instants, slice_by=availability.slice_length(instants))

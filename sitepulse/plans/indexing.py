@@ -197,3 +197,29 @@ def index_change_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
     build_collection(spark, source_dir, f"{workspace}/collection", job, indexed_at=FIRST_INDEXED_AT, marts=before)
     collection = PartitionedTable(spark, f"{workspace}/collection", "source_table", vector_index.COLLECTION_COLUMNS)
     return sync_collection(spark, collection, gold_docs(spark, source_dir, job, after), SYNCED_AT, workspace)
+
+
+def reembed_collection(
+    collection: PartitionedTable, indexed_at, workspace: str, embed: Callable[[DataFrame, datetime], DataFrame] = embedded_points
+) -> DataFrame:
+    """Give every point that another embedder made, or whose vector is missing, a vector of the current one.
+
+    All else about the points stays. Source tables without such points keep their files, so a
+    run that stopped goes on where it was, and a further run embeds nothing.
+    """
+    spark = collection.spark
+    done = F.coalesce((F.col("embed_model") == EMBED_MODEL) & vector_index.has_dimension(DIMENSION), F.lit(False))
+    tables = [r[0] for r in collection.read().filter(~done).select("source_table").distinct().collect()]
+    if tables:
+        held = collection.read().filter(F.col("source_table").isin(tables))
+        fresh = embed(held.filter(~done).drop("vector", "embed_model", "indexed_at"), indexed_at)
+        write_table(vector_index.require_dimension(fresh, DIMENSION), f"{workspace}/reembedded")
+        collection.replace_partitions(held.filter(done).unionByName(read_table(spark, f"{workspace}/reembedded")), tables)
+    return collection.read()
+
+
+def index_reembed_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Move a copy of the stored collection to the current embedder."""
+    coll, ws = _collection_copy(spark, "index_reembed_run")
+    coll.append(table(spark, source_dir, "index_points").select(*vector_index.COLLECTION_COLUMNS))
+    return reembed_collection(coll, INDEXED_AT, ws)

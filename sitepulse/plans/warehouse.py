@@ -189,6 +189,11 @@ def latency_trends_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.latency_trends(standard_fact(spark, source_dir, "latency_trends"))
 
 
+def daily_figures_settling_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, its error figures in each daily report that changed them, to tell when they are final."""
+    return reports.daily_figures_settling(standard_bronze(spark, source_dir))
+
+
 def error_remedy_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site and error code, how often and when it occurs, and the remedy suggested most often."""
     return reports.error_remedy_report(int_website_dedup_job(spark, source_dir))

@@ -33,17 +33,11 @@ from sitepulse.sources.tables import CHECK_LOG_SCHEMA
 RECEIPT_DAY = "receipt_day"
 
 
-def land_by_receipt_day(raw: DataFrame, landing: str, files_per_day: int = 1) -> None:
-    """Write probe rows into ``landing`` as one folder per UTC receipt day
-    holding ``files_per_day`` files, the layout probe agents deliver in."""
-    day = F.to_date("received_at")
-    spread = F.pmod(F.xxhash64("id", "url", "checked_at", "received_at"), F.lit(files_per_day))
-    write_table(
-        raw.withColumn(RECEIPT_DAY, day).repartition(F.col(RECEIPT_DAY), spread),
-        landing,
-        [RECEIPT_DAY],
-        mode="append",
-    )
+def land_by_receipt_day(raw: DataFrame, landing: str) -> None:
+    """Write probe rows into ``landing`` as one folder per UTC receipt day, the
+    layout probe agents deliver in. A day has as many files as its size asks for."""
+    days = raw.withColumn(RECEIPT_DAY, F.to_date("received_at")).hint("rebalance", F.col(RECEIPT_DAY))
+    write_table(days, landing, [RECEIPT_DAY], mode="append")
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None,

@@ -63,3 +63,20 @@ def test_whole_job_leaves_what_a_new_build_gives(spark, sf0001):
     assert counts["kept"] > 0 and counts["added"] > 0 and counts["removed"] > 0
     assert report.filter("change = 'removed'").agg(F.count("indexed_at")).first()[0] == 0
     assert report.count() == report.select("point_id").distinct().count()
+
+
+def test_reembedding_leaves_finished_points_alone(spark, sf0001):
+    points = {r.point_id: r for r in indexing.table(spark, sf0001, "index_points").collect()}
+    moved = indexing.index_reembed_run_job(spark, sf0001)
+    rows = moved.collect()
+    assert len(rows) == len(points) and {r.point_id for r in rows} == set(points)
+    assert all(len(r.vector) == 384 and r.embed_model == indexing.EMBED_MODEL for r in rows)
+    assert all((r.text, r.row_hash, r.check_date) == (p.text, p.row_hash, p.check_date) for r in rows for p in (points[r.point_id],))
+
+    def fail(docs, indexed_at):
+        raise AssertionError("nothing is left to embed")
+
+    ws = new_workspace(spark, "test_reembed")
+    collection = PartitionedTable(spark, ws + "/collection", "source_table", vector_index.COLLECTION_COLUMNS)
+    collection.append(moved)
+    assert indexing.reembed_collection(collection, LATER, ws, fail).count() == len(rows)

@@ -45,6 +45,8 @@ CASES = [
     ("concurrent_outages", availability.concurrent_outages_job, ref.CONCURRENT_OUTAGES),
     ("monthly_site_availability", availability.monthly_site_availability_job, ref.MONTHLY_SITE_AVAILABILITY),
     ("late_data_repair_run", repair.late_data_repair_run_job, ref.LATE_DATA_REPAIR_RUN),
+    ("monitoring_gaps", availability.monitoring_gaps_job, ref.MONITORING_GAPS),
+    ("daily_figures_settling", warehouse.daily_figures_settling_job, ref.DAILY_FIGURES_SETTLING),
     ("latency_trends", warehouse.latency_trends_job, ref.LATENCY_TRENDS),
     ("error_remedy_report", warehouse.error_remedy_report_job, ref.ERROR_REMEDY_REPORT),
     ("lagged_merge_missed_report", ingest.lagged_merge_missed_report_job, ref.LAGGED_MERGE_MISSED_REPORT),
