@@ -114,6 +114,15 @@ class FactTable(PartitionedTable):
         return self.read()
 
 
+def publish_views(spark: SparkSession, bronze: DataFrame, view_prefix: str, models: Models) -> dict[str, DataFrame]:
+    """Publish the silver views over ``bronze`` in ``models``; returns all silver models, not yet computed."""
+    lazy = build_silver(bronze)
+    for name in VIEW_MODELS:
+        lazy[name].createOrReplaceTempView(view_prefix + name)
+        models.tables[name] = spark.table(view_prefix + name)
+    return lazy
+
+
 def publish_models(
     spark: SparkSession,
     bronze: DataFrame,
@@ -128,11 +137,9 @@ def publish_models(
     ``keep_fact`` stores the fact and returns the stored table, for runs that
     add to an earlier one; by default the fact is written anew.
     """
-    lazy = build_silver(bronze)
-    out: dict[str, DataFrame] = {}
-    for name in VIEW_MODELS:
-        lazy[name].createOrReplaceTempView(view_prefix + name)
-        out[name] = spark.table(view_prefix + name)
+    models = Models()
+    lazy = publish_views(spark, bronze, view_prefix, models)
+    out = models.tables
     for name in DIMENSIONS:
         write_table(lazy[name], f"{workspace}/{name}")
         out[name] = read_table(spark, f"{workspace}/{name}")
@@ -141,7 +148,7 @@ def publish_models(
     for name, mart in build_marts(out[FACT]).items():
         write_table(mart, f"{workspace}/{name}")
         out[name] = read_table(spark, f"{workspace}/{name}")
-    return Models(out)
+    return models
 
 
 def model_row_counts(spark: SparkSession, models: Models) -> DataFrame:
