@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from sitepulse.llm.ragged import offsets_of, release_memory, text_slices
 
 #: Distinct words a task keeps before it starts a new table.
-TABLE_WORDS = 200_000
+TABLE_WORDS = 1_000_000
 #: Bytes of text handled at once in a task.
 SLICE_BYTES = 4 << 20
 #: Words joined into one call of the tokenizer, and the digit that parts them.
@@ -67,9 +67,9 @@ class WordEncoder:
         single = words.filter(pa.array(alone))
         flat, lengths = [], []
         texts = plain.to_pylist()
-        for start in range(0, len(texts), JOINED_WORDS):
-            joined = f" {DIVIDER} ".join(texts[start : start + JOINED_WORDS])
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, dtype="<u4")
+        joined = [f" {DIVIDER} ".join(texts[at : at + JOINED_WORDS]) for at in range(0, len(texts), JOINED_WORDS)]
+        for encoded in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(encoded.ids, dtype="<u4")
             ends = np.flatnonzero(ids == self.divider)
             flat.append(np.delete(ids, ends))
             lengths.append(np.diff(np.concatenate(([-1], ends, [len(ids)]))) - 1)
