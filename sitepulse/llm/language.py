@@ -241,7 +241,8 @@ def label_language(texts: Column, model: Model, penalty: float = SWITCH_PENALTY)
             yield pa.concat_arrays(parts).take(pa.array(np.argsort(np.concatenate(places))))
         release_memory()
 
-    return apply(texts)
+    # As a nondeterministic function it is not copied into a filter on its result, which would label all texts twice.
+    return apply.asNondeterministic()(texts)
 
 
 def held_out(id_column: str = "doc_id") -> Column:

@@ -42,3 +42,9 @@ def test_all_stages_take_nulls_repeats_and_other_columns(spark, documents):
 
 def test_all_stages_take_an_empty_table(spark, documents):
     assert through_all_stages(spark, documents([])).count() == 0
+
+
+def test_each_text_is_labelled_once(spark, documents, capsys):
+    corpus_pipeline.known_language(spark, documents(["some plain words", "a few more"]), "").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1
