@@ -6,19 +6,22 @@ in every copy. Anchors with an equal hash form a group, and an anchor's context,
 all windows that hold it, is looked at only if the group has several different
 contexts; equal contexts need no look.
 
-Within a group the windows are put into suffix order by fingerprints of their
-whole length. There the equal ones lie together, and the previous and next smaller
-positions among them tell whether a window has an earlier match, the threshold
-that a longest-previous-factor array is cut at. Later copies can be removed while
-the first is kept, or all copies. A very large group is put into the same order by Spark,
-range by range, so no task holds the whole group; equal windows may then lie on both
-sides of a border, and one row per range tells what its neighbours end and begin with.
+Windows of a group are put into suffix order by fingerprints, and the previous and
+next positions in it tell whether a window has an earlier match, the threshold that a
+longest-previous-factor array is cut at. Later copies can be removed while the first is
+kept, or all copies. Neighbouring windows share most of their bytes, so they are first
+compared in ranges: a range whose common bytes occur nowhere else is done, and so is one
+that equals an earlier range as a whole. Only the others are divided further, down to
+single windows. Spark keeps the order range by range, so no task holds a whole group;
+equal rows may then lie on both sides of a border, and one row per side tells what its
+neighbours end and begin with.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,8 @@ from sitepulse.llm.stored import store
 
 #: Bytes of a passage that counts as repeated.
 LENGTH = 200
-#: Most contexts of a group whose windows are compared in one task.
-TILE = 2000
+#: How many neighbouring windows are compared at once, step by step; each divides the one before it.
+WIDTHS = (25, 5, 1)
 #: Bytes of a document that are read at once; a place within them fits 24 bits.
 PIECE_BYTES = 8 << 20
 
@@ -124,170 +127,116 @@ def _find_anchors(length: int):
     return apply
 
 
-def window_fingerprints(data: np.ndarray, length: int) -> np.ndarray:
-    """Fingerprint of the ``length`` bytes from each place on."""
+def fingerprints(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Fingerprint of the bytes from each begin to its end, at least 32 of them."""
     powers = np.full(len(data) - GRAM + 1, PRIMES[0], dtype=np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
     sums = np.zeros(len(powers) + 1, dtype=np.uint64)
     np.cumsum(gram_hashes(data) * powers, out=sums[1:])
-    span = length - GRAM + 1
-    n = len(data) - length + 1
     # Dividing by the power of the first place makes the sum independent of it.
-    inverse = np.full(n, pow(int(PRIMES[0]), -1, 1 << 64), dtype=np.uint64)
+    inverse = np.full(len(powers), pow(int(PRIMES[0]), -1, 1 << 64), dtype=np.uint64)
     inverse[0] = 1
     np.multiply.accumulate(inverse, out=inverse)
-    return (sums[span : span + n] - sums[:n]) * inverse
+    return (sums[ends - GRAM + 1] - sums[begins]) * inverse[begins]
 
 
-def context_windows(texts: list[bytes], lefts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of each context: the context, the start relative to the anchor, and the fingerprint.
+RANGE_TYPE = "gram long, begin int, core long, whole long, key long, place int"
+#: Order in which equal ranges are neighbours, the first occurrence in front.
+RANGE_ORDER = ("gram", "begin", "core", "whole", "key", "place")
 
-    ``lefts`` are the bytes before the anchor.
-    """
-    sizes = np.array([len(t) for t in texts])
-    marks = window_fingerprints(np.frombuffer(b"".join(texts), dtype=np.uint8), length)
-    begins = np.cumsum(sizes) - sizes
-    counts = np.maximum(np.minimum(lefts, sizes - length) + 1, 0)
-    owner = np.repeat(np.arange(len(texts)), counts)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    start = inside - lefts[owner]
-    return owner, start, marks[begins[owner] + inside]
-
-
-def repeated_windows(
-    groups: np.ndarray, texts: list[bytes], lefts: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows with a match in another context of their group.
-
-    Contexts come in the order of their first occurrence. Returns the context, the
-    start of the window relative to the anchor, and whether the match is earlier.
+
+def _list_ranges(length: int, parent: int, width: int):
+    """Divide ranges of ``parent`` windows into such of ``width``.
+
+    ``begin`` is the start of a range's first window, relative to the anchor. ``core``
+    stands for the bytes that all its windows share, ``whole`` for all bytes of those
+    windows that the text has.
     """
-    owner, start, keys = context_windows(texts, lefts, length)
-    # Equal windows match if they are of one group and start at the same distance from the anchor.
-    keys ^= (groups[owner].view(np.uint64) + start.astype(np.uint64)) * PRIMES[1]
-    order = np.argsort(keys)
-    ordered = keys[order]
-    edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(keys) else np.zeros(0, dtype=int)
-    runs = np.diff(np.append(edges, len(keys)))
-    edges, kept = edges[runs > 1], runs[runs > 1]
-    # Positions in suffix order of all windows that have a match.
-    at = np.repeat(edges - (np.cumsum(kept) - kept), kept) + np.arange(kept.sum())
-    matched = order[at]
-    smallest = np.minimum.reduceat(matched, np.cumsum(kept) - kept) if len(kept) else matched
-    earlier = matched != np.repeat(smallest, kept)
-    matched, earlier = matched[np.argsort(matched)], earlier[np.argsort(matched)]
-    return owner[matched], start[matched], earlier
-
-
-MATCH_TYPE = "key long, place int, begin int, end int, earlier boolean"
-
-
-def _match_groups(length: int):
-    """Spans of matching windows, from contexts sorted by group, first document and place."""
-
-    def spans(table: pa.Table) -> pa.RecordBatch:
-        keys, places = table.column("key").to_numpy(), table.column("place").to_numpy()
-        owner, start, earlier = repeated_windows(
-            table.column("gram").to_numpy(), table.column("bytes").to_pylist(),
-            table.column("left").to_numpy().astype(np.int64), length,
-        )
-        # Runs of windows that start one byte after another are one span.
-        new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(start, prepend=-1 << 40) != 1)
-                             | (np.diff(earlier.astype(np.int8), prepend=-1) != 0))
-        last = np.append(new[1:], len(owner)) - 1 if len(new) else new
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(keys[owner[new]]), pa.array(places[owner[new]]), pa.array(start[new].astype(np.int32)),
-                pa.array((start[last] + length).astype(np.int32)), pa.array(earlier[new]),
-            ],
-            ["key", "place", "begin", "end", "earlier"],
-        )
+    steps = np.arange(0, parent, width)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        for batch in batches:
-            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            grams = held.column("gram").to_numpy()
-            whole = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
-            at = 0
-            while at < whole:
-                # Whole groups, as many as have about TILE contexts.
-                stop = min(at + TILE, whole)
-                stop = int(np.searchsorted(grams, grams[stop - 1], side="right"))
-                yield spans(held.slice(at, stop - at))
-                at = stop
-            held = held.slice(whole)
-        if held is not None and len(held):
-            yield spans(held)
+        for batch in (b for b in batches if b.num_rows):
+            texts = batch.column("bytes").to_pylist()
+            sizes = np.array([len(t) for t in texts])
+            left = batch.column("left").to_numpy().astype(np.int64)
+            anchor = np.cumsum(sizes) - sizes + left
+            ranges = batch.column("begins")
+            owner = np.repeat(ranges.value_parent_indices().to_numpy(), len(steps))
+            begin = (ranges.flatten().to_numpy().astype(np.int64)[:, None] + steps).ravel()
+            last = np.minimum(begin + width - 1, 0)
+            # Windows that the start or the end of the text cuts off don't exist.
+            low = np.maximum(begin, -left[owner])
+            high = np.minimum(last, (sizes - left)[owner] - length)
+            some = low <= high
+            owner, begin, last, low, high = (c[some] for c in (owner, begin, last, low, high))
+            at, data = anchor[owner], np.frombuffer(b"".join(texts), dtype=np.uint8)
+            core = fingerprints(data, at + last, at + begin + length)
+            # In periodic text, equal bytes may start at another distance from the anchor.
+            whole = fingerprints(data, at + low, at + high + length) ^ (low.astype(np.uint64) * PRIMES[1])
+            gram, key, place = (batch.column(c).to_numpy()[owner] for c in ("gram", "key", "place"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (gram, begin.astype(np.int32), core.view(np.int64), whole.view(np.int64), key, place)],
+                list(RANGE_ORDER),
+            )
         release_memory()
 
     return apply
 
 
-WINDOW_TYPE = "gram long, begin int, mark long, key long, place int"
-#: Order in which equal windows are neighbours, the first occurrence in front.
-WINDOW_ORDER = ("gram", "begin", "mark", "key", "place")
-
-
-def _list_windows(length: int, rows: int):
-    """Every window of each context, from ``rows`` contexts at a time."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(at, rows) for at in range(0, batch.num_rows, rows)):
-                owner, start, marks = context_windows(
-                    part.column("bytes").to_pylist(), part.column("left").to_numpy().astype(np.int64), length
-                )
-                gram, key, place = (part.column(c).to_numpy()[owner] for c in ("gram", "key", "place"))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (gram, start.astype(np.int32), marks.view(np.int64), key, place)], list(WINDOW_ORDER)
-                )
-
-    return apply
+#: What two neighbours have in common.
+NOTHING, CORE, WHOLE = 0, 1, 2
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whether each window equals the one before it and the one after it; null at the ends of the partition."""
+    """What each range shares with the one before it and the one after it; null at the ends of the partition."""
     # The last row waits for the next batch, with what is known of the row before it.
     waiting, before = None, None
     for batch in (b for b in batches if b.num_rows):
         table = pa.Table.from_batches([batch] if waiting is None else [waiting, batch]).combine_chunks()
-        gram, begin, mark = (table.column(c).to_numpy() for c in ("gram", "begin", "mark"))
-        same = (gram[1:] == gram[:-1]) & (begin[1:] == begin[:-1]) & (mark[1:] == mark[:-1])
-        known = pa.array([before, *same[:-1].tolist()] if len(same) else [], pa.bool_())
-        rows = table.slice(0, len(same)).append_column("as_before", known).append_column("as_after", pa.array(same))
-        yield from rows.to_batches()
-        waiting, before = table.slice(len(same)).to_batches()[0], bool(same[-1]) if len(same) else before
+        gram, begin, core, whole = (table.column(c).to_numpy() for c in RANGE_ORDER[:4])
+        same = (gram[1:] == gram[:-1]) & (begin[1:] == begin[:-1]) & (core[1:] == core[:-1])
+        shared = pa.array(same.astype(np.int32) + (same & (whole[1:] == whole[:-1])))
+        if len(same):
+            known = pa.concat_arrays([pa.array([before], pa.int32()), shared[:-1]])
+            rows = table.slice(0, len(same)).append_column("before", known).append_column("after", shared)
+            yield from rows.to_batches()
+            before = shared[-1].as_py()
+        waiting = table.slice(len(same)).to_batches()[0]
     if waiting is not None:
         yield pa.RecordBatch.from_arrays(
-            [*waiting.columns, pa.array([before], pa.bool_()), pa.array([None], pa.bool_())], [*waiting.schema.names, "as_before", "as_after"]
+            [*waiting.columns, pa.array([before], pa.int32()), pa.array([None], pa.int32())],
+            [*waiting.schema.names, "before", "after"],
         )
 
 
-def matches_in_order(windows: DataFrame, workspace: str) -> DataFrame:
-    """Windows that occur more than once, with ``earlier`` telling whether an equal one comes before.
+def neighbours_in_order(ranges: DataFrame, path: str) -> DataFrame:
+    """Ranges that share their core with another: ``key``, ``place``, ``begin``, ``before`` and ``after``.
 
-    Windows are dealt to partitions by range of their order, so very many equal ones fill
-    several partitions. Only the first and last row of each partition need its neighbours.
+    ``before`` and ``after`` tell what a range shares with its neighbours. Ranges are dealt
+    to partitions by their order, so very many equal ones fill several partitions. Only the
+    first and last row of each partition need its neighbours.
     """
+    at_border = F.col("before").isNull() | F.col("after").isNull()
     ordered = store(
-        windows.repartitionByRange(*WINDOW_ORDER).sortWithinPartitions(*WINDOW_ORDER)
-        .mapInArrow(_compare_neighbours, f"{WINDOW_TYPE}, as_before boolean, as_after boolean"),
-        f"{workspace}/ordered",
+        ranges.repartitionByRange(*RANGE_ORDER).sortWithinPartitions(*RANGE_ORDER)
+        .mapInArrow(_compare_neighbours, f"{RANGE_TYPE}, before int, after int")
+        .filter(at_border | (F.col("before") + F.col("after") > NOTHING))
+        .select("key", "place", "begin", "before", "after", F.when(at_border, F.struct("gram", "core", "whole")).alias("border")),
+        path,
     )
-    at_border = F.col("as_before").isNull() | F.col("as_after").isNull()
-    window = F.struct("gram", "begin", "mark")
     # At most two rows a partition, in the order of the partitions.
-    across = Window.orderBy(*WINDOW_ORDER)
-    borders = ordered.filter(at_border).select(
-        *WINDOW_ORDER,
-        F.coalesce("as_before", F.lag(window).over(across) == window, F.lit(False)).alias("as_before"),
-        F.coalesce("as_after", F.lead(window).over(across) == window, F.lit(False)).alias("as_after"),
-    )
-    return ordered.filter(~at_border).unionByName(borders).filter("as_before or as_after").select(
-        "key", "place", "begin", F.col("as_before").alias("earlier")
+    across = Window.orderBy("border.gram", "begin", "border.core", "border.whole", "key", "place")
+    core, whole = F.struct("border.gram", "begin", "border.core"), F.struct("border", "begin")
+
+    def shared(neighbour) -> Column:
+        return F.when(neighbour(whole).over(across) == whole, WHOLE).when(neighbour(core).over(across) == core, CORE).otherwise(NOTHING)
+
+    borders = ordered.filter("border is not null").select(
+        "key", "place", "begin",
+        F.coalesce("before", shared(F.lag)).alias("before"), F.coalesce("after", shared(F.lead)).alias("after"),
     )
+    return ordered.filter("border is null").drop("border").unionByName(borders.filter(F.col("before") + F.col("after") > NOTHING))
 
 
 def repeated_spans(texts: DataFrame, workspace: str, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
@@ -328,29 +277,36 @@ def repeated_spans(texts: DataFrame, workspace: str, length: int = LENGTH, keep_
 
 def _context_matches(texts: DataFrame, contexts: DataFrame, workspace: str, length: int) -> DataFrame:
     """Matching windows between the different contexts of each group, at their first occurrence."""
+    before = length - GRAM
     # Stored, so that Spark can split the contexts of one gram in the join.
-    sizes = store(contexts.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), f"{workspace}/sizes")
-    wanted = contexts.select("gram", "first.key", "first.place").join(sizes, "gram").groupBy("key").agg(
-        F.collect_list(F.struct("gram", "place", (F.col("n") > TILE).alias("large"))).alias("wanted")
+    several = store(contexts.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"), f"{workspace}/several")
+    wanted = contexts.select("gram", "first.key", "first.place").join(several, "gram").groupBy("key").agg(
+        F.collect_list(F.struct("gram", "place")).alias("wanted")
     )
-    begin = F.greatest(F.col("place") - (length - GRAM), F.lit(0))
+    begin = F.greatest(F.col("place") - before, F.lit(0))
     around = store(
         texts.join(wanted, "key").select("key", F.encode("text", "UTF-8").alias("raw"), F.explode("wanted").alias("w"))
         .select("key", "raw", "w.*")
         .select(
-            "gram", "key", "place", "large", (F.col("place") - begin).alias("left"),
+            "gram", "key", "place", (F.col("place") - begin).alias("left"),
             F.substring("raw", begin + 1, F.col("place") + length - begin).alias("bytes"),
         ),
         f"{workspace}/surroundings",
     )
-    small = (
-        around.filter("not large").drop("large").repartition("gram").sortWithinPartitions("gram", "key", "place")
-        .mapInArrow(_match_groups(length), MATCH_TYPE)
-    )
-    windows = around.filter("large").drop("large").mapInArrow(_list_windows(length, TILE), WINDOW_TYPE)
-    return small.unionByName(
-        matches_in_order(windows, workspace).select("key", "place", "begin", (F.col("begin") + length).alias("end"), "earlier")
-    )
+    matches = []
+    open_ranges, parent = around.withColumn("begins", F.array(F.lit(-before))), before + 1
+    for width in WIDTHS:
+        ranges = open_ranges.mapInArrow(_list_ranges(length, parent, width), RANGE_TYPE)
+        found = neighbours_in_order(ranges, f"{workspace}/ranges-{width}")
+        end = F.least(F.col("begin") + width - 1, F.lit(0)) + length
+        earlier = F.col("before") == WHOLE
+        matches.append(
+            found.filter(earlier | (F.col("after") == WHOLE)).select("key", "place", "begin", end.alias("end"), earlier.alias("earlier"))
+        )
+        # The first of equal ranges stands for all of them from here on.
+        rest = found.filter(~earlier).groupBy("key", "place").agg(F.collect_list("begin").alias("begins"))
+        open_ranges, parent = around.join(rest, ["key", "place"]), width
+    return reduce(DataFrame.unionByName, matches)
 
 
 REMOVAL_TYPE = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"

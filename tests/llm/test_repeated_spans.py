@@ -40,9 +40,22 @@ def random_texts():
     return texts + texts[-3:]
 
 
-@pytest.mark.parametrize("tile", [2, 2000])
-def test_every_repeated_window_is_removed(spark, documents, workspace, monkeypatch, tile):
-    monkeypatch.setattr(repeated_spans, "TILE", tile)
+@pytest.fixture(params=[False, True], ids=["few partitions", "many partitions"])
+def partitions(spark, request):
+    """Small inputs usually fill one partition; spread out, equal ranges meet at the borders too."""
+    names = ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")
+    before = {name: spark.conf.get(name) for name in names}
+    if request.param:
+        for name, value in zip(names, ("false", "23")):
+            spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("widths", [(1,), (25, 5, 1)])
+def test_every_repeated_window_is_removed(spark, documents, workspace, monkeypatch, partitions, widths):
+    monkeypatch.setattr(repeated_spans, "WIDTHS", widths)
     texts = random_texts()
     report = repeated_spans.removal_report(spark, documents(texts), workspace).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in report] == plain_report(texts, repeated_spans.LENGTH)
@@ -50,23 +63,21 @@ def test_every_repeated_window_is_removed(spark, documents, workspace, monkeypat
 
 def test_no_task_compares_a_whole_large_group(spark, documents, workspace, monkeypatch):
     """A passage in many different surroundings is found without its group in one task."""
-    tile, match_groups = 5, repeated_spans._match_groups
+    compare = repeated_spans._compare_neighbours
 
-    def limited(length):
-        def apply(batches):
-            def counted():
-                seen = Counter()
-                for batch in batches:
-                    seen.update(batch.column("gram").to_pylist())
-                    assert max(seen.values(), default=0) <= tile
-                    yield batch
+    def limited(batches):
+        def counted():
+            seen = Counter()
+            for batch in batches:
+                seen.update(batch.column("gram").to_pylist())
+                # Each of the 40 texts has at least one range in the group.
+                assert max(seen.values(), default=0) < 40
+                yield batch
 
-            yield from match_groups(length)(counted())
+        yield from compare(counted())
 
-        return apply
-
-    monkeypatch.setattr(repeated_spans, "TILE", tile)
-    monkeypatch.setattr(repeated_spans, "_match_groups", limited)
+    monkeypatch.setattr(repeated_spans, "_compare_neighbours", limited)
+    monkeypatch.setattr(repeated_spans, "neighbours_in_order", spread(spark, repeated_spans.neighbours_in_order))
     rng = random.Random(11)
     passage = "".join(rng.choices("abcdef ", k=300))
     texts = ["".join(rng.choices("abcdef ", k=250)) + passage + "".join(rng.choices("abcdef ", k=250)) for _ in range(40)]
@@ -74,6 +85,23 @@ def test_no_task_compares_a_whole_large_group(spark, documents, workspace, monke
     assert [tuple(r)[1:] for r in report] == plain_report(texts, repeated_spans.LENGTH)
 
 
+def spread(spark, function):
+    """Run ``function`` with 60 partitions that stay apart although they are small."""
+
+    def apply(*args):
+        settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "60"}
+        before = {name: spark.conf.get(name) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            return function(*args)
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+    return apply
+
+
 def test_pieces_of_a_very_long_text(spark, documents, workspace, monkeypatch):
     """Reading a text in pieces finds the same anchors as reading it at once."""
     import numpy as np
@@ -96,10 +124,8 @@ def test_the_first_copy_can_stay(spark, documents, workspace):
     assert all(own[r.row.doc_id][:390] in r.removal.kept for r in cut)
 
 
-@pytest.mark.parametrize("tile", [2, 2000])
-def test_the_smallest_id_keeps_a_passage(spark, documents, workspace, monkeypatch, tile):
+def test_the_smallest_id_keeps_a_passage(spark, documents, workspace, partitions):
     """Ids against the order of the rows, and equal rows without an id, which come last."""
-    monkeypatch.setattr(repeated_spans, "TILE", tile)
     texts = random_texts()
     rows = [(1000 - i, t) for i, t in enumerate(texts)] + [(None, texts[20] + "z" * 250)] * 2
     seen, expected = set(), []
