@@ -659,3 +659,20 @@ SELECT check_date, known_at, CAST(date_diff('day', check_date + 1, CAST(known_at
   known_at = max(known_at) OVER (PARTITION BY check_date) AS is_final
 FROM changed
 """)
+
+STREAM_STATUS_ALERTS = _with_chain("""
+, probes AS (
+  SELECT website_name, domain, received_at, checked_at, bool_and(is_error) AS failed FROM bronze GROUP BY ALL
+),
+taken AS (
+  SELECT *, max(checked_at) OVER (PARTITION BY website_name, domain ORDER BY received_at, checked_at
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM probes
+),
+counting AS (
+  SELECT *, lag(failed, 1, false) OVER (PARTITION BY website_name, domain ORDER BY checked_at) AS was_down
+  FROM taken WHERE newest IS NULL OR checked_at > newest
+)
+SELECT website_name, domain, checked_at, received_at, CASE WHEN failed THEN 'down' ELSE 'up' END AS alert
+FROM counting WHERE failed <> was_down
+""")

@@ -15,6 +15,7 @@ from sitepulse.plans.standard import RECEIPT_SPLIT, STANDARD_LOAD_TIME, check_lo
 from sitepulse.session import new_workspace
 from sitepulse.sinks.keyed import PartitionedTable
 from sitepulse.sinks.tables import read_table
+from sitepulse.streaming import alerts
 from sitepulse.streaming import ingest as streams
 
 FILES_PER_BATCH = 16
@@ -82,3 +83,12 @@ def stream_error_trends_job(spark: SparkSession, source_dir: str) -> DataFrame:
         ["check_date"], "check_date", ws + "/trends", ws + "/checkpoint",
         finish=streams.with_error_rate))
     return read_table(spark, ws + "/trends").select("check_date", "total_checks", "total_errors", "error_rate")
+
+
+def stream_status_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert each time a site goes down or comes back, from a stream restarted between two landing waves."""
+    raw = check_log(spark, source_dir)
+    ws = new_workspace(spark, "stream_status_alerts")
+    _run_in_waves(spark, raw, ws + "/landing", lambda: alerts.start_alert_stream(
+        spark, ws + "/landing", ws + "/alerts", ws + "/states", ws + "/checkpoint", raw.schema))
+    return read_table(spark, ws + "/alerts").select(*alerts.ALERT_COLUMNS)
