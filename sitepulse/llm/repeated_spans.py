@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -127,18 +127,25 @@ def _find_anchors(length: int):
     return apply
 
 
-def fingerprints(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Fingerprint of the bytes from each begin to its end, at least 32 of them."""
-    powers = np.full(len(data) - GRAM + 1, PRIMES[0], dtype=np.uint64)
+@lru_cache(maxsize=2)
+def _powers(base: int, count: int) -> np.ndarray:
+    """Powers of ``base`` from the zeroth on, modulo 2 ** 64."""
+    powers = np.full(count, base, dtype=np.uint64)
     powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(powers) + 1, dtype=np.uint64)
-    np.cumsum(gram_hashes(data) * powers, out=sums[1:])
+    return np.multiply.accumulate(powers)
+
+
+def fingerprints(data: np.ndarray, spans: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """Fingerprints of the bytes from each begin to its end, at least 32 of them, for each pair of begins and ends."""
+    # A power of two lets batches of about the same size share their tables.
+    count, base = 1 << len(data).bit_length(), int(PRIMES[0])
+    hashes = gram_hashes(data)
+    hashes *= _powers(base, count)[: len(hashes)]
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes, out=sums[1:])
     # Dividing by the power of the first place makes the sum independent of it.
-    inverse = np.full(len(powers), pow(int(PRIMES[0]), -1, 1 << 64), dtype=np.uint64)
-    inverse[0] = 1
-    np.multiply.accumulate(inverse, out=inverse)
-    return (sums[ends - GRAM + 1] - sums[begins]) * inverse[begins]
+    inverse = _powers(pow(base, -1, 1 << 64), count)
+    return [(sums[ends - GRAM + 1] - sums[begins]) * inverse[begins] for begins, ends in spans]
 
 
 RANGE_TYPE = "gram long, begin int, core long, whole long, key long, place int"
@@ -162,7 +169,7 @@ def _list_ranges(length: int, parent: int, width: int):
             left = batch.column("left").to_numpy().astype(np.int64)
             anchor = np.cumsum(sizes) - sizes + left
             ranges = batch.column("begins")
-            owner = np.repeat(ranges.value_parent_indices().to_numpy(), len(steps))
+            owner = np.repeat(np.arange(len(texts)), pc.list_value_length(ranges).to_numpy() * len(steps))
             begin = (ranges.flatten().to_numpy().astype(np.int64)[:, None] + steps).ravel()
             last = np.minimum(begin + width - 1, 0)
             # Windows that the start or the end of the text cuts off don't exist.
@@ -171,9 +178,9 @@ def _list_ranges(length: int, parent: int, width: int):
             some = low <= high
             owner, begin, last, low, high = (c[some] for c in (owner, begin, last, low, high))
             at, data = anchor[owner], np.frombuffer(b"".join(texts), dtype=np.uint8)
-            core = fingerprints(data, at + last, at + begin + length)
+            core, whole = fingerprints(data, [(at + last, at + begin + length), (at + low, at + high + length)])
             # In periodic text, equal bytes may start at another distance from the anchor.
-            whole = fingerprints(data, at + low, at + high + length) ^ (low.astype(np.uint64) * PRIMES[1])
+            whole ^= low.astype(np.uint64) * PRIMES[1]
             gram, key, place = (batch.column(c).to_numpy()[owner] for c in ("gram", "key", "place"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c) for c in (gram, begin.astype(np.int32), core.view(np.int64), whole.view(np.int64), key, place)],
