@@ -2,9 +2,9 @@
 and turning the hits into answer context.
 
 The stored points stay where they are. Questions go to them in blocks of bounded
-size: every task that reads points has the whole block, scores its points against it
-as a matrix product and keeps each question's top k in place. Only these hits are
-shuffled, to the overall top k of each question.
+size: every task that reads points has the whole block, rules out groups of points by a
+bound on their scores and keeps each question's top k of the others in place. Only these
+hits are shuffled, to the overall top k of each question.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,11 +26,18 @@ from sitepulse.operators import documents
 from sitepulse.session import new_workspace, ship_package
 from sitepulse.sinks.tables import read_table, write_table
 
-# Decimals kept in similarity scores (see ``_top_k_in_place``).
+# Decimals kept in similarity scores (see ``_Search``).
 SCORE_DECIMALS = 12
-# Questions sent to the points at once (12 MB of 384 numbers each), and points scored at once.
-QUESTIONS_PER_BLOCK = 4_000
-POINTS_PER_STEP = 1_000
+# Different questions sent to the points at once (25 MB of 384 numbers each), and compared with them at once.
+QUESTIONS_PER_BLOCK = 16_000
+QUESTIONS_PER_STEP = 1_000
+# Points compared at once, and points that share one bound.
+POINTS_PER_STEP = 10_000
+POINTS_PER_BOUND = 8
+# Share of the groups from which on all points are compared.
+MOST_GROUPS = 0.1
+# Products of single numbers held at once.
+PRODUCTS_PER_STEP = 2_000_000
 
 HIT_TYPE = "question_id long, point_id string, score double"
 
@@ -45,64 +51,139 @@ def usable_vector(v: Column) -> Column:
     )
 
 
-def _best(hits: tuple[np.ndarray, np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k hits of each question with the highest score; equal scores go by point id."""
-    questions, points, scores = hits
-    order = np.lexsort((np.unique(points, return_inverse=True)[1], -scores, questions))
-    ordered = questions[order]
-    kept = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
-    return questions[kept], points[kept], scores[kept]
+def _unit(rows: pa.Array, count: int) -> np.ndarray:
+    """Vectors of one length as rows of a matrix, scaled to length one."""
+    vectors = rows.flatten().to_numpy(zero_copy_only=False).reshape(count, -1).astype(np.float64)
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def _top_k_in_place(block, k: int, n_match: int):
-    """Each question's best points of one partition.
+class _Search:
+    """The best k points seen so far of each question in a block.
+
+    Points are taken in small groups of similar ones. The largest and smallest number that a
+    group has in each place give a bound no point of it exceeds, so only groups whose bound
+    reaches a question's k-th best score are looked at point by point. Nothing is left out:
+    for vectors that have little in common with each other, all groups are looked at.
 
     Mathematically equal similarities can differ in the last bits with the order of
     summation; rounding makes them equal, so they are ordered by point id as ties.
     """
 
+    def __init__(self, vectors: np.ndarray, k: int):
+        self.k = k
+        self.vectors = vectors.astype(np.float32)
+        # The numbers of each question that are not zero come first.
+        self.widths = (vectors != 0).sum(axis=1)
+        self.places = np.argsort(vectors == 0, axis=1, kind="stable")[:, :self.widths.max()]
+        self.values = np.take_along_axis(vectors, self.places, axis=1)
+        self.scores = np.full((len(vectors), k), -np.inf)
+        self.points = np.full((len(vectors), k), None, dtype=object)
+
+    def add(self, ids: np.ndarray, points: np.ndarray, asked: np.ndarray) -> None:
+        """Compare unit vectors with the questions numbered in ``asked``."""
+        # Similar points go together: those above the mean in the same of the most telling places.
+        above = points > points.mean(axis=0)
+        telling = np.argsort(np.abs(above.mean(axis=0) - 0.5), kind="stable")[:64]
+        order = np.lexsort(np.packbits(above[:, telling], axis=1).T[::-1])
+        ids, points = ids[order], points[order]
+        single = points.astype(np.float32)
+        starts = np.arange(0, len(points), POINTS_PER_BOUND)
+        filled = single[np.minimum(np.arange(len(starts) * POINTS_PER_BOUND), len(points) - 1)]
+        groups = filled.reshape(len(starts), POINTS_PER_BOUND, -1)
+        most, least = groups.max(axis=1), groups.min(axis=1)
+        # More than the rounding errors of single precision can add up to.
+        slack = np.float32(points.shape[1] * 1e-6)
+        asked = asked[np.argsort(self.widths[asked], kind="stable")]
+        for at in range(0, len(asked), QUESTIONS_PER_STEP):
+            part = asked[at:at + QUESTIONS_PER_STEP]
+            vectors = self.vectors[part]
+            reached = self.scores[part, -1].astype(np.float32)
+            new = np.flatnonzero(reached == -np.inf)
+            bound = np.maximum(vectors, 0) @ most.T
+            if (vectors < 0).any():
+                bound += np.minimum(vectors, 0) @ least.T
+            question, group = np.nonzero(bound >= (reached - slack)[:, None])
+            point = starts[group][:, None] + np.arange(POINTS_PER_BOUND)
+            if len(new) or len(question) > bound.size * MOST_GROUPS:
+                # Where bounds rule out little, one product over all points is faster.
+                scores = vectors @ single.T
+                if len(new) and len(points) > self.k:
+                    reached[new] = np.partition(scores[new], -self.k, axis=1)[:, -self.k]
+                question, point = np.nonzero(scores >= (reached - slack)[:, None])
+                point = point[:, None]
+                del scores
+            step = max(1, PRODUCTS_PER_STEP // (point.shape[1] * self.widths[part[-1]]))
+            for pair in range(0, len(question), step):
+                self._score(ids, points, part[question[pair:pair + step]], point[pair:pair + step])
+
+    def _score(self, ids: np.ndarray, points: np.ndarray, question: np.ndarray, point: np.ndarray) -> None:
+        """Score each row of ``point`` for the question beside it; numbers beyond the last point count as none."""
+        width = self.widths[question].max()
+        cells = np.minimum(point, len(points) - 1)[:, :, None] * points.shape[1] + self.places[question, :width][:, None, :]
+        scores = np.round(np.einsum("gpn,gn->gp", points.ravel().take(cells), self.values[question, :width]), SCORE_DECIMALS)
+        scores[point >= len(points)] = -np.inf
+        row, column = np.nonzero((scores >= self.scores[question, -1:]) & (scores > -np.inf))
+        question, found, scores = question[row], ids[point[row, column]], scores[row, column]
+        tied = np.flatnonzero(scores == self.scores[question, -1])
+        if len(tied):
+            kept = np.ones(len(scores), dtype=bool)
+            kept[tied] = found[tied] < self.points[question[tied], -1]
+            question, found, scores = question[kept], found[kept], scores[kept]
+        if len(question):
+            self._keep_best(question, found, scores)
+
+    def _keep_best(self, question: np.ndarray, found: np.ndarray, scores: np.ndarray) -> None:
+        changed = np.unique(question)
+        held = self.scores[changed] > -np.inf
+        question = np.concatenate([np.repeat(changed, held.sum(axis=1)), question])
+        found = np.concatenate([self.points[changed][held], found])
+        scores = np.concatenate([self.scores[changed][held], scores])
+        order = np.lexsort((np.unique(found, return_inverse=True)[1], -scores, question))
+        question = question[order]
+        rank = np.arange(len(order)) - np.searchsorted(question, question)
+        best = rank < self.k
+        self.scores[question[best], rank[best]] = scores[order[best]]
+        self.points[question[best], rank[best]] = found[order[best]]
+
+
+def _top_k_in_place(block, k: int, n_match: int):
+    """Each question's best points of one partition."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors, matches = block.value
-        held = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=object), np.zeros(0))
+        questions, vectors, wanted = block.value
+        best = _Search(vectors, k)
+        asked = {}
+        for number, values in enumerate(zip(*wanted) if n_match else [()] * len(questions)):
+            asked.setdefault(values, []).append(number)
+        asked = {values: np.array(numbers) for values, numbers in asked.items()}
         for batch in batches:
             for points in (batch.slice(at, POINTS_PER_STEP) for at in range(0, batch.num_rows, POINTS_PER_STEP)):
-                stored = points.column("vector").flatten().to_numpy().reshape(points.num_rows, -1).astype(np.float64)
-                stored /= np.sqrt((stored * stored).sum(axis=1, keepdims=True))
-                scores = np.round(vectors @ stored.T, SCORE_DECIMALS)
-                for i in range(n_match):
-                    wanted, place = matches[i]
-                    have = pc.fill_null(pc.index_in(points.column(f"m{i}"), value_set=wanted), -1).to_numpy()
-                    scores[place[:, None] != have] = -np.inf
-                # Nothing below a question's k-th best of this step can be a hit.
-                last = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(ids), -1e9)
-                question, point = np.nonzero((scores >= last[:, None]) & (scores > -np.inf))
-                found = (question, points.column("point_id").to_numpy(zero_copy_only=False)[point], scores[question, point])
-                held = _best(tuple(np.concatenate(pair) for pair in zip(held, found)), k)
+                ids = points.column("point_id").to_numpy(zero_copy_only=False)
+                stored = _unit(points.column("vector"), points.num_rows)
+                having = {}
+                for number, values in enumerate(zip(*(points.column(f"m{i}").to_pylist() for i in range(n_match)))):
+                    having.setdefault(values, []).append(number)
+                for values, numbers in (having if n_match else {(): slice(None)}).items():
+                    if values in asked:
+                        best.add(ids[numbers], stored[numbers], asked[values])
+        question, rank = np.nonzero(best.scores > -np.inf)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[held[0]]), pa.array(held[1], pa.string()), pa.array(held[2])], ["question_id", "point_id", "score"]
+            [pa.array(questions[question]), pa.array(best.points[question, rank], pa.string()), pa.array(best.scores[question, rank])],
+            ["question_id", "point_id", "score"],
         )
 
     return search
 
 
-def _question_blocks(questions: DataFrame, n_match: int, size: int) -> Iterator[tuple[int, tuple]]:
+def _question_blocks(stored: DataFrame, n_match: int, size: int) -> Iterator[tuple[int, tuple]]:
     """Vector length and content of each block: ids, unit vectors and the values to match."""
-    spark = questions.sparkSession
-    path = new_workspace(spark, "questions")
-    write_table(questions, path)
-    stored = read_table(spark, path)
     for length, n in sorted(tuple(r) for r in stored.groupBy(F.size("vector")).count().collect()):
         parts = math.ceil(n / size)
         for part in range(parts):
             rows = stored.filter((F.size("vector") == length) & (F.pmod(F.xxhash64("question_id"), F.lit(parts)) == part)).toArrow()
-            if not len(rows):
-                continue
-            vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
-            matches = []
-            for i in range(n_match):
-                coded = rows[f"m{i}"].combine_chunks().dictionary_encode()
-                matches.append((coded.dictionary, pc.fill_null(coded.indices, -2).to_numpy()))
-            yield length, (rows["question_id"].to_numpy(), vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True)), matches)
+            if len(rows):
+                vectors = _unit(rows["vector"].combine_chunks(), len(rows))
+                yield length, (rows["question_id"].to_numpy(), vectors, [rows[f"m{i}"].to_pylist() for i in range(n_match)])
 
 
 def cosine_top_k(
@@ -120,30 +201,42 @@ def cosine_top_k(
     all zero gets no hits. ``match`` pairs (question column, point
     column) that must be equal, such as a source-table filter; null equals nothing. Ties go to
     the smaller point id; scores are rounded to ``SCORE_DECIMALS`` decimals so that
-    equal similarities tie regardless of summation order. The driver holds one block of
-    questions at a time; each block's hits are written before the next is sent. Returns
-    question_id, hit_rank, point_id, score.
+    equal similarities tie regardless of summation order. Questions with the same vector and
+    values are searched once. The driver holds one block of questions at a time; each block's
+    hits are written before the next is sent. Returns question_id, hit_rank, point_id, score.
     """
     spark = questions.sparkSession
     ship_package(spark)
     match = match or []
+    wanted = [f"m{i}" for i in range(len(match))]
     asked = questions.filter(usable_vector(F.col("vector"))).select(
-        "question_id", "vector", *[F.col(q).alias(f"m{i}") for i, (q, _) in enumerate(match)]
+        "question_id", "vector", *[F.col(q).alias(m) for m, (q, _) in zip(wanted, match)]
     )
+    for column in wanted:
+        asked = asked.filter(F.col(column).isNotNull())
     stored = points.filter(usable_vector(F.col("vector"))).select(
-        "point_id", "vector", *[F.col(p).alias(f"m{i}") for i, (_, p) in enumerate(match)]
+        "point_id", "vector", *[F.col(p).alias(m) for m, (_, p) in zip(wanted, match)]
     )
-    path = new_workspace(spark, "hits")
-    write_table(spark.createDataFrame([], HIT_TYPE), path)
-    for length, content in _question_blocks(asked, len(match), questions_per_block):
+    root = new_workspace(spark, "search")
+    write_table(asked, f"{root}/questions")
+    asked = read_table(spark, f"{root}/questions")
+    write_table(asked.groupBy("vector", *wanted).agg(F.min("question_id").alias("question_id")), f"{root}/different")
+    different = read_table(spark, f"{root}/different")
+    write_table(spark.createDataFrame([], HIT_TYPE), f"{root}/hits")
+    for length, content in _question_blocks(different, len(match), questions_per_block):
         block = spark.sparkContext.broadcast(content)
         same_length = stored.filter(F.size("vector") == length)
-        write_table(same_length.mapInArrow(_top_k_in_place(block, k, len(match)), HIT_TYPE), path, mode="append")
+        write_table(same_length.mapInArrow(_top_k_in_place(block, k, len(match)), HIT_TYPE), f"{root}/hits", mode="append")
         block.unpersist()
     w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("point_id").asc())
-    return (
-        read_table(spark, path).withColumn("hit_rank", F.row_number().over(w))
+    best = (
+        read_table(spark, f"{root}/hits").withColumn("hit_rank", F.row_number().over(w).cast("int"))
         .filter(F.col("hit_rank") <= k)
+    )
+    same = different.withColumnRenamed("question_id", "_searched")
+    return (
+        asked.join(same, ["vector", *wanted]).select("question_id", "_searched")
+        .join(best.withColumnRenamed("question_id", "_searched"), "_searched")
         .select("question_id", "hit_rank", "point_id", "score")
     )
 

@@ -35,3 +35,33 @@ def test_blocks_and_filters_equal_brute_force(spark, per_block):
     for match in ([], [("wanted", "kind")]):
         hits = cosine_top_k(q, p, 4, match, questions_per_block=per_block)
         assert {(h.question_id, h.hit_rank, h.point_id) for h in hits.collect()} == expected(match)
+
+
+def test_searches_each_different_question_once_and_equals_brute_force_on_many_points(spark, monkeypatch):
+    from sitepulse.operators import retrieval
+
+    rng = random.Random(5)
+
+    def vector():
+        return [float(rng.choice((0, 0, 0, 1, 2))) for _ in range(11)] + [1.0]
+
+    points = [(f"p{rng.randrange(10**9):010}", vector()) for _ in range(3000)]
+    different = [vector() for _ in range(6)]
+    questions = [(i, different[i % 6]) for i in range(30)]
+    sent = []
+    blocks = retrieval._question_blocks
+    monkeypatch.setattr(retrieval, "_question_blocks", lambda *args: (sent.append(len(b[1][0])) or b for b in blocks(*args)))
+    hits = cosine_top_k(
+        spark.createDataFrame(questions, "question_id long, vector array<float>"),
+        spark.createDataFrame(points, "point_id string, vector array<float>").repartition(2), 5,
+    ).collect()
+
+    def best(v):
+        def cosine(w):
+            return sum(a * b for a, b in zip(v, w)) / math.sqrt(sum(a * a for a in v) * sum(b * b for b in w))
+        return [name for _, name in sorted((-round(cosine(w), 9), name) for name, w in points)[:5]]
+
+    assert sum(sent) == len({tuple(v) for v in different})
+    assert {(h.question_id, h.hit_rank, h.point_id) for h in hits} == {
+        (i, rank, name) for i, v in questions for rank, name in enumerate(best(v), 1)
+    }
