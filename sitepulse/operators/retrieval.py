@@ -29,10 +29,10 @@ from sitepulse.sinks.tables import read_table, write_table
 # Decimals kept in similarity scores (see ``_Search``).
 SCORE_DECIMALS = 12
 # Different questions sent to the points at once (25 MB of 384 numbers each), and compared with them at once.
-QUESTIONS_PER_BLOCK = 16_000
+QUESTIONS_PER_BLOCK = 8_000
 QUESTIONS_PER_STEP = 1_000
 # Points compared at once, and points that share one bound.
-POINTS_PER_STEP = 10_000
+POINTS_PER_STEP = 4_000
 POINTS_PER_BOUND = 8
 # Share of the groups from which on all points are compared.
 MOST_GROUPS = 0.1
@@ -74,7 +74,7 @@ class _Search:
         self.vectors = vectors.astype(np.float32)
         # The numbers of each question that are not zero come first.
         self.widths = (vectors != 0).sum(axis=1)
-        self.places = np.argsort(vectors == 0, axis=1, kind="stable")[:, :self.widths.max()]
+        self.places = np.argsort(vectors == 0, axis=1, kind="stable")[:, :self.widths.max()].astype(np.int32)
         self.values = np.take_along_axis(vectors, self.places, axis=1)
         self.scores = np.full((len(vectors), k), -np.inf)
         self.points = np.full((len(vectors), k), None, dtype=object)

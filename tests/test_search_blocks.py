@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from sitepulse.operators.retrieval import cosine_top_k
@@ -65,3 +66,17 @@ def test_searches_each_different_question_once_and_equals_brute_force_on_many_po
     assert {(h.question_id, h.hit_rank, h.point_id) for h in hits} == {
         (i, rank, name) for i, v in questions for rank, name in enumerate(best(v), 1)
     }
+
+
+def test_many_copies_of_a_point_are_held_within_the_steps_and_ordered_by_id(monkeypatch):
+    from sitepulse.operators import retrieval
+
+    monkeypatch.setattr(retrieval, "PRODUCTS_PER_STEP", 100)
+    monkeypatch.setattr(retrieval, "QUESTIONS_PER_STEP", 3)
+    names = [f"p{i:04}" for i in range(900)]
+    random.Random(1).shuffle(names)
+    search = retrieval._Search(np.eye(4)[[0, 1, 2, 3, 0]], 3)
+    for at in range(0, len(names), 150):
+        search.add(np.array(names[at:at + 150], dtype=object), np.full((150, 4), 0.5), np.arange(5))
+    assert search.points.tolist() == [["p0000", "p0001", "p0002"]] * 5
+    assert (search.scores == 0.5).all()
