@@ -10,43 +10,31 @@ character outside printable ASCII escaped as \\uXXXX.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SCI = r"^(-?)(\d)(?:\.(\d+))?E(-?\d+)$"
-
-
 def double_text(c: Column) -> Column:
     """Shortest round-trip decimal of a double.
 
     Spark prints the shortest digits, switching to exponent form below 1e-3
     and from 1e7 on; the plain form is used from 1e-4 up to 1e16 and the
     exponent form (``1e-05``, ``1.5e+16``) outside, as Python prints floats.
+    Most values need no change, so these are told by their size, not by their text.
     """
-    s = c.cast("string")
-    sign = F.regexp_extract(s, _SCI, 1)
-    lead = F.regexp_extract(s, _SCI, 2)
-    frac = F.regexp_replace(F.regexp_extract(s, _SCI, 3), "0+$", "")
-    exp = F.regexp_extract(s, _SCI, 4).cast("int")
-    digits = F.concat(lead, frac)
-    n = F.length(digits)
-    # Plain form for 1e-4 <= |x| < 1e16.
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    int_part = F.rpad(digits, exp + 1, "0")
-    frac_part = F.when(n > exp + 1, F.substring(digits, exp + 2, 1000)).otherwise(F.lit("0"))
-    large = F.concat(sign, F.substring(int_part, 1, exp + 1), F.lit("."), frac_part)
-    mantissa = F.when(F.length(frac) > 0, F.concat(lead, F.lit("."), frac)).otherwise(lead)
-    exp_text = F.concat(
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0")
-    )
-    sci = F.concat(sign, mantissa, F.lit("e"), exp_text)
-    converted = (
-        F.when((exp >= -4) & (exp < 0), small)
-        .when((exp >= 0) & (exp < 16), large)
-        .otherwise(sci)
+    s, size = c.cast("string"), F.abs(c)
+    # Room for 16 digits before the point and for 17 digits from the fourth place after it.
+    plain = F.regexp_replace(c.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0+$", "$1")
+    exponent = F.regexp_replace(s, r"\.?0*E(?=\d)", "e+")
+    exponent = F.regexp_replace(exponent, r"\.?0*E-", "e-")
+    exponent = F.regexp_replace(exponent, r"(?<=e[+-])(?=\d$)", "0")
+    return (
+        F.when((size >= 1e-3) & (size < 1e7), s)
+        .when((size >= 1e-4) & (size < 1e16), plain)
+        .otherwise(exponent)
     )
-    return F.when(s.rlike(_SCI), converted).otherwise(s)
 
 
 def value_text(c: Column, dtype: T.DataType) -> Column:
@@ -88,7 +76,7 @@ def json_value(c: Column, dtype: T.DataType) -> Column:
     elif isinstance(dtype, T.BooleanType):
         text = F.when(c, F.lit("true")).when(~c, F.lit("false"))
     elif isinstance(dtype, T.DateType):
-        text = json_string(F.date_format(c, "yyyy-MM-dd"))
+        text = F.concat(F.lit('"'), F.date_format(c, "yyyy-MM-dd"), F.lit('"'))
     elif isinstance(dtype, T.StringType):
         text = json_string(c)
     elif isinstance(dtype, T.TimestampType):
@@ -102,7 +90,7 @@ def row_json(schema: T.StructType) -> Column:
     """The row as JSON with keys sorted."""
     fields = sorted(schema.fields, key=lambda f: f.name)
     parts = [
-        F.concat(json_string(F.lit(f.name)), F.lit(": "), json_value(F.col(f"`{f.name}`"), f.dataType))
+        F.concat(F.lit(json.dumps(f.name) + ": "), json_value(F.col(f"`{f.name}`"), f.dataType))
         for f in fields
     ]
     return F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit("}"))

@@ -20,6 +20,12 @@ def test_double_text_matches_shortest_repr(spark):
         assert r.t == repr(r.x), (r.x, r.t)
 
 
+def test_double_text_keeps_all_digits_of_an_exponent(spark):
+    vals = [1e100, -2.5e-200, 1.5e99, 9999999.999999998, 1e15, 9999999999999998.0, 9.999999999999999e-4]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    assert [r.t for r in df.select(serialize.double_text(F.col("x")).alias("t")).collect()] == [repr(v) for v in vals]
+
+
 def test_json_string_matches_python_json(spark):
     # Made-up strings exercising quotes, controls, non-ASCII and astral characters.
     samples = ['plain', 'quote " and \\ slash', 'tab\tnew\nline\r', 'straße', 'café', '日本語',
