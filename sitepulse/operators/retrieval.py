@@ -242,10 +242,14 @@ def cosine_top_k(
 
 
 def hits_with_payload(hits: DataFrame, index: DataFrame) -> DataFrame:
-    """Hits with the point's text, doc type, source table and key columns."""
+    """Hits with the point's text, doc type, source table and key columns.
+
+    Points that no hit names are left out first, so that few hits need no shuffle of the index.
+    """
     payload = index.select("point_id", "text", "doc_type", "source_table",
                            "website_name", "domain", "check_date", "check_hour", "website_key")
-    return hits.join(payload, "point_id", "left").select(
+    found = payload.join(hits.select("point_id").distinct(), "point_id", "left_semi")
+    return hits.join(found, "point_id", "left").select(
         "question_id", "hit_rank", "point_id", "score", "text", "doc_type", "source_table",
         "website_name", "domain", "check_date", "check_hour", "website_key",
     )

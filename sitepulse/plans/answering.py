@@ -65,7 +65,8 @@ def retrieve(spark: SparkSession, source_dir: str, job: str, k: int = RETRIEVE_K
         questions.select("question_id", "question"), "question_id", "question", DIMENSION
     )
     top = retrieval.cosine_top_k(embedded.select("question_id", "vector"), collection, k)
-    write_table(retrieval.hits_with_payload(top, collection), ws + "/hits")
+    write_table(top, ws + "/top")
+    write_table(retrieval.hits_with_payload(read_table(spark, ws + "/top"), collection), ws + "/hits")
     hits = read_table(spark, ws + "/hits")
     looked_up = retrieval.lookup_exact_rows(hits, marts)
     return Retrieval(questions, hits, looked_up, marts, collection)
