@@ -266,28 +266,26 @@ def _signature(values: dict[str, Column], cols: list[str]) -> Column:
     return F.concat_ws("\u0001", *[F.concat(F.lit(c + "="), values[c]) for c in cols])
 
 
-def mart_lookup_rows(marts: dict[str, DataFrame]) -> DataFrame:
-    """Every mart row under each combination of its key columns.
+def mart_lookup_rows(marts: dict[str, DataFrame], wanted: DataFrame) -> DataFrame:
+    """The mart rows under each combination of their key columns that is in ``wanted``.
 
     A hit matches a row when the hit's non-NULL keys equal the row's; listing
     the row under each subset of its keys turns that rule into an equi-join
     on (source_table, signature). A mart has at most three key columns, so a
-    row appears at most seven times; marts without keys never match.
+    row appears at most seven times; marts without keys never match. Only rows
+    that are wanted are printed and go on.
     """
     parts = []
     for name, mart in marts.items():
         present = [k for k in documents.KEY_COLUMNS if k in mart.columns]
         if not present:
             continue
-        text = documents.row_text(mart)
         keys = {c: serialize.value_text(F.col(c), mart.schema[c].dataType) for c in present}
         sigs = F.array(*[_signature(keys, s) for s in _subsets(present)])
+        asked = wanted.filter(F.col("source_table") == name).select("_sig")
+        listed = mart.select("*", F.explode(sigs).alias("_sig")).join(asked, "_sig", "left_semi")
         parts.append(
-            mart.select(
-                F.lit(name).alias("source_table"),
-                F.explode(sigs).alias("_sig"),
-                text.alias("row_text"),
-            )
+            listed.select(F.lit(name).alias("source_table"), "_sig", documents.row_text(mart).alias("row_text"))
         )
     return reduce(DataFrame.unionByName, parts)
 
@@ -307,9 +305,9 @@ def lookup_exact_rows(hits: DataFrame, marts: dict[str, DataFrame]) -> DataFrame
     Hits without a source table or without any key match nothing. When
     several rows match, the smallest row text is taken.
     """
-    rows = mart_lookup_rows(marts)
-    best = rows.groupBy("source_table", "_sig").agg(F.min("row_text").alias("row_text"))
     keyed = hits.withColumn("_sig", hit_signature())
+    rows = mart_lookup_rows(marts, keyed.select("source_table", "_sig").distinct())
+    best = rows.groupBy("source_table", "_sig").agg(F.min("row_text").alias("row_text"))
     found = keyed.join(best, ["source_table", "_sig"], "left")
     return found.select(
         "question_id",

@@ -68,3 +68,23 @@ def test_questions_name_sites_by_whole_words(spark):
     assert found == {
         1: (["éclair"], 2, 2), 2: (["not", "why-not"], 0, None), 3: (["api_v2", "café"], 1, 2), 5: (["api"], 0, None),
     }
+
+
+def test_only_rows_that_hits_name_are_printed(spark):
+    days = spark.createDataFrame(
+        [("a", "x", 1), ("a", "y", 2), ("b", "x", 3), (None, "x", 4)], "website_name string, check_date string, n long"
+    )
+    sites = spark.createDataFrame([("a", 5), ("b", 6)], "website_name string, n long")
+    marts = {"days": days, "sites": sites, "total": spark.createDataFrame([(9,)], "n long")}
+    hits = spark.createDataFrame(
+        [(1, 1, "p1", "days", "a", "y"), (1, 2, "p2", "days", "a", None), (2, 1, "p3", "sites", "b", None),
+         (2, 2, "p4", "sites", "c", None), (2, 3, "p5", "total", None, None), (2, 4, "p6", None, "a", None)],
+        "question_id long, hit_rank int, point_id string, source_table string, website_name string, check_date string",
+    ).selectExpr("*", *[f"cast(null as string) as {c}" for c in ("check_hour", "domain", "website_key")])
+    wanted = hits.select("source_table", retrieval.hit_signature().alias("_sig")).distinct()
+    assert retrieval.mart_lookup_rows(marts, wanted).count() == 4
+    found = {r.point_id: r.row_text for r in retrieval.lookup_exact_rows(hits, marts).collect()}
+    assert found == {
+        "p1": "- website_name: a\n- check_date: y\n- n: 2", "p2": "- website_name: a\n- check_date: x\n- n: 1",
+        "p3": "- website_name: b\n- n: 6", "p4": None, "p5": None, "p6": None,
+    }
