@@ -6,23 +6,21 @@ generated code; nothing here runs Python per row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as Python's str.strip() sees it: Java's Unicode \s plus
-# the four ASCII information separators (0x1C-0x1F).
-_WS = r"[\s\x{1C}-\x{1F}]"
-_LEADING_WS = r"(?U)\A" + _WS + "+"
-_TRAILING_WS = r"(?U)" + _WS + r"+\z"
+# Unicode white space as Python's str.strip() sees it, the four ASCII information
+# separators (0x1C-0x1F) included.
+_WHITE_SPACE = "".join(map(chr, (
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+)))
 
 
 def strip_whitespace(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (tabs and newlines too).
-
-    Spark's ``trim`` only removes spaces, so two anchored regular expressions
-    are used instead.
-    """
-    return F.regexp_replace(F.regexp_replace(c, _LEADING_WS, ""), _TRAILING_WS, "")
+    """Remove leading and trailing Unicode white space (tabs and newlines too)."""
+    return F.btrim(c, F.lit(_WHITE_SPACE))
 
 
 def normalize_url(c: Column) -> Column:
@@ -35,7 +33,7 @@ def normalize_url(c: Column) -> Column:
     s = F.lower(strip_whitespace(c))
     s = F.replace(s, F.lit("https://"), F.lit(""))
     s = F.replace(s, F.lit("http://"), F.lit(""))
-    return F.regexp_replace(s, r"/+\z", "")
+    return F.rtrim(s, F.lit("/"))
 
 
 def url_host(normalized: Column) -> Column:
@@ -45,7 +43,7 @@ def url_host(normalized: Column) -> Column:
     to the last ``@``; a bracketed (IPv6) host is taken whole up to ``]`` with
     the brackets removed, any other host is cut at the first ``:`` (port).
     """
-    authority = F.regexp_extract(normalized, r"^([^/?#]*)", 1)
+    authority = reduce(lambda rest, end: F.substring_index(rest, end, 1), "/?#", normalized)
     after_user = F.substring_index(authority, "@", -1)
     bracketed = F.regexp_extract(after_user, r"^\[([^\]]*)", 1)
     return F.when(after_user.startswith("["), bracketed).otherwise(
