@@ -32,6 +32,7 @@ from sitepulse.sinks.tables import (
 from sitepulse.sources import incremental
 from sitepulse.sources.jdbc import slice_predicates
 from sitepulse.sources.tables import INPUT_TABLES, read_source_table
+from sitepulse.streaming.ingest import RECEIPT_DAY
 
 BRONZE_PARTITION = "check_date"
 
@@ -138,12 +139,34 @@ class CursorLoader:
         return True
 
 
+def store_by_receipt_day(raw: DataFrame, path: str) -> DataFrame:
+    """``raw`` stored in one folder per UTC receipt day, as table with the column ``receipt_day``.
+
+    A day's rows are spread over as many files as the session has cores, so that all
+    of them share the work on a single day.
+    """
+    spark = raw.sparkSession
+    share = F.pmod(F.xxhash64("id", "checked_at"), F.lit(spark.sparkContext.defaultParallelism))
+    rows = raw.withColumns({RECEIPT_DAY: F.to_date("received_at"), "_share": share})
+    write_table(rows.repartition(RECEIPT_DAY, "_share").drop("_share"), path, [RECEIPT_DAY])
+    return read_table(spark, path)
+
+
 def run_daily(loader, raw: DataFrame, until: datetime | None = None) -> None:
-    """Run ``loader`` once per receipt day on what the source held at that time."""
-    for run_time in receipt_run_times(raw):
+    """Run ``loader`` once per receipt day on what the source held at that time.
+
+    The log is stored by receipt day first. A run then opens no later day, and of the
+    earlier ones it reads only files that reach up to its cursor.
+    """
+    run_times = receipt_run_times(raw)
+    if not run_times:
+        return
+    log = store_by_receipt_day(raw, new_workspace(raw.sparkSession, "received") + "/log")
+    for run_time in run_times:
         if until is not None and run_time > until:
             break
-        loader.run(raw.filter(F.col("received_at") < F.lit(run_time)), run_time)
+        arrived = (F.col(RECEIPT_DAY) < F.lit(run_time.date())) & (F.col("received_at") < F.lit(run_time))
+        loader.run(log.filter(arrived).select(*raw.columns), run_time)
 
 
 def bronze_incremental_load_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 made-up log with late rows, ties at the cursor, repeats and missing fields."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,23 @@ def test_strict_loader_matches_simulation_and_resumes(spark, log):
     assert got == expected_keys(simulate_strict(), spark)
 
 
+def test_a_daily_run_opens_no_log_files_of_later_days(spark, log):
+    seen = []
+
+    class Recorder:
+        def run(self, source, run_time):
+            plan = source._jdf.queryExecution().executedPlan().toString()
+            filters = re.search(r"PartitionFilters: \[(.*?)\]", plan)
+            seen.append((source.columns, source.count(), filters[1], run_time))
+
+    ingest.run_daily(Recorder(), log)
+    assert [s[3] for s in seen] == run_times()
+    for columns, count, filters, run_time in seen:
+        assert columns == log.columns
+        assert count == sum(r[7] < run_time for r in LOG)
+        assert f"< {run_time.date()}" in filters
+
+
 @pytest.mark.parametrize("kind", [ingest.CursorLoader, ingest.LaggedMergeLoader])
 def test_a_run_stopped_before_its_cursor_is_published_repeats_no_row(spark, log, monkeypatch, kind):
     ws = new_workspace(spark, "test_stopped")
