@@ -161,14 +161,17 @@ def scd2_from_snapshots(rows: DataFrame, key: str, tracked: list[str], snapshot_
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def staged_partition_values(df: DataFrame, partition: str) -> set[str]:
-    """Partition values present in a written table, read from its file list."""
-    marker = f"/{partition}="
-    values = set()
-    for path in df.inputFiles():
-        if marker in path:
-            values.add(unquote(path.split(marker, 1)[1].split("/", 1)[0]))
-    return values
+def partition_files(spark: SparkSession, root: str, partition: str) -> dict[str, set[str]]:
+    """File names of each partition value of a written table, from its file list."""
+    files: dict[str, set[str]] = {}
+    if path_exists(spark, root):
+        marker = f"/{partition}="
+        for path in spark.read.schema("_ int").parquet(root).inputFiles():
+            if marker in path:
+                value, name = path.rsplit(marker, 1)[1].split("/", 1)
+                # Once for the path, once for the value in the folder name.
+                files.setdefault(unquote(unquote(value)), set()).add(name)
+    return files
 
 
 class KeyIndex:
@@ -276,26 +279,23 @@ class PartitionedTable:
     def replace_partitions(self, content: DataFrame, partitions: Iterable = ()) -> None:
         """Make ``content`` the whole content of the partitions it holds.
 
-        The content is staged first, because it is usually computed from the
-        partitions it replaces. Those named in ``partitions`` that it has no rows
-        for end up empty; all others stay untouched.
+        The content may be computed from the partitions it replaces: Spark puts the new files
+        in their place when all are written. Those named in ``partitions`` that it has no
+        rows for end up empty; all others stay untouched.
         """
         if self.columns is None:
             self.columns = content.columns
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        write_table(content.select(*self.columns), staging, [self.partition])
-        staged = read_table(self.spark, staging, content.select(*self.columns).schema)
-        held = staged_partition_values(staged, self.partition)
-        if held:
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.partition)
-                .parquet(self.root)
-            )
-        for value in {NULL_PARTITION if p is None else str(p) for p in partitions} - held:
-            folder = f"{self.root}/{self.partition}={quote(value, safe=' ')}"
-            if path_exists(self.spark, folder):
+        before = partition_files(self.spark, self.root, self.partition)
+        rows = content.select(*self.columns)
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.partition)
+            .parquet(self.root)
+        )
+        after = partition_files(self.spark, self.root, self.partition)
+        none = self.spark.createDataFrame([], rows.drop(self.partition).schema)
+        for value in {NULL_PARTITION if p is None else str(p) for p in partitions}:
+            if value in before and before[value] == after[value]:
                 # Dynamic overwrite leaves partitions without new rows as they are.
-                staged.limit(0).drop(self.partition).write.mode("overwrite").parquet(folder)
-        remove_own_folder(self.spark, staging)
+                none.write.mode("overwrite").parquet(f"{self.root}/{self.partition}={quote(value, safe=' ')}")

@@ -264,6 +264,20 @@ def test_partitioned_merge_touches_only_its_partitions(spark):
     assert sorted(r.id for r in table.read().collect()) == [4, 5]
 
 
+def test_replaced_partitions_are_written_once(spark, monkeypatch):
+    root = new_workspace(spark, "test_replaced") + "/t"
+    table = keyed.PartitionedTable(spark, root, "site", ["id", "site"])
+    table.append(spark.createDataFrame([(1, "a:80"), (2, "b c"), (3, "d%")], "id long, site string"))
+
+    def staged(*args, **options):
+        raise AssertionError("rows were staged")
+
+    monkeypatch.setattr(keyed, "write_table", staged)
+    changed = table.read().filter("id != 2").withColumn("id", F.col("id") + 10)
+    table.replace_partitions(changed, ["a:80", "b c", "d%"])
+    assert sorted(tuple(r) for r in table.read().collect()) == [(11, "a:80"), (13, "d%")]
+
+
 def _sorted_rows(df):
     return sorted((tuple((v is None, v) for v in r) for r in df.collect()))
 
